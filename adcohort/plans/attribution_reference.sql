@@ -1,0 +1,209 @@
+-- Set-based statement of the batch attribution window, for DuckDB.
+-- Reads the input tables as views named after them and defines the views
+-- valid_events, stored_state, activations, attribution, facts, base_stats,
+-- retention_stats and revenue_stats.  Used to cross-check the Spark plans.
+
+CREATE OR REPLACE TEMP VIEW msg AS
+SELECT event_seq, topic, event_ts, try(decode(value)) AS txt
+FROM (SELECT DISTINCT ON (event_seq) * FROM app_events);
+
+CREATE OR REPLACE TEMP VIEW parsed AS
+SELECT *,
+       CASE WHEN txt IS NOT NULL AND try(json_valid(txt)) AND json_type(txt) = 'OBJECT'
+            THEN txt END AS obj
+FROM msg;
+
+CREATE OR REPLACE TEMP VIEW fields AS
+SELECT event_seq, topic, event_ts, obj,
+       CASE json_extract_string(obj, '$.os') WHEN '1' THEN 1 WHEN '2' THEN 2 END AS os,
+       json_extract_string(obj, '$.appid') AS app_id,
+       json_extract_string(obj, '$.imei') AS imei,
+       json_extract_string(obj, '$.oaid') AS oaid,
+       json_extract_string(obj, '$.androidid') AS androidid,
+       json_extract_string(obj, '$.mac') AS mac,
+       json_extract_string(obj, '$.ip') AS ip_a,
+       json_extract_string(obj, '$.ipAddress') AS ip_i,
+       json_extract_string(obj, '$.externalip') AS external_ip,
+       json_extract_string(obj, '$.uuid') AS uuid,
+       json_extract_string(obj, '$.idfa') AS idfa,
+       json_extract_string(obj, '$.caid1') AS caid1,
+       json_extract_string(obj, '$.caid2') AS caid2,
+       json_extract_string(obj, '$.deviceModel') AS model,
+       CAST(round(TRY_CAST(regexp_replace(json_extract_string(obj, '$.amount'),
+                                          '^\s+|\s+$', '', 'g') AS DECIMAL(38,10)), 2)
+            AS DECIMAL(18,2)) AS amount
+FROM parsed;
+
+CREATE OR REPLACE TEMP VIEW valid_events AS
+SELECT event_seq, topic, event_ts, os, app_id,
+       CASE os WHEN 1 THEN oaid ELSE uuid END AS device_id,
+       CASE WHEN os = 1 THEN imei END AS imei,
+       CASE WHEN os = 1 THEN oaid END AS oaid,
+       CASE WHEN os = 1 THEN androidid END AS androidid,
+       CASE WHEN os = 1 THEN mac END AS mac,
+       CASE os WHEN 1 THEN ip_a ELSE ip_i END AS ip,
+       external_ip,
+       CASE WHEN os = 2 THEN uuid END AS uuid,
+       CASE WHEN os = 2 THEN idfa END AS idfa,
+       CASE WHEN os = 2 THEN caid1 END AS caid1,
+       CASE WHEN os = 2 THEN caid2 END AS caid2,
+       CASE WHEN os = 2 THEN model END AS model,
+       CASE WHEN topic = 'pay' THEN amount END AS amount
+FROM fields
+WHERE obj IS NOT NULL AND os IS NOT NULL
+  AND coalesce(app_id, '') <> ''
+  AND coalesce(CASE os WHEN 1 THEN oaid ELSE uuid END, '') <> ''
+  AND (topic <> 'pay' OR amount IS NOT NULL);
+
+-- Stored state: valid cache entries, then the logs for cache misses.
+CREATE OR REPLACE TEMP VIEW cache_parsed AS
+SELECT split_part(key, '-', 1) AS app_id,
+       substr(key, strpos(key, '-') + 1) AS device_id,
+       CASE WHEN try(json_valid(value)) AND json_type(value) = 'OBJECT' THEN value END AS obj
+FROM device_cache WHERE strpos(key, '-') > 0;
+
+CREATE OR REPLACE TEMP VIEW cache_state AS
+SELECT app_id, device_id,
+       timezone('UTC', try_strptime(json_extract_string(obj, '$.activetime'), '%Y-%m-%d %H:%M:%S')) AS active_ts,
+       timezone('UTC', try_strptime(json_extract_string(obj, '$.launchtime'), '%Y-%m-%d %H:%M:%S')) AS last_launch_ts,
+       json_extract_string(obj, '$.planid') AS plan_id,
+       json_extract_string(obj, '$.channelid') AS channel_id
+FROM cache_parsed
+WHERE obj IS NOT NULL
+  AND regexp_full_match(coalesce(json_extract_string(obj, '$.activetime'), ''), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+  AND regexp_full_match(coalesce(json_extract_string(obj, '$.launchtime'), ''), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+  AND json_extract_string(obj, '$.planid') IS NOT NULL
+  AND json_extract_string(obj, '$.channelid') IS NOT NULL;
+
+CREATE OR REPLACE TEMP VIEW log_active AS
+SELECT 1 AS os, appid AS app_id, oaid_md5 AS device_id, plan_id, channel_id, timezone('UTC', active_time) AS ts FROM android_active_log
+UNION ALL
+SELECT 2, appid, uuid_md5, plan_id, channel_id, timezone('UTC', active_time) FROM ios_active_log;
+
+CREATE OR REPLACE TEMP VIEW log_launch AS
+SELECT 1 AS os, appid AS app_id, oaid_md5 AS device_id, timezone('UTC', launch_time) AS ts FROM android_launch_log
+UNION ALL
+SELECT 2, appid, uuid_md5, timezone('UTC', launch_time) FROM ios_launch_log;
+
+CREATE OR REPLACE TEMP VIEW rebuilt_state AS
+WITH firsts AS (
+  SELECT os, app_id, device_id,
+         arg_min({'p': plan_id, 'c': channel_id}, (ts, plan_id, channel_id)).p AS plan_id,
+         arg_min({'p': plan_id, 'c': channel_id}, (ts, plan_id, channel_id)).c AS channel_id,
+         min(ts) AS active_ts
+  FROM log_active WHERE coalesce(device_id, '') <> '' AND app_id IS NOT NULL
+  GROUP BY ALL),
+lasts AS (SELECT os, app_id, device_id, max(ts) AS last_ts FROM log_launch GROUP BY ALL)
+SELECT f.app_id, f.device_id, f.active_ts, coalesce(l.last_ts, f.active_ts) AS last_launch_ts,
+       f.plan_id, f.channel_id
+FROM firsts f LEFT JOIN lasts l USING (os, app_id, device_id);
+
+CREATE OR REPLACE TEMP VIEW stored_state AS
+SELECT *, 'cache' AS source FROM cache_state
+UNION ALL
+SELECT r.*, 'logs' FROM rebuilt_state r
+WHERE NOT EXISTS (SELECT 1 FROM cache_state c WHERE c.app_id = r.app_id AND c.device_id = r.device_id);
+
+-- Order within each device: the previous launch before every message.
+CREATE OR REPLACE TEMP VIEW ordered AS
+SELECT *,
+       max(CASE WHEN topic = 'launch' THEN event_ts END) OVER (
+         PARTITION BY app_id, os, device_id ORDER BY event_ts, event_seq
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_launch_ts
+FROM valid_events;
+
+CREATE OR REPLACE TEMP VIEW activations AS
+SELECT o.* FROM ordered o
+WHERE topic = 'launch' AND prior_launch_ts IS NULL
+  AND NOT EXISTS (SELECT 1 FROM stored_state s WHERE s.app_id = o.app_id AND s.device_id = o.device_id);
+
+-- Identifier clean-up applied to both sides.
+CREATE OR REPLACE MACRO usable(v) AS CASE WHEN NOT regexp_full_match(v, '\s*') THEN v END;
+CREATE OR REPLACE MACRO usable_idfa(v) AS
+  CASE WHEN v NOT IN ('00000000-0000-0000-0000-000000000000', '9f89c84a559f573636a47ff8daed0d33')
+       THEN usable(v) END;
+
+CREATE OR REPLACE TEMP VIEW click_tiers AS
+SELECT DISTINCT * FROM (
+  SELECT 1 AS os, 1 AS tier, usable(imei_md5) AS value, click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 2, usable(oaid_md5), click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 3, usable(androidid_md5), click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 4, usable(mac_md5), click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 5, usable(external_ip), click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 2, 1, usable(external_ip), click_ts, click_id, plan_id, channel_id FROM ios_clicks
+  UNION ALL SELECT 2, 2, usable_idfa(idfa_md5), click_ts, click_id, plan_id, channel_id FROM ios_clicks
+) WHERE value IS NOT NULL;
+
+CREATE OR REPLACE TEMP VIEW activation_tiers AS
+SELECT * FROM (
+  SELECT os, app_id, device_id, event_ts AS active_ts, 1 AS tier, usable(imei) AS value FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 2, usable(oaid) FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 3, usable(androidid) FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 4, usable(mac) FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 5, usable(external_ip) FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 1, usable(external_ip) FROM activations WHERE os = 2
+  UNION ALL SELECT os, app_id, device_id, event_ts, 2, usable_idfa(idfa) FROM activations WHERE os = 2
+) WHERE value IS NOT NULL;
+
+CREATE OR REPLACE TEMP VIEW attribution AS
+WITH candidates AS (
+  SELECT a.os, a.app_id, a.device_id, a.tier, c.click_ts, c.click_id, c.plan_id, c.channel_id
+  FROM activation_tiers a JOIN click_tiers c
+    ON a.os = c.os AND a.tier = c.tier AND a.value = c.value AND c.click_ts <= a.active_ts),
+best AS (
+  SELECT os, app_id, device_id,
+         arg_min({'tier': tier, 'click_id': click_id, 'plan_id': plan_id, 'channel_id': channel_id},
+                 (tier, click_ts, click_id)) AS w
+  FROM candidates GROUP BY ALL)
+SELECT a.os, a.app_id, a.device_id, a.event_ts AS active_ts,
+       CASE WHEN b.w IS NULL THEN 0 ELSE b.w.tier END AS tier, b.w.click_id AS click_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.plan_id END AS plan_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.channel_id END AS channel_id
+FROM activations a LEFT JOIN best b USING (os, app_id, device_id);
+
+CREATE OR REPLACE TEMP VIEW facts AS
+SELECT o.*,
+       s.app_id IS NOT NULL AS known,
+       o.topic = 'launch' AND o.prior_launch_ts IS NULL AND s.app_id IS NULL AS is_new,
+       (s.app_id IS NOT NULL OR o.prior_launch_ts IS NOT NULL) AS "exists",
+       coalesce(s.active_ts, t.active_ts) AS active_ts,
+       coalesce(s.plan_id, t.plan_id) AS plan_id,
+       coalesce(s.channel_id, t.channel_id) AS channel_id,
+       CASE WHEN o.topic = 'launch' THEN coalesce(o.prior_launch_ts,
+            CASE WHEN s.app_id IS NOT NULL THEN s.last_launch_ts END, o.event_ts) END AS prev_launch_ts,
+       CASE WHEN o.topic <> 'launch' THEN coalesce(o.prior_launch_ts, s.last_launch_ts) END AS last_launch_ts
+FROM ordered o
+LEFT JOIN stored_state s ON s.app_id = o.app_id AND s.device_id = o.device_id
+LEFT JOIN attribution t ON t.app_id = o.app_id AND t.device_id = o.device_id AND t.os = o.os;
+
+CREATE OR REPLACE MACRO utc_day(ts) AS CAST(timezone('UTC', ts) AS DATE);
+
+CREATE OR REPLACE TEMP VIEW base_stats AS
+SELECT app_id, plan_id, utc_day(event_ts) AS stat_date,
+       arg_min({'c': channel_id}, (event_ts, event_seq)).c AS channel_id,
+       count(*) FILTER (WHERE topic = 'launch') AS launch_count,
+       count(*) FILTER (WHERE topic = 'launch' AND is_new) AS active_count,
+       count(*) FILTER (WHERE topic = 'reg') AS reg_count
+FROM facts WHERE topic = 'launch' OR (topic = 'reg' AND "exists")
+GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW retention_stats AS
+SELECT app_id, plan_id, utc_day(active_ts) AS active_day,
+       CAST(date_diff('day', utc_day(active_ts), utc_day(event_ts)) + 1 AS INTEGER) AS retention_days,
+       arg_min({'c': channel_id}, (event_ts, event_seq)).c AS channel_id,
+       count(*) AS retention_count
+FROM facts
+WHERE topic = 'launch' AND NOT is_new
+  AND utc_day(event_ts) <> utc_day(active_ts) AND utc_day(event_ts) <> utc_day(prev_launch_ts)
+  AND date_diff('day', utc_day(active_ts), utc_day(event_ts)) + 1 >= 2
+GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW revenue_stats AS
+SELECT app_id, plan_id, utc_day(active_ts) AS active_date,
+       CAST(date_diff('day', utc_day(active_ts), utc_day(event_ts)) + 1 AS INTEGER) AS pay_days,
+       arg_min({'c': channel_id}, (event_ts, event_seq)).c AS channel_id,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS pay_amount,
+       count(*) AS pay_count,
+       utc_day(event_ts) AS pay_date
+FROM facts WHERE topic = 'pay' AND "exists"
+GROUP BY ALL;
