@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adcohort.functions.times import day_of
+from adcohort.operators import analytics, approx, decode, identity, logs, monitor, propensity
 from adcohort.operators import attribution as attr
-from adcohort.operators import decode, reports, state
+from adcohort.operators import reports, state
+from adcohort.plans import batch
 from adcohort.plans.model import AttributionWindow, WindowOptions
-from adcohort.sources.tables import load_inputs, load_report, read_table
+from adcohort.session import new_work_dir, work_root
+from adcohort.sinks import files
+from adcohort.sources.tables import load_inputs, load_report
 
 
 def window(spark: SparkSession, folder: str, options: WindowOptions = WindowOptions()
@@ -150,3 +155,334 @@ def cohort_revenue_stats(spark: SparkSession, folder: str) -> DataFrame:
 def next_device_state(spark: SparkSession, folder: str) -> DataFrame:
     """Device state after the window's launches."""
     return window(spark, folder).next_state
+
+
+# -- more attribution variants ---------------------------------------------------
+
+_OS_ATTRIBUTION_OUT = ["os"] + _ATTRIBUTION_OUT
+
+
+def attribute_last_click(spark: SparkSession, folder: str) -> DataFrame:
+    """New devices credited to the last qualifying click of the winning tier."""
+    w = window(spark, folder)
+    return w.attribute(attr.AttributionOptions(choice="last")).select(*_OS_ATTRIBUTION_OUT)
+
+
+def attribute_with_lookback(spark: SparkSession, folder: str, lookback_days: int = 7) -> DataFrame:
+    """New devices credited only to clicks from the days before activation."""
+    w = window(spark, folder)
+    options = attr.AttributionOptions(lookback_days=lookback_days)
+    return w.attribute(options).select(*_OS_ATTRIBUTION_OUT)
+
+
+def attribute_ios_caid(spark: SparkSession, folder: str) -> DataFrame:
+    """New iOS devices credited with CAID1 and CAID2 tiers after the IDFA."""
+    w = window(spark, folder)
+    options = attr.AttributionOptions(ios_tiers=attr.IOS_TIERS_WITH_CAID)
+    ios_only = w.activations.filter(F.col("os") == decode.IOS)
+    i = w.inputs
+    return (attr.attribute(ios_only, i.android_clicks, i.ios_clicks, options)
+            .select(*_ATTRIBUTION_OUT))
+
+
+def orphan_payment_attribution(w: AttributionWindow) -> DataFrame:
+    """First orphan payment of each never-activated Android device, attributed."""
+    firsts = (w.orphans.filter((F.col("topic") == "pay") & (F.col("os") == decode.ANDROID))
+              .groupBy("os", "app_id", "device_id")
+              .agg(F.min(F.struct("event_ts", "event_seq", "amount", "imei", "oaid", "androidid",
+                                  "mac", "ip", "external_ip")).alias("p"))
+              .select("os", "app_id", "device_id", F.col("p.event_ts").alias("active_ts"),
+                      F.col("p.amount").alias("pay_amount"),
+                      *[F.col(f"p.{c}").alias(c) for c in
+                        ("imei", "oaid", "androidid", "mac", "ip", "external_ip")]))
+    options = attr.AttributionOptions(android_tiers=attr.ANDROID_TIERS_WITH_INTERNAL_IP)
+    i = w.inputs
+    credited = attr.attribute(firsts, i.android_clicks, i.ios_clicks, options)
+    return (credited.join(firsts.select("os", "app_id", "device_id", "pay_amount"),
+                          ["os", "app_id", "device_id"])
+            .select(*_ATTRIBUTION_OUT, "pay_amount"))
+
+
+def attribute_orphan_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Opt-in: payments of never-activated Android devices credited to a click."""
+    return orphan_payment_attribution(window(spark, folder))
+
+
+def select_click(spark: SparkSession, folder: str) -> DataFrame:
+    """Every qualifying click per activation and tier, ranked, the chosen one marked."""
+    w = window(spark, folder)
+    i = w.inputs
+    return attr.select_click(w.activations, i.android_clicks, i.ios_clicks, w.attribution,
+                             w.options.attribution)
+
+
+def tier_match_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """New devices per app, platform and winning tier, with shares."""
+    return analytics.tier_match_breakdown(window(spark, folder).attribution)
+
+
+def lookback_attribution_diff(spark: SparkSession, folder: str, lookback_days: int = 7
+                              ) -> DataFrame:
+    """Activations whose tier, plan or channel changes under a lookback window."""
+    w = window(spark, folder)
+    bounded = w.attribute(attr.AttributionOptions(lookback_days=lookback_days))
+    return analytics.lookback_attribution_diff(w.attribution, bounded)
+
+
+def last_click_attribution_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Activations whose chosen click changes under last-click choice."""
+    w = window(spark, folder)
+    return analytics.last_click_attribution_diff(
+        w.attribution, w.attribute(attr.AttributionOptions(choice="last")))
+
+
+def click_to_activation_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from the credited click to activation."""
+    return analytics.click_to_activation_latency(window(spark, folder).attribution)
+
+
+# -- device classification ----------------------------------------------------------
+
+def classify_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid message flagged by whether its device has stored state."""
+    return window(spark, folder).facts.select("event_seq", "app_id", "device_id", "known")
+
+
+def known_device_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reg or pay flagged by whether its device was activated at or before it."""
+    return (window(spark, folder).facts.filter(F.col("topic").isin("reg", "pay"))
+            .select("event_seq", "topic", "app_id", "device_id", "exists"))
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations and payments from devices with no activation before them."""
+    return window(spark, folder).orphans.select(
+        "event_seq", "topic", "app_id", "os", "device_id", "event_ts", "amount")
+
+
+# -- logs -----------------------------------------------------------------------------
+
+def activation_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Activation-log rows of newly activated devices."""
+    return logs.activation_log(window(spark, folder).launches)
+
+
+def launch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Launch-log rows of every valid launch."""
+    return logs.launch_log(window(spark, folder).launches)
+
+
+def registration_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Reg-log rows of registrations of activated devices."""
+    return logs.registration_log(window(spark, folder).registrations)
+
+
+def payment_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay-log rows of payments of activated devices."""
+    return logs.payment_log(window(spark, folder).payments)
+
+
+def event_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows appended to the eight platform logs, tagged by log."""
+    w = window(spark, folder)
+    return logs.event_log_append(w.launches, w.registrations, w.payments)
+
+
+# -- message views ----------------------------------------------------------------------
+
+def route_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages and devices per topic."""
+    return monitor.route_by_topic(window(spark, folder).events)
+
+
+def route_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages per platform and topic."""
+    return monitor.route_by_platform(window(spark, folder).events)
+
+
+def device_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device key with its cache key, first and last message time and count."""
+    return monitor.device_identity(window(spark, folder).events)
+
+
+def stamp_times(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Each valid message's report day and time text in the report zone."""
+    return monitor.stamp_times(window(spark, folder).events, zone)
+
+
+def cohort_day_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid message's day relative to its device's first launch."""
+    return monitor.cohort_day_index(window(spark, folder).events)
+
+
+def hash_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Opt-in: MD5 of raw identifiers, for sources that send them unhashed."""
+    return monitor.hash_identifiers(window(spark, folder).events)
+
+
+def normalize_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks with unusable identifiers (empty, blank, zero IDFA) blanked out."""
+    i = load_inputs(spark, folder)
+    return monitor.normalize_identifiers(i.android_clicks, i.ios_clicks)
+
+
+def click_source_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Both click tables as one deduplicated click set."""
+    i = load_inputs(spark, folder)
+    return monitor.click_source_read(i.android_clicks, i.ios_clicks)
+
+
+def ingest_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly received, replayed, rejected and valid messages per topic."""
+    return monitor.ingest_volume_monitor(window(spark, folder).decoded)
+
+
+def late_events_stream(spark: SparkSession, folder: str, delay_seconds: int = 3_600) -> DataFrame:
+    """Valid messages that arrive after the event-time watermark has passed them."""
+    w = window(spark, folder)
+    return monitor.late_events(w.inputs.app_events, w.events.select("event_seq"), delay_seconds)
+
+
+def shared_ip_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices and clicks sharing each external IP."""
+    w = window(spark, folder)
+    return monitor.shared_ip_fanout(w.events, w.inputs.android_clicks, w.inputs.ios_clicks)
+
+
+def ios_ip_model_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """iOS devices grouped by external IP and model."""
+    return monitor.ios_ip_model_identity(window(spark, folder).events)
+
+
+def approx_daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active devices per app and day."""
+    return approx.approx_daily_active_devices(window(spark, folder).events)
+
+
+def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile payment per app and platform."""
+    events = window(spark, folder).events
+    return approx.approx_payment_quantiles(events.filter(F.col("topic") == "pay"))
+
+
+def approx_top_external_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 external IPs with the most estimated devices."""
+    return approx.approx_top_external_ips(window(spark, folder).events)
+
+
+def identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """OAIDs grouped into handsets through shared IMEIs and Android IDs."""
+    work_root(spark)
+    return identity.identity_components(window(spark, folder).events)
+
+
+def payer_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores for new devices paying within 7 days, learned from earlier cohorts."""
+    w = window(spark, folder)
+    pays = w.events.filter(F.col("topic") == "pay")
+    labelled = propensity.payer_labels(w.attribution, w.activations, pays)
+    return propensity.payer_propensity(labelled)
+
+
+# -- cohort analytics -------------------------------------------------------------------
+
+def activation_to_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's new devices that registered."""
+    w = window(spark, folder)
+    return analytics.activation_to_registration(w.attribution, w.registrations)
+
+
+def plan_performance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Window totals per app and ad plan."""
+    w = window(spark, folder)
+    return analytics.plan_performance_summary(w.base_stats, w.revenue, w.payments)
+
+
+def cohort_ltv_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative cohort revenue and revenue per device."""
+    w = window(spark, folder)
+    return analytics.cohort_ltv_cumulative(w.revenue, w.next_state)
+
+
+def retention_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-N retention as a share of the cohort."""
+    w = window(spark, folder)
+    return analytics.retention_rate(w.retention, w.next_state)
+
+
+def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort size and retained devices on days 2-8, 15 and 31."""
+    w = window(spark, folder)
+    return analytics.retention_matrix(w.attribution, w.retention)
+
+
+def cohort_payers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct paying devices per cohort and day since activation."""
+    return analytics.cohort_payers(window(spark, folder).payments)
+
+
+# -- stored reports ---------------------------------------------------------------------
+
+def report_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily report with this window's counts added."""
+    stored = load_report(spark, folder, "base_report")
+    return reports.merge_base_report(stored, window(spark, folder).base_stats)
+
+
+def report_day_backfill(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """The stored daily report with one day recomputed from the messages."""
+    w = window(spark, folder)
+    if day is None:
+        day = w.events.agg(F.min(day_of(F.col("event_ts")))).first()[0]
+    stored = load_report(spark, folder, "base_report")
+    return reports.report_day_backfill(stored, w.base_stats, F.lit(day).cast("date"))
+
+
+def report_rebuild_from_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily launches and activations recomputed from the stored logs."""
+    w = window(spark, folder)
+    i = w.inputs
+    return reports.report_rebuild_from_logs(i.android_active_log, i.ios_active_log,
+                                            i.android_launch_log, i.ios_launch_log,
+                                            w.rebuilt_state)
+
+
+def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily report rows that disagree with the logs."""
+    w = window(spark, folder)
+    i = w.inputs
+    rebuilt = reports.report_rebuild_from_logs(i.android_active_log, i.ios_active_log,
+                                               i.android_launch_log, i.ios_launch_log,
+                                               w.rebuilt_state)
+    log_times = (state.activation_rows(i.android_active_log, i.ios_active_log).select("ts")
+                 .unionByName(state.launch_rows(i.android_launch_log, i.ios_launch_log).select("ts")))
+    latest = log_times.agg(F.max(day_of(F.col("ts")))).first()[0]
+    stored = load_report(spark, folder, "base_report")
+    return reports.report_reconciliation(stored, rebuilt, F.lit(latest).cast("date"))
+
+
+# -- state recovery and export ----------------------------------------------------------
+
+def device_state_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored state with every cache miss rebuilt from the logs."""
+    return window(spark, folder).stored_state
+
+
+def device_state_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The next device state as cache keys and JSON values."""
+    return state.device_state_json(window(spark, folder).next_state)
+
+
+# -- the whole batch job ----------------------------------------------------------------
+
+def attribution_batch(spark: SparkSession, folder: str, out_root: str | None = None,
+                      batch_id: int = 0) -> DataFrame:
+    """Run the batch job into ``out_root`` and return the committed facts."""
+    out_root = out_root or new_work_dir(spark, "attribution-batch")
+    w = window(spark, folder)
+    stored = batch.StoredReports(
+        base=load_report(spark, folder, "base_report"),
+        retention=load_report(spark, folder, "retention_report"),
+        revenue=load_report(spark, folder, "revenue_report"))
+    batch.run_attribution_batch(spark, w, stored, out_root, batch_id)
+    return files.read_batch(spark, f"{out_root}/facts", batch_id)

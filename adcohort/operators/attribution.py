@@ -104,10 +104,13 @@ def all_click_tiers(android_clicks: DataFrame, ios_clicks: DataFrame,
 
 def activation_tiers(activations: DataFrame, options: AttributionOptions) -> DataFrame:
     """Activations unpivoted to (os, app_id, device_id, active_ts, tier, value)."""
+    def field(name: str) -> Column:
+        return F.col(name) if name in activations.columns else F.lit(None).cast("string")
+
     def one(os_code: int, tiers: Sequence[Tier]) -> DataFrame:
         pairs = F.array(*[
             F.struct(F.lit(t.number).alias("tier"),
-                     t.normalize(F.col(t.event_column)).alias("value"))
+                     t.normalize(field(t.event_column)).alias("value"))
             for t in tiers
         ])
         return (activations.filter(F.col("os") == os_code)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,10 +41,15 @@ def build_session(master: str | None = None, app_name: str = "adcohort",
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or land intermediate tables write below it.  It must
-    be storage every executor can reach; there is no machine-local fallback.
+    Jobs that cut lineage or land intermediate tables write below it.  On a
+    cluster it must be storage every executor can reach, and it is required;
+    only a local-mode session falls back to a private temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a private temporary folder.
+        root = tempfile.mkdtemp(prefix="adcohort-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
