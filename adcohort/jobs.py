@@ -20,6 +20,9 @@ from adcohort.plans.model import AttributionWindow, WindowOptions
 from adcohort.session import new_work_dir, work_root
 from adcohort.sinks import files
 from adcohort.sources.tables import load_inputs, load_report
+from adcohort.streaming import attribution_stream as stream_job
+from adcohort.streaming import counters, micro_batch
+from adcohort.streaming import source as stream_source
 
 
 def window(spark: SparkSession, folder: str, options: WindowOptions = WindowOptions()
@@ -486,3 +489,69 @@ def attribution_batch(spark: SparkSession, folder: str, out_root: str | None = N
         revenue=load_report(spark, folder, "revenue_report"))
     batch.run_attribution_batch(spark, w, stored, out_root, batch_id)
     return files.read_batch(spark, f"{out_root}/facts", batch_id)
+
+
+# -- streaming jobs ---------------------------------------------------------------------
+# Each runs the stream over the folder's message table until it is drained
+# (available-now trigger) and returns what the stream committed.  In
+# production the same handlers run on a 5-second processing-time trigger.
+
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_source.file_envelope_stream(spark, folder, file_glob="app_events.parquet")
+
+
+def micro_batch_stream(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Which messages each micro-batch handled."""
+    out_root = out_root or new_work_dir(spark, "micro-batch")
+    query = micro_batch.start_micro_batches(
+        _message_stream(spark, folder), micro_batch.batch_ledger_handler(spark, out_root),
+        f"{out_root}/_checkpoint", available_now=True)
+    micro_batch.run_until_done(query)
+    return micro_batch.batch_ledger(spark, out_root)
+
+
+def event_ingest(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Valid events landed from the message stream (rejects land beside them)."""
+    out_root = out_root or new_work_dir(spark, "event-ingest")
+    query = micro_batch.start_micro_batches(
+        _message_stream(spark, folder), micro_batch.ingest_handler(spark, out_root),
+        f"{out_root}/_checkpoint", available_now=True)
+    micro_batch.run_until_done(query)
+    return micro_batch.landed_events(spark, out_root).select(
+        "event_seq", "topic", "event_ts", "os", "app_id", "device_id", "amount")
+
+
+def running_counter(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Running message counts and payment totals per app and topic."""
+    out_root = out_root or new_work_dir(spark, "running-counter")
+    query = counters.start_running_counter(spark, _message_stream(spark, folder), out_root,
+                                           f"{out_root}/_checkpoint", available_now=True)
+    micro_batch.run_until_done(query)
+    return counters.current_totals(spark, out_root)
+
+
+def run_attribution_stream(spark: SparkSession, folder: str, out_root: str | None = None,
+                           envelope: DataFrame | None = None) -> stream_job.AttributionStream:
+    """Run the streaming attribution job until the message table is drained."""
+    out_root = out_root or new_work_dir(spark, "attribution-stream")
+    job = stream_job.AttributionStream(spark, load_inputs(spark, folder), out_root)
+    source = envelope if envelope is not None else _message_stream(spark, folder)
+    query = micro_batch.start_micro_batches(source, job.handle, f"{out_root}/_checkpoint",
+                                            available_now=True)
+    micro_batch.run_until_done(query)
+    return job
+
+
+def attribution_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched facts of the streaming attribution job."""
+    return run_attribution_stream(spark, folder).facts()
+
+
+def streaming_device_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Device state kept by the streaming job."""
+    return run_attribution_stream(spark, folder).final_state()
+
+
+def streaming_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report kept current by the streaming job."""
+    return run_attribution_stream(spark, folder).final_report("base")
