@@ -10,9 +10,10 @@
                    |
               8 logs . 3 reports . next state
 
-Nothing is computed until an action runs; every property is a DataFrame that
-later properties build on, so one query plan covers exactly the work its
-result needs.
+Properties are built on first use.  The three results that feed many
+branches (the per-device timeline, the attribution and the enriched facts) are
+written once to the shared checkpoint folder and read back, so no branch
+re-decodes the messages; everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from adcohort.operators import attribution as attr
 from adcohort.operators import decode, reports, state, timeline
+from adcohort.session import materialize
 from adcohort.sources.tables import Inputs
 
 FACT_COLUMNS = ["event_seq", "topic", "app_id", "os", "device_id", "event_ts", "is_new",
@@ -79,7 +81,7 @@ class AttributionWindow:
     # -- per-device order and activations ------------------------------------
     @cached_property
     def timeline(self) -> DataFrame:
-        return timeline.device_timeline(self.valid, self.options.device_bucket_seconds)
+        return materialize(timeline.device_timeline(self.valid, self.options.device_bucket_seconds))
 
     @cached_property
     def activations(self) -> DataFrame:
@@ -96,13 +98,14 @@ class AttributionWindow:
 
     @cached_property
     def attribution(self) -> DataFrame:
-        return self.attribute()
+        return materialize(self.attribute())
 
     # -- enriched messages ---------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
         """Every valid message with its device's attribution and order columns."""
-        return timeline.with_device_attribution(self.timeline, self.stored_state, self.attribution)
+        return materialize(
+            timeline.with_device_attribution(self.timeline, self.stored_state, self.attribution))
 
     @cached_property
     def launches(self) -> DataFrame:

@@ -17,6 +17,20 @@ IOS_CLICK_COLUMNS = ["click_id", "click_ts", "external_ip", "idfa_md5", "caid1",
                      "plan_id", "channel_id"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the session has cores.
+
+    A table written as one large row group (or an unsplittable file) is read by
+    a single task; every narrow step after it (JSON decoding above all) would
+    then run on one core.  Well-split inputs are returned unchanged, so on a
+    cluster reading many files this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -48,7 +62,7 @@ def load_inputs(spark: SparkSession, folder: str) -> Inputs:
         return read_table(spark, folder, name)
 
     return Inputs(
-        app_events=table("app_events").select(*ENVELOPE_COLUMNS),
+        app_events=spread(table("app_events").select(*ENVELOPE_COLUMNS)),
         android_clicks=table("android_clicks").select(*ANDROID_CLICK_COLUMNS),
         ios_clicks=table("ios_clicks").select(*IOS_CLICK_COLUMNS),
         android_active_log=table("android_active_log"),
