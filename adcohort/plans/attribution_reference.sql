@@ -1,7 +1,9 @@
 -- Set-based statement of the batch attribution window, for DuckDB.
--- Reads the input tables as views named after them and defines the views
--- valid_events, stored_state, activations, attribution, facts, base_stats,
--- retention_stats and revenue_stats.  Used to cross-check the Spark plans.
+-- Reads the input tables as views named after them and defines one view per
+-- step (valid_events, stored_state, activations, attribution, facts, the three
+-- reports) and per job result (named after the job).  Identifier clean-up:
+-- null, empty or blank values and the all-zero IDFA (raw or MD5) never match.
+-- Used to cross-check the Spark plans.
 
 CREATE OR REPLACE TEMP VIEW msg AS
 SELECT event_seq, topic, event_ts, try(decode(value)) AS txt
@@ -117,32 +119,27 @@ SELECT o.* FROM ordered o
 WHERE topic = 'launch' AND prior_launch_ts IS NULL
   AND NOT EXISTS (SELECT 1 FROM stored_state s WHERE s.app_id = o.app_id AND s.device_id = o.device_id);
 
--- Identifier clean-up applied to both sides.
-CREATE OR REPLACE MACRO usable(v) AS CASE WHEN NOT regexp_full_match(v, '\s*') THEN v END;
-CREATE OR REPLACE MACRO usable_idfa(v) AS
-  CASE WHEN v NOT IN ('00000000-0000-0000-0000-000000000000', '9f89c84a559f573636a47ff8daed0d33')
-       THEN usable(v) END;
 
 CREATE OR REPLACE TEMP VIEW click_tiers AS
 SELECT DISTINCT * FROM (
-  SELECT 1 AS os, 1 AS tier, usable(imei_md5) AS value, click_ts, click_id, plan_id, channel_id FROM android_clicks
-  UNION ALL SELECT 1, 2, usable(oaid_md5), click_ts, click_id, plan_id, channel_id FROM android_clicks
-  UNION ALL SELECT 1, 3, usable(androidid_md5), click_ts, click_id, plan_id, channel_id FROM android_clicks
-  UNION ALL SELECT 1, 4, usable(mac_md5), click_ts, click_id, plan_id, channel_id FROM android_clicks
-  UNION ALL SELECT 1, 5, usable(external_ip), click_ts, click_id, plan_id, channel_id FROM android_clicks
-  UNION ALL SELECT 2, 1, usable(external_ip), click_ts, click_id, plan_id, channel_id FROM ios_clicks
-  UNION ALL SELECT 2, 2, usable_idfa(idfa_md5), click_ts, click_id, plan_id, channel_id FROM ios_clicks
+  SELECT 1 AS os, 1 AS tier, CASE WHEN NOT regexp_full_match(imei_md5, '\s*') THEN imei_md5 END AS value, click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 2, CASE WHEN NOT regexp_full_match(oaid_md5, '\s*') THEN oaid_md5 END, click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 3, CASE WHEN NOT regexp_full_match(androidid_md5, '\s*') THEN androidid_md5 END, click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 4, CASE WHEN NOT regexp_full_match(mac_md5, '\s*') THEN mac_md5 END, click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 1, 5, CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END, click_ts, click_id, plan_id, channel_id FROM android_clicks
+  UNION ALL SELECT 2, 1, CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END, click_ts, click_id, plan_id, channel_id FROM ios_clicks
+  UNION ALL SELECT 2, 2, CASE WHEN idfa_md5 NOT IN ('00000000-0000-0000-0000-000000000000', '9f89c84a559f573636a47ff8daed0d33') AND NOT regexp_full_match(idfa_md5, '\s*') THEN idfa_md5 END, click_ts, click_id, plan_id, channel_id FROM ios_clicks
 ) WHERE value IS NOT NULL;
 
 CREATE OR REPLACE TEMP VIEW activation_tiers AS
 SELECT * FROM (
-  SELECT os, app_id, device_id, event_ts AS active_ts, 1 AS tier, usable(imei) AS value FROM activations WHERE os = 1
-  UNION ALL SELECT os, app_id, device_id, event_ts, 2, usable(oaid) FROM activations WHERE os = 1
-  UNION ALL SELECT os, app_id, device_id, event_ts, 3, usable(androidid) FROM activations WHERE os = 1
-  UNION ALL SELECT os, app_id, device_id, event_ts, 4, usable(mac) FROM activations WHERE os = 1
-  UNION ALL SELECT os, app_id, device_id, event_ts, 5, usable(external_ip) FROM activations WHERE os = 1
-  UNION ALL SELECT os, app_id, device_id, event_ts, 1, usable(external_ip) FROM activations WHERE os = 2
-  UNION ALL SELECT os, app_id, device_id, event_ts, 2, usable_idfa(idfa) FROM activations WHERE os = 2
+  SELECT os, app_id, device_id, event_ts AS active_ts, 1 AS tier, CASE WHEN NOT regexp_full_match(imei, '\s*') THEN imei END AS value FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 2, CASE WHEN NOT regexp_full_match(oaid, '\s*') THEN oaid END FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 3, CASE WHEN NOT regexp_full_match(androidid, '\s*') THEN androidid END FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 4, CASE WHEN NOT regexp_full_match(mac, '\s*') THEN mac END FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 5, CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END FROM activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 1, CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END FROM activations WHERE os = 2
+  UNION ALL SELECT os, app_id, device_id, event_ts, 2, CASE WHEN idfa NOT IN ('00000000-0000-0000-0000-000000000000', '9f89c84a559f573636a47ff8daed0d33') AND NOT regexp_full_match(idfa, '\s*') THEN idfa END FROM activations WHERE os = 2
 ) WHERE value IS NOT NULL;
 
 CREATE OR REPLACE TEMP VIEW attribution AS
@@ -176,10 +173,9 @@ FROM ordered o
 LEFT JOIN stored_state s ON s.app_id = o.app_id AND s.device_id = o.device_id
 LEFT JOIN attribution t ON t.app_id = o.app_id AND t.device_id = o.device_id AND t.os = o.os;
 
-CREATE OR REPLACE MACRO utc_day(ts) AS CAST(timezone('UTC', ts) AS DATE);
 
 CREATE OR REPLACE TEMP VIEW base_stats AS
-SELECT app_id, plan_id, utc_day(event_ts) AS stat_date,
+SELECT app_id, plan_id, CAST(timezone('UTC', event_ts) AS DATE) AS stat_date,
        arg_min({'c': channel_id}, (event_ts, event_seq)).c AS channel_id,
        count(*) FILTER (WHERE topic = 'launch') AS launch_count,
        count(*) FILTER (WHERE topic = 'launch' AND is_new) AS active_count,
@@ -188,22 +184,84 @@ FROM facts WHERE topic = 'launch' OR (topic = 'reg' AND "exists")
 GROUP BY ALL;
 
 CREATE OR REPLACE TEMP VIEW retention_stats AS
-SELECT app_id, plan_id, utc_day(active_ts) AS active_day,
-       CAST(date_diff('day', utc_day(active_ts), utc_day(event_ts)) + 1 AS INTEGER) AS retention_days,
+SELECT app_id, plan_id, CAST(timezone('UTC', active_ts) AS DATE) AS active_day,
+       CAST(date_diff('day', CAST(timezone('UTC', active_ts) AS DATE), CAST(timezone('UTC', event_ts) AS DATE)) + 1 AS INTEGER) AS retention_days,
        arg_min({'c': channel_id}, (event_ts, event_seq)).c AS channel_id,
        count(*) AS retention_count
 FROM facts
 WHERE topic = 'launch' AND NOT is_new
-  AND utc_day(event_ts) <> utc_day(active_ts) AND utc_day(event_ts) <> utc_day(prev_launch_ts)
-  AND date_diff('day', utc_day(active_ts), utc_day(event_ts)) + 1 >= 2
+  AND CAST(timezone('UTC', event_ts) AS DATE) <> CAST(timezone('UTC', active_ts) AS DATE) AND CAST(timezone('UTC', event_ts) AS DATE) <> CAST(timezone('UTC', prev_launch_ts) AS DATE)
+  AND date_diff('day', CAST(timezone('UTC', active_ts) AS DATE), CAST(timezone('UTC', event_ts) AS DATE)) + 1 >= 2
 GROUP BY ALL;
 
 CREATE OR REPLACE TEMP VIEW revenue_stats AS
-SELECT app_id, plan_id, utc_day(active_ts) AS active_date,
-       CAST(date_diff('day', utc_day(active_ts), utc_day(event_ts)) + 1 AS INTEGER) AS pay_days,
+SELECT app_id, plan_id, CAST(timezone('UTC', active_ts) AS DATE) AS active_date,
+       CAST(date_diff('day', CAST(timezone('UTC', active_ts) AS DATE), CAST(timezone('UTC', event_ts) AS DATE)) + 1 AS INTEGER) AS pay_days,
        arg_min({'c': channel_id}, (event_ts, event_seq)).c AS channel_id,
        CAST(sum(amount) AS DECIMAL(18,2)) AS pay_amount,
        count(*) AS pay_count,
-       utc_day(event_ts) AS pay_date
+       CAST(timezone('UTC', event_ts) AS DATE) AS pay_date
 FROM facts WHERE topic = 'pay' AND "exists"
 GROUP BY ALL;
+
+-- Job results, with the jobs' columns.
+CREATE OR REPLACE TEMP VIEW decode_events AS SELECT * FROM valid_events;
+
+CREATE OR REPLACE TEMP VIEW state_with_fallback AS SELECT * FROM stored_state;
+
+CREATE OR REPLACE TEMP VIEW rebuild_device_state AS SELECT * FROM rebuilt_state;
+
+CREATE OR REPLACE TEMP VIEW attribute_android AS
+SELECT app_id, device_id, active_ts, tier, click_id, plan_id, channel_id FROM attribution WHERE os = 1;
+
+CREATE OR REPLACE TEMP VIEW attribute_ios AS
+SELECT app_id, device_id, active_ts, tier, click_id, plan_id, channel_id FROM attribution WHERE os = 2;
+
+CREATE OR REPLACE TEMP VIEW launch_sequence AS
+SELECT event_seq, app_id, os, device_id, event_ts, is_new, prev_launch_ts FROM facts WHERE topic = 'launch';
+
+CREATE OR REPLACE TEMP VIEW enrich_returning_launch AS
+SELECT event_seq, app_id, os, device_id, event_ts, active_ts, plan_id, channel_id, prev_launch_ts
+FROM facts WHERE topic = 'launch' AND NOT is_new;
+
+CREATE OR REPLACE TEMP VIEW enrich_registration AS
+SELECT event_seq, app_id, os, device_id, event_ts, active_ts, plan_id, channel_id, last_launch_ts
+FROM facts WHERE topic = 'reg' AND "exists";
+
+CREATE OR REPLACE TEMP VIEW enrich_payment AS
+SELECT event_seq, app_id, os, device_id, event_ts, active_ts, plan_id, channel_id, last_launch_ts, amount
+FROM facts WHERE topic = 'pay' AND "exists";
+
+CREATE OR REPLACE TEMP VIEW orphan_events AS
+SELECT event_seq, topic, app_id, os, device_id, event_ts, amount
+FROM facts WHERE topic IN ('reg', 'pay') AND NOT "exists";
+
+CREATE OR REPLACE TEMP VIEW known_device_check AS
+SELECT event_seq, topic, app_id, device_id, "exists" FROM facts WHERE topic IN ('reg', 'pay');
+
+CREATE OR REPLACE TEMP VIEW classify_devices AS
+SELECT event_seq, app_id, device_id, known FROM facts;
+
+CREATE OR REPLACE TEMP VIEW daily_base_stats AS SELECT * FROM base_stats;
+
+CREATE OR REPLACE TEMP VIEW route_by_topic AS
+SELECT topic, count(*) AS events, count(DISTINCT (app_id, os, device_id)) AS devices
+FROM valid_events GROUP BY topic;
+
+CREATE OR REPLACE TEMP VIEW device_identity AS
+SELECT app_id, os, device_id, app_id || '-' || device_id AS cache_key,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(*) AS events
+FROM valid_events GROUP BY app_id, os, device_id;
+
+CREATE OR REPLACE TEMP VIEW earliest_activation AS
+SELECT os, app_id, device_id, min(ts) AS active_ts,
+       arg_min({'p': plan_id, 'c': channel_id}, (ts, plan_id, channel_id)).p AS plan_id,
+       arg_min({'p': plan_id, 'c': channel_id}, (ts, plan_id, channel_id)).c AS channel_id,
+       count(*) AS active_count
+FROM log_active GROUP BY os, app_id, device_id;
+
+CREATE OR REPLACE TEMP VIEW latest_launch AS
+SELECT os, app_id, device_id, max(ts) AS last_launch_ts, count(*) AS launches
+FROM log_launch GROUP BY os, app_id, device_id;
+
+CREATE OR REPLACE TEMP VIEW cohort_revenue_stats AS SELECT * FROM revenue_stats;
