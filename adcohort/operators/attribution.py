@@ -82,6 +82,9 @@ class AttributionOptions:
     choice: str = "first"
     lookback_days: int | None = None
     bucket_seconds: int = 3_600
+    # An identifier with more click and activation rows than this (a carrier
+    # IP) is scanned in time slices.
+    heavy_rows: int | None = 1_000_000
 
 
 def click_tiers(clicks: DataFrame, os_code: int, tiers: Sequence[Tier]) -> DataFrame:
@@ -132,7 +135,7 @@ def _first_click_unbounded(acts: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def _as_of(acts: DataFrame, clicks: DataFrame, probe_ts: Column, following: bool,
-           bucket_seconds: int) -> DataFrame:
+           bucket_seconds: int, heavy_rows: int | None) -> DataFrame:
     """For each activation tier row, the nearest click before (or after) ``probe_ts``."""
     # At equal times a click counts as before an activation probe and as after a
     # lookback-start probe, so both ends of the time range are inclusive.
@@ -153,7 +156,7 @@ def _as_of(acts: DataFrame, clicks: DataFrame, probe_ts: Column, following: bool
     found = running_aggregate(
         merged, keys=["os", "tier", "value"], order=["_t", "_k", "_i"],
         bucket=time_bucket(F.col("_t"), bucket_seconds), value=F.col("_c"), out="c",
-        how="min" if following else "max", following=following)
+        how="min" if following else "max", following=following, heavy_rows=heavy_rows)
     return (found.filter((F.col("_k") == probe_kind) & F.col("c").isNotNull())
             .select("os", "app_id", "device_id", "active_ts", "tier", "c"))
 
@@ -169,11 +172,12 @@ def tier_matches(activations: DataFrame, android_clicks: DataFrame, ios_clicks:
             "os", "app_id", "device_id", "active_ts", "tier", "c")
     if options.choice == "first":
         start = _days_before(F.col("active_ts"), lookback)
-        found = _as_of(acts, clicks, start, following=True, bucket_seconds=options.bucket_seconds)
+        found = _as_of(acts, clicks, start, following=True, bucket_seconds=options.bucket_seconds,
+                       heavy_rows=options.heavy_rows)
         return found.filter(F.col("c.click_ts") <= F.col("active_ts"))
     if options.choice == "last":
         found = _as_of(acts, clicks, F.col("active_ts"), following=False,
-                       bucket_seconds=options.bucket_seconds)
+                       bucket_seconds=options.bucket_seconds, heavy_rows=options.heavy_rows)
         if lookback is not None:
             start = _days_before(F.col("active_ts"), lookback)
             found = found.filter(F.col("c.click_ts") >= start)
@@ -220,7 +224,7 @@ def select_click(activations: DataFrame, android_clicks: DataFrame, ios_clicks:
     ranked = running_aggregate(
         clicks, keys=["os", "tier", "value"], order=["click_ts", "click_id"],
         bucket=time_bucket(F.col("click_ts"), options.bucket_seconds), value=F.lit(1),
-        out="_before", how="sum", dedup_on=["click_id"])
+        out="_before", how="sum", dedup_on=["click_id"], heavy_rows=options.heavy_rows)
     ranked = ranked.select("os", "tier", "value", "click_id", "click_ts",
                            (F.col("_before") + 1).cast("int").alias("rank_in_tier"))
     acts = activation_tiers(activations, options)

@@ -7,8 +7,8 @@ the first click after a lookback start, the stream watermark.  A window
 partitioned by the key alone sends every row of a key to one task, and one
 handset or one carrier IP can hold a large share of all rows.
 
-``running_aggregate`` splits each key's rows into ordered buckets (slices of
-time, or of arrival numbers):
+``running_aggregate`` splits the rows of large keys into ordered buckets
+(slices of time, or of arrival numbers):
 
 1. a window partitioned by (key, bucket) aggregates the earlier rows of the
    same bucket;
@@ -18,7 +18,13 @@ time, or of arrival numbers):
 3. a join on (key, bucket) combines the two.
 
 No task sees more than one bucket of one key plus one row per bucket of a key,
-and the result equals the single-window answer exactly.  The aggregate must be
+and the result equals the single-window answer exactly.
+
+With ``heavy_rows``, only keys with more rows than that are bucketed: a first
+partially aggregated count finds them (at most ``rows / heavy_rows`` keys, so
+the list is small by construction and is broadcast), every other key stays
+one window partition, and steps 2 and 3 only carry the large keys' buckets.
+When no key is heavy the plain window is used.  The aggregate must be
 ``max``, ``min`` or ``sum``.
 """
 
@@ -33,6 +39,7 @@ _BUCKET = "_bucket"
 _INNER = "_inner"
 _CARRY = "_carry"
 _BUCKET_VALUE = "_bucket_value"
+_HEAVY = "_heavy"
 
 
 def _agg(how: str):
@@ -47,9 +54,27 @@ def _combine(how: str, left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
+def heavy_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int) -> DataFrame:
+    """Keys with more than ``heavy_rows`` rows; at most ``rows / heavy_rows`` of them."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .filter(F.col("_rows") > heavy_rows)
+            .select(*keys, F.lit(True).alias(_HEAVY)))
+
+
+def _single_window(rows: DataFrame, keys: list[str], order, frame, how: str, out: str,
+                   dedup_on: Sequence[str] | None) -> DataFrame:
+    """The plain per-key window, used when no key is heavy."""
+    if dedup_on is not None:
+        rows = rows.repartition(*keys).dropDuplicates(keys + list(dedup_on))
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+    running = _agg(how)(_BUCKET_VALUE).over(window)
+    return rows.withColumn(out, _combine(how, running, F.lit(None))).drop(_BUCKET_VALUE)
+
+
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       bucket: Column, value: Column, out: str, how: str = "max",
-                      following: bool = False, dedup_on: Sequence[str] | None = None) -> DataFrame:
+                      following: bool = False, dedup_on: Sequence[str] | None = None,
+                      heavy_rows: int | None = None) -> DataFrame:
     """Add ``out``: ``how`` of ``value`` over the rows of the same ``keys`` strictly
     before each row in ``order`` (strictly after it when ``following``).
 
@@ -63,7 +88,21 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     frame = (1, Window.unboundedFollowing) if following else (Window.unboundedPreceding, -1)
     agg = _agg(how)
 
-    rows = df.withColumn(_BUCKET, bucket).withColumn(_BUCKET_VALUE, value)
+    rows = df.withColumn(_BUCKET_VALUE, value)
+    if keys and heavy_rows is not None:
+        # The list holds at most rows / heavy_rows keys, so it is small by
+        # construction and safe to bring to the driver and broadcast.
+        heavy_query = heavy_keys(df, keys, heavy_rows)
+        heavy = heavy_query.collect()
+        if not heavy:
+            return _single_window(rows, keys, order, frame, how, out, dedup_on)
+        heavy_df = df.sparkSession.createDataFrame(heavy, heavy_query.schema)
+        rows = rows.join(F.broadcast(heavy_df), keys, "left")
+        is_heavy = F.coalesce(F.col(_HEAVY), F.lit(False))
+        rows = (rows.withColumn(_BUCKET, F.when(is_heavy, bucket).otherwise(F.lit(0)).cast("bigint"))
+                .withColumn(_HEAVY, is_heavy))
+    else:
+        rows = rows.withColumn(_BUCKET, bucket.cast("bigint")).withColumn(_HEAVY, F.lit(True))
     if dedup_on is not None:
         # Hash-partitioning on (key, bucket) satisfies both the dedup below and
         # the window, so copies are dropped without a shuffle of their own.
@@ -72,7 +111,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     inner_window = Window.partitionBy(*part).orderBy(*order).rowsBetween(*frame)
     inner = rows.withColumn(_INNER, agg(_BUCKET_VALUE).over(inner_window))
 
-    per_bucket = rows.groupBy(*part).agg(agg(_BUCKET_VALUE).alias(_BUCKET_VALUE))
+    per_bucket = (rows.filter(F.col(_HEAVY)).groupBy(*part)
+                  .agg(agg(_BUCKET_VALUE).alias(_BUCKET_VALUE)))
     carry_window = (Window.partitionBy(*keys) if keys else Window).orderBy(_BUCKET)
     carry_window = carry_window.rowsBetween(*frame)
     carry = per_bucket.select(*part, agg(_BUCKET_VALUE).over(carry_window).alias(_CARRY))
@@ -80,4 +120,4 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     joined = inner.join(carry, part, "left")
     return (joined
             .withColumn(out, _combine(how, F.col(_INNER), F.col(_CARRY)))
-            .drop(_BUCKET, _INNER, _CARRY, _BUCKET_VALUE))
+            .drop(_BUCKET, _INNER, _CARRY, _BUCKET_VALUE, _HEAVY))

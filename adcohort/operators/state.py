@@ -70,28 +70,44 @@ def activations_without_launch(android_active_log: DataFrame, ios_active_log: Da
     return active.join(launched, cond, "left_anti")
 
 
+def _log_state_rows(android_active_log: DataFrame, ios_active_log: DataFrame,
+                    android_launch_log: DataFrame, ios_launch_log: DataFrame) -> DataFrame:
+    """Activation and launch rows of both platforms in one frame, tagged by kind."""
+    active = activation_rows(android_active_log, ios_active_log).withColumn("kind", F.lit("a"))
+    launch = launch_rows(android_launch_log, ios_launch_log).withColumn("kind", F.lit("l"))
+    return active.unionByName(launch)
+
+
+def _from_logs() -> list:
+    """Aggregates of the log rows of one device key (see ``_log_state_rows``)."""
+    is_active = (F.col("kind") == "a") & (F.col("device_id") != "")
+    first = F.min(F.when(is_active, F.struct(
+        F.col("ts").alias("active_ts"), "plan_id", "channel_id", "os"))).alias("_first")
+    last_android = F.max(F.when((F.col("kind") == "l") & (F.col("os") == ANDROID), F.col("ts")))
+    last_ios = F.max(F.when((F.col("kind") == "l") & (F.col("os") == IOS), F.col("ts")))
+    return [first, last_android.alias("_last_android"), last_ios.alias("_last_ios")]
+
+
+def _log_state_columns() -> list:
+    last = F.when(F.col("_first.os") == ANDROID, F.col("_last_android")).otherwise(F.col("_last_ios"))
+    return [F.col("_first.active_ts").alias("active_ts"),
+            F.coalesce(last, F.col("_first.active_ts")).alias("last_launch_ts"),
+            F.col("_first.plan_id").alias("plan_id"),
+            F.col("_first.channel_id").alias("channel_id")]
+
+
 def rebuild_device_state(android_active_log: DataFrame, ios_active_log: DataFrame,
                          android_launch_log: DataFrame, ios_launch_log: DataFrame) -> DataFrame:
-    """Device state rebuilt from the logs: earliest activation, latest launch."""
-    first = (activation_rows(android_active_log, ios_active_log)
-             .filter(F.col("device_id").isNotNull() & (F.col("device_id") != "")
-                     & F.col("app_id").isNotNull())
-             .groupBy("os", "app_id", "device_id")
-             .agg(F.min(F.struct("ts", "plan_id", "channel_id")).alias("first")))
-    last = (launch_rows(android_launch_log, ios_launch_log)
-            .groupBy("os", "app_id", "device_id").agg(F.max("ts").alias("last_ts")))
-    per_platform = first.join(last, ["os", "app_id", "device_id"], "left").select(
-        "app_id", "device_id",
-        F.struct(
-            F.col("first.ts").alias("active_ts"),
-            F.col("first.plan_id").alias("plan_id"),
-            F.col("first.channel_id").alias("channel_id"),
-            F.coalesce("last_ts", "first.ts").alias("last_launch_ts"),
-        ).alias("s"))
-    # A key is (app_id, device_id); keep one row even if both platforms log it.
-    return (per_platform.groupBy("app_id", "device_id").agg(F.min("s").alias("s"))
-            .select("app_id", "device_id", "s.active_ts", "s.last_launch_ts",
-                    "s.plan_id", "s.channel_id"))
+    """Device state rebuilt from the logs: earliest activation row (ties by least
+    plan, then channel) and the latest launch on the same platform.
+
+    One grouped aggregate over both logs of both platforms.
+    """
+    rows = _log_state_rows(android_active_log, ios_active_log, android_launch_log, ios_launch_log)
+    return (rows.filter(F.col("app_id").isNotNull() & F.col("device_id").isNotNull())
+            .groupBy("app_id", "device_id").agg(*_from_logs())
+            .filter(F.col("_first").isNotNull())
+            .select("app_id", "device_id", *_log_state_columns()))
 
 
 def parse_device_cache(device_cache: DataFrame) -> DataFrame:
@@ -104,14 +120,37 @@ def parse_device_cache(device_cache: DataFrame) -> DataFrame:
              "s.channel_id", "s.valid")
 
 
-def state_with_fallback(device_cache: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Stored state before the window: a valid cache entry wins, the logs fill misses."""
+def state_with_fallback(device_cache: DataFrame, android_active_log: DataFrame,
+                        ios_active_log: DataFrame, android_launch_log: DataFrame,
+                        ios_launch_log: DataFrame) -> DataFrame:
+    """Stored state before the window: a valid cache entry wins, the logs fill misses.
+
+    Cache rows and log rows are grouped together by device key in one
+    aggregate, so the fallback costs a single shuffle.
+    """
     cached = (parse_device_cache(device_cache).filter("valid")
-              .select(*STATE_COLUMNS).withColumn("source", F.lit("cache")))
-    from_logs = (rebuilt.join(cached.select("app_id", "device_id"), ["app_id", "device_id"],
-                              "left_anti")
-                 .select(*STATE_COLUMNS).withColumn("source", F.lit("logs")))
-    return cached.unionByName(from_logs)
+              .select("app_id", "device_id",
+                      F.struct(*STATE_COLUMNS[2:]).alias("cache"),
+                      *[F.lit(None).cast(t).alias(c) for c, t in
+                        (("os", "int"), ("plan_id", "string"), ("channel_id", "string"),
+                         ("ts", "timestamp"), ("kind", "string"))]))
+    logs = (_log_state_rows(android_active_log, ios_active_log, android_launch_log, ios_launch_log)
+            .filter(F.col("app_id").isNotNull() & F.col("device_id").isNotNull())
+            .withColumn("cache", F.lit(None).cast(cached.schema["cache"].dataType)))
+    grouped = (cached.unionByName(logs)
+               .groupBy("app_id", "device_id")
+               .agg(F.max("cache").alias("_cache"), *_from_logs()))
+    has_cache = F.col("_cache").isNotNull()
+    from_logs = _log_state_columns()
+    return (grouped.filter(has_cache | F.col("_first").isNotNull())
+            .select("app_id", "device_id",
+                    F.when(has_cache, F.col("_cache.active_ts")).otherwise(from_logs[0]).alias("active_ts"),
+                    F.when(has_cache, F.col("_cache.last_launch_ts")).otherwise(from_logs[1])
+                    .alias("last_launch_ts"),
+                    F.when(has_cache, F.col("_cache.plan_id")).otherwise(from_logs[2]).alias("plan_id"),
+                    F.when(has_cache, F.col("_cache.channel_id")).otherwise(from_logs[3])
+                    .alias("channel_id"),
+                    F.when(has_cache, F.lit("cache")).otherwise(F.lit("logs")).alias("source")))
 
 
 def unrecoverable_cache_keys(device_cache: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -23,13 +23,19 @@ from adcohort.operators.ordered import running_aggregate
 DEVICE_KEY = ["app_id", "os", "device_id"]
 
 
-def device_timeline(valid: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+# A device with more messages than this is ordered in time slices.
+HEAVY_DEVICE_ROWS = 1_000_000
+
+
+def device_timeline(valid: DataFrame, bucket_seconds: int = 600,
+                    heavy_rows: int | None = HEAVY_DEVICE_ROWS) -> DataFrame:
     """Valid messages, one per ``event_seq``, with ``prior_launch_ts``."""
     launch_ts = F.when(F.col("topic") == "launch", F.col("event_ts"))
     return running_aggregate(
         valid, keys=DEVICE_KEY, order=["event_ts", "event_seq"],
         bucket=time_bucket(F.col("event_ts"), bucket_seconds),
-        value=launch_ts, out="prior_launch_ts", how="max", dedup_on=["event_seq"])
+        value=launch_ts, out="prior_launch_ts", how="max", dedup_on=["event_seq"],
+        heavy_rows=heavy_rows)
 
 
 def first_launches(timeline: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@
                    |
               8 logs . 3 reports . next state
 
-Properties are built on first use.  The three results that feed many
-branches (the per-device timeline, the attribution and the enriched facts) are
-written once to the shared checkpoint folder and read back, so no branch
-re-decodes the messages; everything else stays lazy.
+Properties are built on first use.  The results that feed many branches (the
+decoded messages, the stored state, the per-device timeline, the attribution
+and the enriched facts) are written once to the shared checkpoint folder and read back, so the
+messages are decoded once per window and no branch recomputes a shared step;
+everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ FACT_COLUMNS = ["event_seq", "topic", "app_id", "os", "device_id", "event_ts", "
 @dataclass(frozen=True)
 class WindowOptions:
     attribution: attr.AttributionOptions = field(default_factory=attr.AttributionOptions)
-    # Width of the time slices that spread one device's messages over tasks.
+    # Width of the time slices that spread a heavy device's messages over tasks,
+    # and the message count above which a device is heavy.
     device_bucket_seconds: int = 600
+    heavy_device_rows: int | None = timeline.HEAVY_DEVICE_ROWS
 
 
 class AttributionWindow:
@@ -50,7 +53,10 @@ class AttributionWindow:
     # -- messages -----------------------------------------------------------
     @cached_property
     def decoded(self) -> DataFrame:
-        return decode.decode_messages(self.inputs.app_events)
+        """Every message decoded once; the raw text is kept for rejects only."""
+        decoded = decode.decode_messages(self.inputs.app_events)
+        return materialize(decoded.withColumn(
+            "raw_value", F.when(F.col("reason").isNotNull(), F.col("raw_value"))))
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -76,12 +82,16 @@ class AttributionWindow:
 
     @cached_property
     def stored_state(self) -> DataFrame:
-        return state.state_with_fallback(self.inputs.device_cache, self.rebuilt_state)
+        i = self.inputs
+        return materialize(state.state_with_fallback(
+            i.device_cache, i.android_active_log, i.ios_active_log, i.android_launch_log,
+            i.ios_launch_log))
 
     # -- per-device order and activations ------------------------------------
     @cached_property
     def timeline(self) -> DataFrame:
-        return materialize(timeline.device_timeline(self.valid, self.options.device_bucket_seconds))
+        return materialize(timeline.device_timeline(self.valid, self.options.device_bucket_seconds,
+                                                    self.options.heavy_device_rows))
 
     @cached_property
     def activations(self) -> DataFrame:

@@ -31,10 +31,20 @@ def test_matches_direct_computation_with_a_hot_key(spark):
     df = spark.createDataFrame(rows, "rid long, key string, t long, value long")
     for how in ("max", "min", "sum"):
         for following in (False, True):
-            got = running_aggregate(df, ["key"], ["t", "rid"], F.floor(F.col("t") / 7),
-                                    F.col("value"), "out", how=how, following=following)
-            result = {r["rid"]: r["out"] for r in got.collect()}
-            assert result == brute(rows, how, following), (how, following)
+            for heavy_rows in (None, 30):
+                got = running_aggregate(df, ["key"], ["t", "rid"], F.floor(F.col("t") / 7),
+                                        F.col("value"), "out", how=how, following=following,
+                                        heavy_rows=heavy_rows)
+                result = {r["rid"]: r["out"] for r in got.collect()}
+                assert result == brute(rows, how, following), (how, following, heavy_rows)
+
+
+def test_global_order_without_keys(spark):
+    rows = [(rid, "all", rid % 13, (rid * 37) % 101) for rid in range(200)]
+    df = spark.createDataFrame(rows, "rid long, key string, t long, value long")
+    got = running_aggregate(df, [], ["rid"], F.floor(F.col("rid") / 16), F.col("value"), "out")
+    assert {r["rid"]: r["out"] for r in got.collect()} == brute(
+        [(rid, "all", rid, v) for rid, _, _, v in rows], "max", False)
 
 
 def test_dedup_in_the_same_shuffle(spark):

@@ -5,7 +5,7 @@ from importlib import resources
 import duckdb
 import pytest
 
-from adcohort.plans.model import AttributionWindow
+from adcohort.plans.model import AttributionWindow, WindowOptions
 from adcohort.sources.tables import load_inputs
 
 from fixtures import as_rows
@@ -46,11 +46,13 @@ def duck_rows(con, view, columns):
     return sorted(rows, key=lambda r: tuple("" if x is None else str(x) for x in r))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_window_matches_reference(spark, data_dir, scale):
+@pytest.mark.parametrize("scale,heavy_rows", [("sf0.001", None), ("odd", None), ("odd", 40)])
+def test_window_matches_reference(spark, data_dir, scale, heavy_rows):
+    """With a low ``heavy_rows`` the busiest devices take the time-slice path."""
     folder = f"{data_dir}/{scale}"
     con = reference(folder)
-    w = AttributionWindow(load_inputs(spark, folder))
+    options = WindowOptions(heavy_device_rows=heavy_rows) if heavy_rows else WindowOptions()
+    w = AttributionWindow(load_inputs(spark, folder), options)
     checks = {
         "stored_state": (w.stored_state, ["app_id", "device_id", "active_ts", "last_launch_ts",
                                           "plan_id", "channel_id", "source"]),
