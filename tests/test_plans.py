@@ -10,7 +10,10 @@ QUERIES = ["daily_base_stats", "retention_stats", "cohort_revenue_stats", "attri
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -22,8 +25,9 @@ def test_plan_has_no_python_or_pairwise_operators(spark, data_dir, name):
         assert banned not in text, f"{name}: {banned}"
 
 
-def test_scan_is_pruned(spark, data_dir):
-    df = jobs.attribute_android(spark, f"{data_dir}/sf0.001")
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<click_id:bigint,click_ts:timestamp,imei_md5" in text
-    assert attr.ANDROID_TIERS[0].name == "imei"
+def test_click_scan_reads_only_needed_columns(spark, data_dir):
+    w = jobs.window(spark, f"{data_dir}/sf0.001")
+    text = plan_text(w.attribute(attr.AttributionOptions()))
+    assert ("ReadSchema: struct<click_id:bigint,click_ts:timestamp,imei_md5:string,"
+            "oaid_md5:string,androidid_md5:string,mac_md5:string,external_ip:string,"
+            "plan_id:string,channel_id:string>") in text
