@@ -38,7 +38,7 @@ def encode_state(active_ts: Column, last_launch_ts: Column, plan_id: Column,
         time_text(last_launch_ts).alias("launchtime"),
         plan_id.alias("planid"),
         channel_id.alias("channelid"),
-    ))
+    ), {"ignoreNullFields": "false"})
 
 
 def decode_state(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Payer propensity: which new devices will pay within 7 days.
 
 A logistic regression (Spark ML, trained distributed) on what is known at
-activation: platform, app, plan, channel, winning tier and device model.
+activation: platform, app, channel, winning tier and device model.
 Training uses cohorts activated before a cutoff; devices activated on or after
 it are scored.
 """
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from adcohort.functions.times import MICROS_PER_SECOND, day_of
 
 LABEL_WINDOW_SECONDS = 7 * 86_400
-FEATURES = ["os", "app_id", "plan_id", "channel_id", "tier", "model"]
+# Known at activation.  The tier is crossed with the platform because tier
+# numbers name different identifiers on Android and iOS.  The ad plan is left
+# out by default: hundreds of plans with a few devices each add noise.
+FEATURES = ["os", "app_id", "channel_id", "os_tier", "model"]
 _KEY = ["os", "app_id", "device_id"]
 
 
@@ -43,6 +46,7 @@ def payer_propensity(labelled: DataFrame, cutoff_days: int = 15) -> DataFrame:
     if first_day is None:
         return labelled.select(*_KEY, F.lit(None).cast("double").alias("score")).limit(0)
     cutoff = F.date_add(F.lit(first_day), cutoff_days)
+    labelled = labelled.withColumn("os_tier", F.concat_ws("-", F.col("os"), F.col("tier")))
     data = labelled.select(
         *_KEY, "label", "active_date",
         *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(f"f_{c}") for c in FEATURES])

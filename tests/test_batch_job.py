@@ -47,3 +47,24 @@ def test_merge_adds_into_stored_counters(spark):
     assert merged[("1", "12", "2024-01-01")] == ("8", 8, 2, 1)
     assert merged[("1", "99", "2024-01-01")] == ("4", 1, 1, 1)
     assert merged[("2", "12", "2024-01-04")] == ("2", 1, 1, 0)
+
+
+def test_orphan_payment_goes_to_the_pay_log_only(spark, scratch):
+    from adcohort.jobs import orphan_payment_attribution
+    w = AttributionWindow(golden_inputs(spark))
+    credited = orphan_payment_attribution(w)
+    assert as_rows(credited, ["device_id", "tier", "click_id", "plan_id", "pay_amount"]) == [
+        ("oC", 0, None, "0", "30.00")]
+    run_attribution_batch(spark, w, empty_reports(spark), scratch, 0, credited_orphan_payments=credited)
+    logs = files.read_batch(spark, f"{scratch}/logs", 0)
+    assert as_rows(logs.filter("event_seq = 7"), ["log", "pay_amount"]) == [("android_pay", "30.00")]
+
+
+def test_state_json_round_trip(spark):
+    from adcohort.operators import state
+    w = AttributionWindow(golden_inputs(spark))
+    encoded = state.device_state_json(w.next_state)
+    decoded = state.parse_device_cache(encoded)
+    assert decoded.filter("not valid").count() == 0
+    original = as_rows(w.next_state)
+    assert as_rows(decoded.drop("valid")) == original
