@@ -50,7 +50,7 @@ def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
                            .alias("_changed"))
                    .checkpoint())
         labels = updated.select("oaid", "label")
-        if updated.filter("_changed").limit(1).count() == 0:
+        if updated.filter("_changed").isEmpty():
             break
     else:
         raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")

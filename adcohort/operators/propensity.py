@@ -44,7 +44,7 @@ def payer_propensity(labelled: DataFrame, cutoff_days: int = 15) -> DataFrame:
     """Scores in [0, 1] for devices activated on or after the cutoff date."""
     first_day = labelled.agg(F.min("active_date").alias("d")).first()["d"]
     if first_day is None:
-        return labelled.select(*_KEY, F.lit(None).cast("double").alias("score")).limit(0)
+        return labelled.select(*_KEY, F.lit(None).cast("double").alias("score")).filter(F.lit(False))
     cutoff = F.date_add(F.lit(first_day), cutoff_days)
     labelled = labelled.withColumn("os_tier", F.concat_ws("-", F.col("os"), F.col("tier")))
     data = labelled.select(
