@@ -342,8 +342,7 @@ def ingest_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_events_stream(spark: SparkSession, folder: str, delay_seconds: int = 3_600) -> DataFrame:
     """Valid messages that arrive after the event-time watermark has passed them."""
-    w = window(spark, folder)
-    return monitor.late_events(w.inputs.app_events, w.events.select("event_seq"), delay_seconds)
+    return monitor.late_events(decode.decode_messages(_envelope(spark, folder)), delay_seconds)
 
 
 def shared_ip_fanout(spark: SparkSession, folder: str) -> DataFrame:

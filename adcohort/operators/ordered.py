@@ -103,6 +103,14 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
                 .withColumn(_HEAVY, is_heavy))
     else:
         rows = rows.withColumn(_BUCKET, bucket.cast("bigint")).withColumn(_HEAVY, F.lit(True))
+    # Bucket totals of the bucketed keys only.  Copies do not change a max or
+    # a min, so those are partially aggregated straight from the rows; a sum
+    # drops copies first.
+    heavy_part = rows.filter(F.col(_HEAVY))
+    if dedup_on is not None and how == "sum":
+        heavy_part = heavy_part.dropDuplicates(part + list(dedup_on))
+    per_bucket = heavy_part.groupBy(*part).agg(agg(_BUCKET_VALUE).alias(_BUCKET_VALUE))
+
     if dedup_on is not None:
         # Hash-partitioning on (key, bucket) satisfies both the dedup below and
         # the window, so copies are dropped without a shuffle of their own.
@@ -110,9 +118,6 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
     inner_window = Window.partitionBy(*part).orderBy(*order).rowsBetween(*frame)
     inner = rows.withColumn(_INNER, agg(_BUCKET_VALUE).over(inner_window))
-
-    per_bucket = (rows.filter(F.col(_HEAVY)).groupBy(*part)
-                  .agg(agg(_BUCKET_VALUE).alias(_BUCKET_VALUE)))
     carry_window = (Window.partitionBy(*keys) if keys else Window).orderBy(_BUCKET)
     carry_window = carry_window.rowsBetween(*frame)
     carry = per_bucket.select(*part, agg(_BUCKET_VALUE).over(carry_window).alias(_CARRY))

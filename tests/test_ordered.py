@@ -53,3 +53,14 @@ def test_dedup_in_the_same_shuffle(spark):
     got = running_aggregate(df, ["key"], ["t", "rid"], F.col("t"), F.col("value"), "out",
                             dedup_on=["rid"])
     assert sorted((r["rid"], r["out"]) for r in got.collect()) == [(1, None), (2, 5), (3, 7)]
+
+
+def test_running_count_ignores_copies_on_both_paths(spark):
+    rows = [(rid, "hot" if rid % 3 else f"k{rid}", rid // 4, 1) for rid in range(60)]
+    rows += rows[::5]
+    df = spark.createDataFrame(rows, "rid long, key string, t long, value long")
+    expected = brute(sorted(set(rows)), "sum", False)
+    for heavy_rows in (None, 10):
+        got = running_aggregate(df, ["key"], ["t", "rid"], F.col("t"), F.col("value"), "out",
+                                how="sum", dedup_on=["rid"], heavy_rows=heavy_rows)
+        assert {r["rid"]: r["out"] for r in got.collect()} == expected
