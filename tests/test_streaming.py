@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from adcohort.plans.model import AttributionWindow
+from adcohort.sinks import files
 from adcohort.streaming import counters, micro_batch
 from adcohort.streaming.attribution_stream import AttributionStream
 from adcohort.streaming.source import file_envelope_stream
@@ -97,3 +98,39 @@ def test_micro_batches_cover_every_message_once(spark, scratch):
     seqs = [r["event_seq"] for r in ledger.collect()]
     assert sorted(seqs) == list(range(1, 15))
     assert ledger.select("batch_id").distinct().count() > 1
+
+
+def test_late_arrivals_follow_arrival_order(spark, scratch):
+    from fixtures import android, make_inputs, message
+    dev = android("1", "iD", "oD", "x9")
+    rows = [
+        message(1, "launch", "2024-01-05 12:00", dev),   # first to arrive: the activation
+        message(2, "launch", "2024-01-05 09:00", dev),   # arrives late, earlier time
+        message(3, "reg", "2024-01-05 10:00", dev),      # an earlier arrival launched before it
+        message(4, "pay", "2024-01-05 08:00", {**dev, "amount": "1.00"}),  # none launched before
+    ]
+    inputs = make_inputs(spark, rows)
+    write_files(f"{scratch}/in", [tuple(r) for r in rows], per_file=2)
+    job = run_stream(spark, inputs, f"{scratch}/in", f"{scratch}/out")
+    facts = as_rows(job.facts(), ["event_seq", "is_new", "active_ts"])
+    assert facts == [(1, True, "2024-01-05 12:00:00"), (2, False, "2024-01-05 12:00:00"),
+                     (3, False, "2024-01-05 12:00:00")]
+    orphans = files.read_committed(spark, f"{scratch}/out", f"{scratch}/out/orphans")
+    assert [r["event_seq"] for r in orphans.collect()] == [4]
+    assert as_rows(job.final_state(), ["device_id", "active_ts", "last_launch_ts"]) == [
+        ("oD", "2024-01-05 12:00:00", "2024-01-05 12:00:00")]
+
+
+def test_result_does_not_depend_on_batch_cuts(spark, data_dir, scratch):
+    from adcohort.sources.tables import load_inputs
+    inputs = load_inputs(spark, f"{data_dir}/sf0.001")
+    rows = sorted((tuple(r) for r in inputs.app_events.collect()), key=lambda r: r[0])
+    results = []
+    for per_file in (len(rows), 300):
+        folder = f"{scratch}/cut{per_file}"
+        write_files(f"{folder}/in", rows, per_file=per_file)
+        job = run_stream(spark, inputs, f"{folder}/in", f"{folder}/out")
+        results.append((as_rows(job.facts()), as_rows(job.final_state()),
+                        as_rows(job.final_report("base")), as_rows(job.final_report("retention")),
+                        as_rows(job.final_report("revenue"))))
+    assert results[0] == results[1]
