@@ -1,7 +1,7 @@
 """The DuckDB statement of the batch window as single queries.
 
-``attribution_reference.sql`` defines one view per step and per job result;
-``reference_query(name)`` turns the whole file into one ``WITH`` query that
+``window_statement.sql`` defines one view per step and per job result;
+``statement_query(name)`` turns the whole file into one ``WITH`` query that
 selects that view, so it runs as a single statement over the input tables.
 """
 
@@ -16,7 +16,7 @@ _VIEW = re.compile(r"CREATE OR REPLACE TEMP VIEW (\w+) AS\s+(.*)", re.S)
 
 @lru_cache(maxsize=1)
 def _views() -> tuple[tuple[str, str], ...]:
-    text = resources.files("adcohort.plans").joinpath("attribution_reference.sql").read_text()
+    text = resources.files("adcohort.plans").joinpath("window_statement.sql").read_text()
     views = []
     for statement in text.split(";"):
         body = "\n".join(line for line in statement.splitlines()
@@ -27,18 +27,18 @@ def _views() -> tuple[tuple[str, str], ...]:
     return tuple(views)
 
 
-def reference_views() -> list[str]:
+def statement_views() -> list[str]:
     return [name for name, _ in _views()]
 
 
-def reference_query(view: str) -> str:
+def statement_query(view: str) -> str:
     """One DuckDB query returning the rows of ``view``."""
     ctes = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in _views())
     return f"WITH {ctes}\nSELECT * FROM {view}"
 
 
-# Job results the reference statement covers.
-REFERENCE_JOBS = (
+# Job results the statement covers.
+STATEMENT_JOBS = (
     "decode_events", "state_with_fallback", "rebuild_device_state", "attribute_android",
     "attribute_ios", "launch_sequence", "enrich_returning_launch", "enrich_registration",
     "enrich_payment", "orphan_events", "known_device_check", "classify_devices",

@@ -14,12 +14,12 @@ TABLES = ["app_events", "android_clicks", "ios_clicks", "android_active_log", "i
           "android_launch_log", "ios_launch_log", "device_cache"]
 
 
-def reference(folder):
+def statement(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    sql = resources.files("adcohort.plans").joinpath("attribution_reference.sql").read_text()
+    sql = resources.files("adcohort.plans").joinpath("window_statement.sql").read_text()
     for statement in sql.split(";"):
         body = "\n".join(line for line in statement.splitlines() if not line.strip().startswith("--"))
         if body.strip():
@@ -47,10 +47,10 @@ def duck_rows(con, view, columns):
 
 
 @pytest.mark.parametrize("scale,heavy_rows", [("sf0.001", None), ("odd", None), ("odd", 40)])
-def test_window_matches_reference(spark, data_dir, scale, heavy_rows):
+def test_window_matches_sql_statement(spark, data_dir, scale, heavy_rows):
     """With a low ``heavy_rows`` the busiest devices take the time-slice path."""
     folder = f"{data_dir}/{scale}"
-    con = reference(folder)
+    con = statement(folder)
     options = WindowOptions(heavy_device_rows=heavy_rows) if heavy_rows else WindowOptions()
     w = AttributionWindow(load_inputs(spark, folder), options)
     checks = {
