@@ -308,6 +308,11 @@ def device_identity(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.device_identity(window(spark, folder).events)
 
 
+def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct active devices per app and day."""
+    return monitor.daily_active_devices(window(spark, folder).events)
+
+
 def stamp_times(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Each valid message's report day and time text in the report zone."""
     return monitor.stamp_times(window(spark, folder).events, zone)

@@ -43,5 +43,5 @@ STATEMENT_JOBS = (
     "attribute_ios", "launch_sequence", "enrich_returning_launch", "enrich_registration",
     "enrich_payment", "orphan_events", "known_device_check", "classify_devices",
     "daily_base_stats", "retention_stats", "cohort_revenue_stats", "route_by_topic",
-    "device_identity", "earliest_activation", "latest_launch",
+    "device_identity", "earliest_activation", "latest_launch", "daily_active_devices",
 )

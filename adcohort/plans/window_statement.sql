@@ -265,3 +265,8 @@ SELECT os, app_id, device_id, max(ts) AS last_launch_ts, count(*) AS launches
 FROM log_launch GROUP BY os, app_id, device_id;
 
 CREATE OR REPLACE TEMP VIEW cohort_revenue_stats AS SELECT * FROM revenue_stats;
+
+CREATE OR REPLACE TEMP VIEW daily_active_devices AS
+SELECT app_id, CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
+       count(DISTINCT (os, device_id)) AS devices
+FROM valid_events GROUP BY ALL;
