@@ -119,6 +119,10 @@ def test_late_arrivals_follow_arrival_order(spark, scratch):
     assert [r["event_seq"] for r in orphans.collect()] == [4]
     assert as_rows(job.final_state(), ["device_id", "active_ts", "last_launch_ts"]) == [
         ("oD", "2024-01-05 12:00:00", "2024-01-05 12:00:00")]
+    # Each batch touched one device, so it rewrote exactly one state bucket.
+    for batch_id in files.committed_batches(spark, f"{scratch}/out"):
+        written = os.listdir(f"{scratch}/out/state/batch_id={batch_id}")
+        assert len([n for n in written if n.startswith("state_bucket=")]) == 1
 
 
 def test_result_does_not_depend_on_batch_cuts(spark, data_dir, scratch):
