@@ -44,4 +44,9 @@ STATEMENT_JOBS = (
     "enrich_payment", "orphan_events", "known_device_check", "classify_devices",
     "daily_base_stats", "retention_stats", "cohort_revenue_stats", "route_by_topic",
     "device_identity", "earliest_activation", "latest_launch", "daily_active_devices",
+    "malformed_events", "normalize_identifiers", "click_source_read", "activations_without_launch",
+    "hash_identifiers", "stamp_times", "cohort_day_index", "route_by_platform", "next_device_state",
+    "activation_log", "launch_log", "registration_log", "payment_log", "tier_match_breakdown",
+    "click_to_activation_latency", "cohort_payers", "attribute_last_click",
+    "attribute_with_lookback",
 )

@@ -270,3 +270,157 @@ CREATE OR REPLACE TEMP VIEW daily_active_devices AS
 SELECT app_id, CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
        count(DISTINCT (os, device_id)) AS devices
 FROM valid_events GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW malformed_events AS
+SELECT event_seq, topic, event_ts,
+       CASE WHEN obj IS NULL THEN 'not_json'
+            WHEN os IS NULL THEN 'bad_os'
+            WHEN coalesce(app_id, '') = '' THEN 'no_app'
+            WHEN coalesce(CASE os WHEN 1 THEN oaid ELSE uuid END, '') = '' THEN 'no_device'
+            ELSE 'bad_amount' END AS reason,
+       txt AS raw_value
+FROM fields JOIN msg USING (event_seq, topic, event_ts)
+WHERE NOT (obj IS NOT NULL AND os IS NOT NULL AND coalesce(app_id, '') <> ''
+           AND coalesce(CASE os WHEN 1 THEN oaid ELSE uuid END, '') <> ''
+           AND (topic <> 'pay' OR amount IS NOT NULL));
+
+CREATE OR REPLACE TEMP VIEW normalize_identifiers AS
+SELECT os, click_id, imei_md5, oaid_md5, androidid_md5, mac_md5, external_ip, idfa_md5, caid1, caid2
+FROM (
+  SELECT DISTINCT ON (click_id) 1 AS os, click_id,
+         CASE WHEN NOT regexp_full_match(imei_md5, '\s*') THEN imei_md5 END AS imei_md5,
+         CASE WHEN NOT regexp_full_match(oaid_md5, '\s*') THEN oaid_md5 END AS oaid_md5,
+         CASE WHEN NOT regexp_full_match(androidid_md5, '\s*') THEN androidid_md5 END AS androidid_md5,
+         CASE WHEN NOT regexp_full_match(mac_md5, '\s*') THEN mac_md5 END AS mac_md5,
+         CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END AS external_ip,
+         NULL::VARCHAR AS idfa_md5, NULL::VARCHAR AS caid1, NULL::VARCHAR AS caid2
+  FROM android_clicks
+  UNION ALL
+  SELECT DISTINCT ON (click_id) 2, click_id, NULL, NULL, NULL, NULL,
+         CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END,
+         CASE WHEN idfa_md5 NOT IN ('00000000-0000-0000-0000-000000000000', '9f89c84a559f573636a47ff8daed0d33')
+              AND NOT regexp_full_match(idfa_md5, '\s*') THEN idfa_md5 END,
+         CASE WHEN NOT regexp_full_match(caid1, '\s*') THEN caid1 END,
+         CASE WHEN NOT regexp_full_match(caid2, '\s*') THEN caid2 END
+  FROM ios_clicks);
+
+CREATE OR REPLACE TEMP VIEW click_source_read AS
+SELECT DISTINCT ON (click_id) 1 AS os, click_id, click_ts, plan_id, channel_id FROM android_clicks
+UNION ALL
+SELECT DISTINCT ON (click_id) 2, click_id, click_ts, plan_id, channel_id FROM ios_clicks;
+
+CREATE OR REPLACE TEMP VIEW activations_without_launch AS
+SELECT a.os, a.app_id, a.device_id, min(a.ts) AS active_ts
+FROM log_active a
+WHERE NOT EXISTS (SELECT 1 FROM log_launch l WHERE l.os = a.os AND l.app_id IS NOT DISTINCT FROM a.app_id
+                  AND l.device_id IS NOT DISTINCT FROM a.device_id)
+GROUP BY a.os, a.app_id, a.device_id;
+
+CREATE OR REPLACE TEMP VIEW hash_identifiers AS
+SELECT event_seq, md5(imei) AS imei_md5, md5(oaid) AS oaid_md5, md5(androidid) AS androidid_md5,
+       md5(mac) AS mac_md5, md5(uuid) AS uuid_md5, md5(idfa) AS idfa_md5,
+       md5(caid1) AS caid1_md5, md5(caid2) AS caid2_md5
+FROM valid_events;
+
+CREATE OR REPLACE TEMP VIEW stamp_times AS
+SELECT event_seq, CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
+       strftime(timezone('UTC', event_ts), '%Y-%m-%d %H:%M:%S') AS event_time_text
+FROM valid_events;
+
+CREATE OR REPLACE TEMP VIEW cohort_day_index AS
+WITH firsts AS (
+  SELECT app_id, os, device_id, arg_min(event_ts, (event_ts, event_seq)) AS first_ts
+  FROM valid_events WHERE topic = 'launch' GROUP BY ALL)
+SELECT v.event_seq, v.app_id, v.device_id, CAST(timezone('UTC', f.first_ts) AS DATE) AS active_date,
+       CAST(date_diff('day', CAST(timezone('UTC', f.first_ts) AS DATE),
+                      CAST(timezone('UTC', v.event_ts) AS DATE)) + 1 AS INTEGER) AS day_index
+FROM valid_events v JOIN firsts f USING (app_id, os, device_id);
+
+CREATE OR REPLACE TEMP VIEW route_by_platform AS
+SELECT os, CASE os WHEN 1 THEN 'android' ELSE 'ios' END AS platform, topic, count(*) AS events
+FROM valid_events GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW next_device_state AS
+WITH devices AS (
+  SELECT app_id, device_id, active_ts, last_launch_ts, plan_id, channel_id FROM stored_state
+  UNION ALL
+  SELECT app_id, device_id, active_ts, active_ts, plan_id, channel_id FROM attribution),
+window_last AS (
+  SELECT app_id, device_id, max(event_ts) AS last_ts FROM valid_events WHERE topic = 'launch' GROUP BY ALL)
+SELECT d.app_id, d.device_id, d.active_ts,
+       CASE WHEN w.last_ts IS NULL OR d.last_launch_ts >= w.last_ts THEN d.last_launch_ts ELSE w.last_ts END
+         AS last_launch_ts,
+       d.plan_id, d.channel_id
+FROM devices d LEFT JOIN window_last w USING (app_id, device_id);
+
+CREATE OR REPLACE TEMP VIEW log_columns AS
+SELECT event_seq, os, app_id, imei AS imei_md5, oaid AS oaid_md5, androidid AS androidid_md5,
+       mac AS mac_md5, uuid AS uuid_md5, idfa AS idfa_md5, model, ip, external_ip, plan_id,
+       channel_id, event_ts AS log_time, topic, is_new, "exists", amount
+FROM facts;
+
+CREATE OR REPLACE TEMP VIEW activation_log AS
+SELECT * EXCLUDE (topic, is_new, "exists", amount) FROM log_columns WHERE topic = 'launch' AND is_new;
+
+CREATE OR REPLACE TEMP VIEW launch_log AS
+SELECT * EXCLUDE (topic, is_new, "exists", amount) FROM log_columns WHERE topic = 'launch';
+
+CREATE OR REPLACE TEMP VIEW registration_log AS
+SELECT * EXCLUDE (topic, is_new, "exists", amount) FROM log_columns WHERE topic = 'reg' AND "exists";
+
+CREATE OR REPLACE TEMP VIEW payment_log AS
+SELECT * EXCLUDE (topic, is_new, "exists", amount), amount AS pay_amount
+FROM log_columns WHERE topic = 'pay' AND "exists";
+
+CREATE OR REPLACE TEMP VIEW tier_match_breakdown AS
+SELECT app_id, os, tier, count(*) AS activations,
+       count(*) / sum(count(*)) OVER (PARTITION BY app_id, os) AS share
+FROM attribution GROUP BY app_id, os, tier;
+
+CREATE OR REPLACE TEMP VIEW click_to_activation_latency AS
+SELECT a.os, a.app_id, a.device_id, a.plan_id, a.tier,
+       CAST(floor((epoch_us(a.active_ts) - epoch_us(c.click_ts)) / 1000000) AS BIGINT) AS latency_seconds
+FROM attribution a JOIN (SELECT DISTINCT os, click_id, click_ts FROM click_tiers) c
+  ON a.os = c.os AND a.click_id = c.click_id
+WHERE a.tier > 0;
+
+CREATE OR REPLACE TEMP VIEW cohort_payers AS
+SELECT app_id, plan_id, CAST(timezone('UTC', active_ts) AS DATE) AS active_date,
+       CAST(date_diff('day', CAST(timezone('UTC', active_ts) AS DATE),
+                      CAST(timezone('UTC', event_ts) AS DATE)) + 1 AS INTEGER) AS pay_days,
+       count(DISTINCT (os, device_id)) AS payers
+FROM facts WHERE topic = 'pay' AND "exists" GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW attribute_last_click AS
+WITH candidates AS (
+  SELECT a.os, a.app_id, a.device_id, a.tier, c.click_ts, c.click_id, c.plan_id, c.channel_id
+  FROM activation_tiers a JOIN click_tiers c
+    ON a.os = c.os AND a.tier = c.tier AND a.value = c.value AND c.click_ts <= a.active_ts),
+best_tier AS (SELECT os, app_id, device_id, min(tier) AS tier FROM candidates GROUP BY ALL),
+best AS (
+  SELECT c.os, c.app_id, c.device_id,
+         arg_max({'tier': c.tier, 'click_id': c.click_id, 'plan_id': c.plan_id, 'channel_id': c.channel_id},
+                 (c.click_ts, c.click_id)) AS w
+  FROM candidates c JOIN best_tier b USING (os, app_id, device_id, tier) GROUP BY ALL)
+SELECT a.os, a.app_id, a.device_id, a.event_ts AS active_ts,
+       CASE WHEN b.w IS NULL THEN 0 ELSE b.w.tier END AS tier, b.w.click_id AS click_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.plan_id END AS plan_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.channel_id END AS channel_id
+FROM activations a LEFT JOIN best b USING (os, app_id, device_id);
+
+CREATE OR REPLACE TEMP VIEW attribute_with_lookback AS
+WITH candidates AS (
+  SELECT a.os, a.app_id, a.device_id, a.tier, c.click_ts, c.click_id, c.plan_id, c.channel_id
+  FROM activation_tiers a JOIN click_tiers c
+    ON a.os = c.os AND a.tier = c.tier AND a.value = c.value AND c.click_ts <= a.active_ts
+   AND epoch_us(c.click_ts) >= epoch_us(a.active_ts) - 604800000000),
+best AS (
+  SELECT os, app_id, device_id,
+         arg_min({'tier': tier, 'click_id': click_id, 'plan_id': plan_id, 'channel_id': channel_id},
+                 (tier, click_ts, click_id)) AS w
+  FROM candidates GROUP BY ALL)
+SELECT a.os, a.app_id, a.device_id, a.event_ts AS active_ts,
+       CASE WHEN b.w IS NULL THEN 0 ELSE b.w.tier END AS tier, b.w.click_id AS click_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.plan_id END AS plan_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.channel_id END AS channel_id
+FROM activations a LEFT JOIN best b USING (os, app_id, device_id);
