@@ -48,5 +48,9 @@ STATEMENT_JOBS = (
     "hash_identifiers", "stamp_times", "cohort_day_index", "route_by_platform", "next_device_state",
     "activation_log", "launch_log", "registration_log", "payment_log", "tier_match_breakdown",
     "click_to_activation_latency", "cohort_payers", "attribute_last_click",
-    "attribute_with_lookback",
+    "attribute_with_lookback", "select_click", "lookback_attribution_diff",
+    "last_click_attribution_diff", "retention_rate", "cohort_ltv_cumulative", "retention_matrix",
+    "activation_to_registration", "plan_performance_summary", "shared_ip_fanout",
+    "ios_ip_model_identity", "ingest_volume_monitor", "late_events_stream",
+    "report_rebuild_from_logs", "report_merge", "device_state_recovery",
 )

@@ -87,6 +87,11 @@ SELECT 1 AS os, appid AS app_id, oaid_md5 AS device_id, timezone('UTC', launch_t
 UNION ALL
 SELECT 2, appid, uuid_md5, timezone('UTC', launch_time) FROM ios_launch_log;
 
+CREATE OR REPLACE TEMP VIEW log_launch_full AS
+SELECT 1 AS os, appid AS app_id, oaid_md5 AS device_id, plan_id, channel_id, timezone('UTC', launch_time) AS ts FROM android_launch_log
+UNION ALL
+SELECT 2, appid, uuid_md5, plan_id, channel_id, timezone('UTC', launch_time) FROM ios_launch_log;
+
 CREATE OR REPLACE TEMP VIEW rebuilt_state AS
 WITH firsts AS (
   SELECT os, app_id, device_id,
@@ -424,3 +429,172 @@ SELECT a.os, a.app_id, a.device_id, a.event_ts AS active_ts,
        CASE WHEN b.w IS NULL THEN '0' ELSE b.w.plan_id END AS plan_id,
        CASE WHEN b.w IS NULL THEN '0' ELSE b.w.channel_id END AS channel_id
 FROM activations a LEFT JOIN best b USING (os, app_id, device_id);
+
+CREATE OR REPLACE TEMP VIEW select_click AS
+WITH ranked AS (
+  SELECT os, tier, value, click_id, click_ts,
+         CAST(row_number() OVER (PARTITION BY os, tier, value ORDER BY click_ts, click_id) AS INTEGER)
+           AS rank_in_tier
+  FROM (SELECT DISTINCT os, tier, value, click_id, click_ts FROM click_tiers))
+SELECT a.os, a.app_id, a.device_id, a.tier, r.click_id, r.click_ts, r.rank_in_tier,
+       (a.tier = t.tier AND r.rank_in_tier = 1) AS chosen
+FROM activation_tiers a
+JOIN ranked r ON a.os = r.os AND a.tier = r.tier AND a.value = r.value AND r.click_ts <= a.active_ts
+LEFT JOIN attribution t ON t.os = a.os AND t.app_id = a.app_id AND t.device_id = a.device_id;
+
+CREATE OR REPLACE TEMP VIEW lookback_attribution_diff AS
+SELECT u.os, u.app_id, u.device_id, u.tier, u.plan_id, u.channel_id,
+       l.tier AS lb_tier, l.plan_id AS lb_plan_id, l.channel_id AS lb_channel_id
+FROM attribution u JOIN attribute_with_lookback l USING (os, app_id, device_id)
+WHERE u.tier IS DISTINCT FROM l.tier OR u.plan_id IS DISTINCT FROM l.plan_id
+   OR u.channel_id IS DISTINCT FROM l.channel_id;
+
+CREATE OR REPLACE TEMP VIEW last_click_attribution_diff AS
+SELECT f.os, f.app_id, f.device_id, f.click_id, f.plan_id, f.channel_id,
+       l.click_id AS last_click_id, l.plan_id AS last_plan_id, l.channel_id AS last_channel_id
+FROM attribution f JOIN attribute_last_click l USING (os, app_id, device_id)
+WHERE f.click_id IS DISTINCT FROM l.click_id;
+
+CREATE OR REPLACE TEMP VIEW cohort_sizes AS
+SELECT app_id, plan_id, CAST(timezone('UTC', active_ts) AS DATE) AS day, count(*) AS cohort_size
+FROM next_device_state GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW retention_rate AS
+SELECT r.app_id, r.plan_id, r.active_day, r.retention_days, r.retention_count,
+       coalesce(c.cohort_size, 0) AS cohort_size,
+       CASE WHEN coalesce(c.cohort_size, 0) > 0 THEN r.retention_count / c.cohort_size END AS rate
+FROM retention_stats r LEFT JOIN cohort_sizes c
+  ON c.app_id = r.app_id AND c.plan_id = r.plan_id AND c.day = r.active_day;
+
+CREATE OR REPLACE TEMP VIEW cohort_ltv_cumulative AS
+SELECT r.app_id, r.plan_id, r.active_date, r.pay_days,
+       CAST(sum(r.pay_amount) OVER w AS DECIMAL(28,2)) AS cum_amount,
+       CAST(sum(r.pay_count) OVER w AS BIGINT) AS cum_count,
+       coalesce(c.cohort_size, 0) AS cohort_size,
+       CASE WHEN coalesce(c.cohort_size, 0) > 0
+            THEN CAST(sum(r.pay_amount) OVER w AS DOUBLE) / c.cohort_size END AS ltv
+FROM revenue_stats r LEFT JOIN cohort_sizes c
+  ON c.app_id = r.app_id AND c.plan_id = r.plan_id AND c.day = r.active_date
+WINDOW w AS (PARTITION BY r.app_id, r.plan_id, r.active_date ORDER BY r.pay_days
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW);
+
+CREATE OR REPLACE TEMP VIEW retention_matrix AS
+SELECT a.app_id, a.plan_id, CAST(timezone('UTC', a.active_ts) AS DATE) AS active_day,
+       count(*) AS cohort_size,
+       coalesce(max(r.d2), 0) AS d2, coalesce(max(r.d3), 0) AS d3, coalesce(max(r.d4), 0) AS d4,
+       coalesce(max(r.d5), 0) AS d5, coalesce(max(r.d6), 0) AS d6, coalesce(max(r.d7), 0) AS d7,
+       coalesce(max(r.d8), 0) AS d8, coalesce(max(r.d15), 0) AS d15, coalesce(max(r.d31), 0) AS d31
+FROM attribution a LEFT JOIN (
+  SELECT app_id, plan_id, active_day,
+         sum(retention_count) FILTER (WHERE retention_days = 2) AS d2,
+         sum(retention_count) FILTER (WHERE retention_days = 3) AS d3,
+         sum(retention_count) FILTER (WHERE retention_days = 4) AS d4,
+         sum(retention_count) FILTER (WHERE retention_days = 5) AS d5,
+         sum(retention_count) FILTER (WHERE retention_days = 6) AS d6,
+         sum(retention_count) FILTER (WHERE retention_days = 7) AS d7,
+         sum(retention_count) FILTER (WHERE retention_days = 8) AS d8,
+         sum(retention_count) FILTER (WHERE retention_days = 15) AS d15,
+         sum(retention_count) FILTER (WHERE retention_days = 31) AS d31
+  FROM retention_stats GROUP BY ALL) r
+  ON r.app_id = a.app_id AND r.plan_id = a.plan_id
+ AND r.active_day = CAST(timezone('UTC', a.active_ts) AS DATE)
+GROUP BY a.app_id, a.plan_id, CAST(timezone('UTC', a.active_ts) AS DATE);
+
+CREATE OR REPLACE TEMP VIEW activation_to_registration AS
+SELECT a.app_id, a.plan_id, CAST(timezone('UTC', a.active_ts) AS DATE) AS active_date,
+       count(*) AS activations,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM facts f WHERE f.topic = 'reg' AND f."exists"
+                                      AND f.os = a.os AND f.app_id = a.app_id
+                                      AND f.device_id = a.device_id)) AS registered,
+       registered / activations AS rate
+FROM attribution a GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW plan_performance_summary AS
+WITH keys AS (SELECT app_id, plan_id FROM base_stats UNION SELECT app_id, plan_id FROM revenue_stats),
+counts AS (SELECT app_id, plan_id, sum(active_count) AS activations, sum(launch_count) AS launches,
+                  sum(reg_count) AS regs FROM base_stats GROUP BY ALL),
+paid AS (SELECT app_id, plan_id, count(*) AS payments, sum(amount) AS revenue,
+                count(DISTINCT (os, device_id)) AS payers
+         FROM facts WHERE topic = 'pay' AND "exists" GROUP BY ALL)
+SELECT k.app_id, k.plan_id, CAST(coalesce(c.activations, 0) AS BIGINT) AS activations,
+       CAST(coalesce(c.launches, 0) AS BIGINT) AS launches, CAST(coalesce(c.regs, 0) AS BIGINT) AS regs,
+       CAST(coalesce(p.payments, 0) AS BIGINT) AS payments, CAST(coalesce(p.payers, 0) AS BIGINT) AS payers,
+       CAST(coalesce(p.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+       CASE WHEN coalesce(c.activations, 0) > 0
+            THEN CAST(coalesce(p.revenue, 0) AS DOUBLE) / c.activations END AS arpu
+FROM keys k LEFT JOIN counts c USING (app_id, plan_id) LEFT JOIN paid p USING (app_id, plan_id);
+
+CREATE OR REPLACE TEMP VIEW shared_ip_fanout AS
+WITH items AS (
+  SELECT DISTINCT external_ip, 'd' AS kind, app_id || '|' || os || '|' || device_id AS item
+  FROM valid_events WHERE coalesce(external_ip, '') <> ''
+  UNION
+  SELECT DISTINCT external_ip, 'a', CAST(click_id AS VARCHAR) FROM android_clicks
+  WHERE coalesce(external_ip, '') <> ''
+  UNION
+  SELECT DISTINCT external_ip, 'i', CAST(click_id AS VARCHAR) FROM ios_clicks
+  WHERE coalesce(external_ip, '') <> '')
+SELECT external_ip, count(*) FILTER (WHERE kind = 'd') AS devices,
+       count(*) FILTER (WHERE kind = 'a') AS android_clicks,
+       count(*) FILTER (WHERE kind = 'i') AS ios_clicks
+FROM items GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW ios_ip_model_identity AS
+SELECT app_id, external_ip, model, count(DISTINCT device_id) AS uuids,
+       count(DISTINCT device_id) FILTER (
+         WHERE NOT (idfa NOT IN ('00000000-0000-0000-0000-000000000000', '9f89c84a559f573636a47ff8daed0d33')
+                    AND NOT regexp_full_match(idfa, '\s*')) OR idfa IS NULL) AS zero_idfa_uuids,
+       min(event_ts) AS first_ts
+FROM valid_events
+WHERE os = 2 AND coalesce(external_ip, '') <> '' AND coalesce(model, '') <> ''
+GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW ingest_volume_monitor AS
+WITH per_message AS (
+  SELECT date_trunc('hour', timezone('UTC', e.event_ts)) AS hour, e.topic, e.event_seq,
+         count(*) AS copies, max(CASE WHEN v.event_seq IS NULL THEN 0 ELSE 1 END) AS is_valid
+  FROM app_events e LEFT JOIN valid_events v ON v.event_seq = e.event_seq
+  GROUP BY ALL)
+SELECT timezone('UTC', hour) AS hour, topic, CAST(sum(copies) AS BIGINT) AS received,
+       count(*) AS distinct_messages, count(*) FILTER (WHERE is_valid = 0) AS rejected,
+       count(*) FILTER (WHERE is_valid = 1) AS valid
+FROM per_message GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW late_events_stream AS
+WITH marked AS (
+  SELECT event_seq, topic, event_ts,
+         max(event_ts) OVER (ORDER BY event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS max_before
+  FROM msg)
+SELECT m.event_seq, m.topic, m.event_ts,
+       CAST(floor((epoch_us(m.max_before) - epoch_us(m.event_ts)) / 1000000) AS BIGINT)
+         AS lateness_seconds
+FROM marked m JOIN valid_events v USING (event_seq)
+WHERE epoch_us(m.event_ts) < epoch_us(m.max_before) - 3600000000;
+
+CREATE OR REPLACE TEMP VIEW report_rebuild_from_logs AS
+WITH rows AS (
+  SELECT app_id, plan_id, channel_id, ts, 1 AS launch, 0 AS active FROM log_launch_full
+  UNION ALL
+  SELECT app_id, plan_id, channel_id, active_ts, 0, 1 FROM rebuilt_state)
+SELECT app_id, plan_id, CAST(timezone('UTC', ts) AS DATE) AS stat_date,
+       arg_min({'c': channel_id}, (ts, channel_id)).c AS channel_id,
+       CAST(sum(launch) AS BIGINT) AS launch_count, CAST(sum(active) AS BIGINT) AS active_count,
+       CAST(0 AS BIGINT) AS reg_count
+FROM rows GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW report_merge AS
+WITH stored AS (
+  SELECT app_id, plan_id, stat_date, min(channel_id) AS channel_id, sum(launch_count) AS launch_count,
+         sum(active_count) AS active_count, sum(reg_count) AS reg_count
+  FROM base_report GROUP BY ALL)
+SELECT coalesce(s.app_id, n.app_id) AS app_id, coalesce(s.plan_id, n.plan_id) AS plan_id,
+       coalesce(s.stat_date, n.stat_date) AS stat_date,
+       CASE WHEN s.app_id IS NOT NULL THEN s.channel_id ELSE n.channel_id END AS channel_id,
+       CAST(coalesce(s.launch_count, 0) + coalesce(n.launch_count, 0) AS BIGINT) AS launch_count,
+       CAST(coalesce(s.active_count, 0) + coalesce(n.active_count, 0) AS BIGINT) AS active_count,
+       CAST(coalesce(s.reg_count, 0) + coalesce(n.reg_count, 0) AS BIGINT) AS reg_count
+FROM stored s FULL OUTER JOIN base_stats n
+  ON s.app_id = n.app_id AND s.plan_id = n.plan_id AND s.stat_date = n.stat_date;
+
+CREATE OR REPLACE TEMP VIEW device_state_recovery AS SELECT * FROM stored_state;
