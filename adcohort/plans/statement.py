@@ -52,5 +52,7 @@ STATEMENT_JOBS = (
     "last_click_attribution_diff", "retention_rate", "cohort_ltv_cumulative", "retention_matrix",
     "activation_to_registration", "plan_performance_summary", "shared_ip_fanout",
     "ios_ip_model_identity", "ingest_volume_monitor", "late_events_stream",
-    "report_rebuild_from_logs", "report_merge", "device_state_recovery",
+    "report_rebuild_from_logs", "report_merge", "device_state_recovery", "attribution_batch",
+    "event_ingest", "running_counter", "attribute_ios_caid", "event_log_append",
+    "report_reconciliation", "report_day_backfill", "device_state_export", "device_state_json",
 )

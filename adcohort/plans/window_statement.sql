@@ -598,3 +598,93 @@ FROM stored s FULL OUTER JOIN base_stats n
   ON s.app_id = n.app_id AND s.plan_id = n.plan_id AND s.stat_date = n.stat_date;
 
 CREATE OR REPLACE TEMP VIEW device_state_recovery AS SELECT * FROM stored_state;
+
+CREATE OR REPLACE TEMP VIEW attribution_batch AS
+SELECT event_seq, topic, app_id, os, device_id, event_ts, is_new, active_ts, plan_id, channel_id, amount
+FROM facts WHERE topic = 'launch' OR "exists";
+
+CREATE OR REPLACE TEMP VIEW event_ingest AS
+SELECT event_seq, topic, event_ts, os, app_id, device_id, amount FROM valid_events;
+
+CREATE OR REPLACE TEMP VIEW running_counter AS
+SELECT app_id, topic, count(*) AS messages,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount_total
+FROM valid_events GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW attribute_ios_caid AS
+WITH tiers AS (
+  SELECT os, app_id, device_id, active_ts, tier, value FROM activation_tiers WHERE os = 2
+  UNION ALL
+  SELECT os, app_id, device_id, event_ts, 3, CASE WHEN NOT regexp_full_match(caid1, '\s*') THEN caid1 END
+  FROM activations WHERE os = 2
+  UNION ALL
+  SELECT os, app_id, device_id, event_ts, 4, CASE WHEN NOT regexp_full_match(caid2, '\s*') THEN caid2 END
+  FROM activations WHERE os = 2),
+clicks AS (
+  SELECT * FROM click_tiers WHERE os = 2
+  UNION ALL
+  SELECT DISTINCT 2, 3, CASE WHEN NOT regexp_full_match(caid1, '\s*') THEN caid1 END, click_ts, click_id, plan_id, channel_id FROM ios_clicks
+  UNION ALL
+  SELECT DISTINCT 2, 4, CASE WHEN NOT regexp_full_match(caid2, '\s*') THEN caid2 END, click_ts, click_id, plan_id, channel_id FROM ios_clicks),
+best AS (
+  SELECT a.app_id, a.device_id,
+         arg_min({'tier': a.tier, 'click_id': c.click_id, 'plan_id': c.plan_id, 'channel_id': c.channel_id},
+                 (a.tier, c.click_ts, c.click_id)) AS w
+  FROM tiers a JOIN clicks c ON a.tier = c.tier AND a.value = c.value AND c.click_ts <= a.active_ts
+  WHERE a.value IS NOT NULL AND c.value IS NOT NULL
+  GROUP BY ALL)
+SELECT a.app_id, a.device_id, a.event_ts AS active_ts,
+       CASE WHEN b.w IS NULL THEN 0 ELSE b.w.tier END AS tier, b.w.click_id AS click_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.plan_id END AS plan_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.channel_id END AS channel_id
+FROM activations a LEFT JOIN best b USING (app_id, device_id)
+WHERE a.os = 2;
+
+CREATE OR REPLACE TEMP VIEW event_log_append AS
+SELECT CASE os WHEN 1 THEN 'android' ELSE 'ios' END || '_' ||
+       CASE WHEN topic = 'launch' AND kind = 'active' THEN 'active' ELSE topic END AS log,
+       event_seq, app_id, device_id, plan_id, channel_id, event_ts AS log_time,
+       CASE WHEN topic = 'pay' THEN amount END AS pay_amount
+FROM (SELECT *, 'active' AS kind FROM facts WHERE topic = 'launch' AND is_new
+      UNION ALL SELECT *, 'launch' FROM facts WHERE topic = 'launch'
+      UNION ALL SELECT *, 'reg' FROM facts WHERE topic = 'reg' AND "exists"
+      UNION ALL SELECT *, 'pay' FROM facts WHERE topic = 'pay' AND "exists");
+
+CREATE OR REPLACE TEMP VIEW report_reconciliation AS
+WITH stored AS (
+  SELECT app_id, plan_id, stat_date, sum(launch_count) AS stored_launch, sum(active_count) AS stored_active
+  FROM base_report GROUP BY ALL),
+latest AS (
+  SELECT max(CAST(timezone('UTC', ts) AS DATE)) AS d
+  FROM (SELECT ts FROM log_active UNION ALL SELECT ts FROM log_launch)),
+joined AS (
+  SELECT coalesce(s.app_id, r.app_id) AS app_id, coalesce(s.plan_id, r.plan_id) AS plan_id,
+         coalesce(s.stat_date, r.stat_date) AS stat_date,
+         CAST(coalesce(s.stored_launch, 0) AS BIGINT) AS stored_launch,
+         CAST(coalesce(r.launch_count, 0) AS BIGINT) AS log_launch,
+         CAST(coalesce(s.stored_active, 0) AS BIGINT) AS stored_active,
+         CAST(coalesce(r.active_count, 0) AS BIGINT) AS log_active
+  FROM stored s FULL OUTER JOIN report_rebuild_from_logs r
+    ON s.app_id = r.app_id AND s.plan_id = r.plan_id AND s.stat_date = r.stat_date)
+SELECT j.* FROM joined j, latest
+WHERE j.stat_date <= latest.d AND (j.stored_launch <> j.log_launch OR j.stored_active <> j.log_active);
+
+CREATE OR REPLACE TEMP VIEW report_day_backfill AS
+WITH day AS (SELECT min(CAST(timezone('UTC', event_ts) AS DATE)) AS d FROM valid_events)
+SELECT b.* FROM base_report b, day WHERE b.stat_date <> day.d
+UNION ALL
+SELECT s.* FROM base_stats s, day WHERE s.stat_date = day.d;
+
+CREATE OR REPLACE TEMP VIEW device_state_export AS
+SELECT app_id || '-' || device_id AS key,
+       to_json({'activetime': strftime(timezone('UTC', active_ts), '%Y-%m-%d %H:%M:%S'),
+                'launchtime': strftime(timezone('UTC', last_launch_ts), '%Y-%m-%d %H:%M:%S'),
+                'planid': plan_id, 'channelid': channel_id}) AS value
+FROM next_device_state;
+
+CREATE OR REPLACE TEMP VIEW device_state_json AS
+SELECT app_id || '-' || device_id AS key,
+       to_json({'activetime': strftime(timezone('UTC', active_ts), '%Y-%m-%d %H:%M:%S'),
+                'launchtime': strftime(timezone('UTC', last_launch_ts), '%Y-%m-%d %H:%M:%S'),
+                'planid': plan_id, 'channelid': channel_id}) AS value
+FROM stored_state;
