@@ -55,4 +55,5 @@ STATEMENT_JOBS = (
     "report_rebuild_from_logs", "report_merge", "device_state_recovery", "attribution_batch",
     "event_ingest", "running_counter", "attribute_ios_caid", "event_log_append",
     "report_reconciliation", "report_day_backfill", "device_state_export", "device_state_json",
+    "streaming_device_state", "attribution_stream", "streaming_daily_reports",
 )

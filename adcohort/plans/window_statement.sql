@@ -688,3 +688,79 @@ SELECT app_id || '-' || device_id AS key,
                 'launchtime': strftime(timezone('UTC', last_launch_ts), '%Y-%m-%d %H:%M:%S'),
                 'planid': plan_id, 'channelid': channel_id}) AS value
 FROM stored_state;
+
+-- Stream rules: a device activates on its first-arriving launch (least event_seq).
+CREATE OR REPLACE TEMP VIEW stream_activations AS
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id, os, device_id ORDER BY event_seq) AS arrival
+  FROM valid_events WHERE topic = 'launch') f
+WHERE arrival = 1
+  AND NOT EXISTS (SELECT 1 FROM stored_state s WHERE s.app_id = f.app_id AND s.device_id = f.device_id);
+
+CREATE OR REPLACE TEMP VIEW stream_activation_tiers AS
+SELECT * FROM (
+  SELECT os, app_id, device_id, event_ts AS active_ts, 1 AS tier,
+         CASE WHEN NOT regexp_full_match(imei, '\s*') THEN imei END AS value FROM stream_activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 2, CASE WHEN NOT regexp_full_match(oaid, '\s*') THEN oaid END FROM stream_activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 3, CASE WHEN NOT regexp_full_match(androidid, '\s*') THEN androidid END FROM stream_activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 4, CASE WHEN NOT regexp_full_match(mac, '\s*') THEN mac END FROM stream_activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 5, CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END FROM stream_activations WHERE os = 1
+  UNION ALL SELECT os, app_id, device_id, event_ts, 1, CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END FROM stream_activations WHERE os = 2
+  UNION ALL SELECT os, app_id, device_id, event_ts, 2,
+         CASE WHEN idfa NOT IN ('00000000-0000-0000-0000-000000000000', '9f89c84a559f573636a47ff8daed0d33')
+              AND NOT regexp_full_match(idfa, '\s*') THEN idfa END FROM stream_activations WHERE os = 2
+) WHERE value IS NOT NULL;
+
+CREATE OR REPLACE TEMP VIEW stream_attribution AS
+WITH best AS (
+  SELECT a.os, a.app_id, a.device_id,
+         arg_min({'plan_id': c.plan_id, 'channel_id': c.channel_id}, (a.tier, c.click_ts, c.click_id)) AS w
+  FROM stream_activation_tiers a JOIN click_tiers c
+    ON a.os = c.os AND a.tier = c.tier AND a.value = c.value AND c.click_ts <= a.active_ts
+  GROUP BY ALL)
+SELECT a.os, a.app_id, a.device_id, a.event_ts AS active_ts, a.event_seq AS activation_seq,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.plan_id END AS plan_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.channel_id END AS channel_id
+FROM stream_activations a LEFT JOIN best b USING (os, app_id, device_id);
+
+CREATE OR REPLACE TEMP VIEW streaming_device_state AS
+WITH devices AS (
+  SELECT app_id, device_id, active_ts, last_launch_ts, plan_id, channel_id FROM stored_state
+  UNION ALL
+  SELECT app_id, device_id, active_ts, active_ts, plan_id, channel_id FROM stream_attribution),
+seen AS (
+  SELECT app_id, device_id, max(event_ts) AS last_ts FROM valid_events WHERE topic = 'launch' GROUP BY ALL)
+SELECT d.app_id, d.device_id, d.active_ts,
+       CASE WHEN s.last_ts IS NULL OR d.last_launch_ts >= s.last_ts THEN d.last_launch_ts ELSE s.last_ts END
+         AS last_launch_ts,
+       d.plan_id, d.channel_id
+FROM devices d LEFT JOIN seen s USING (app_id, device_id);
+
+-- A reg or pay counts when the device is stored or an earlier-arriving launch
+-- of it has a time not after the message.
+CREATE OR REPLACE TEMP VIEW stream_facts AS
+SELECT v.*,
+       coalesce(s.active_ts, a.active_ts) AS active_ts,
+       coalesce(s.plan_id, a.plan_id) AS plan_id,
+       coalesce(s.channel_id, a.channel_id) AS channel_id,
+       (v.topic = 'launch' AND s.app_id IS NULL AND v.event_seq = a.activation_seq) AS is_new,
+       (v.topic = 'launch' OR s.app_id IS NOT NULL OR EXISTS (
+          SELECT 1 FROM valid_events l
+          WHERE l.topic = 'launch' AND l.app_id = v.app_id AND l.os = v.os AND l.device_id = v.device_id
+            AND l.event_seq < v.event_seq AND l.event_ts <= v.event_ts)) AS counted
+FROM valid_events v
+LEFT JOIN stored_state s ON s.app_id = v.app_id AND s.device_id = v.device_id
+LEFT JOIN stream_attribution a ON a.app_id = v.app_id AND a.device_id = v.device_id AND a.os = v.os;
+
+CREATE OR REPLACE TEMP VIEW attribution_stream AS
+SELECT event_seq, topic, app_id, os, device_id, event_ts, is_new, active_ts, plan_id, channel_id, amount
+FROM stream_facts WHERE counted;
+
+CREATE OR REPLACE TEMP VIEW streaming_daily_reports AS
+SELECT app_id, plan_id, CAST(timezone('UTC', event_ts) AS DATE) AS stat_date,
+       arg_min({'c': channel_id}, event_seq).c AS channel_id,
+       count(*) FILTER (WHERE topic = 'launch') AS launch_count,
+       count(*) FILTER (WHERE topic = 'launch' AND is_new) AS active_count,
+       count(*) FILTER (WHERE topic = 'reg') AS reg_count
+FROM stream_facts WHERE counted AND topic IN ('launch', 'reg')
+GROUP BY ALL;
