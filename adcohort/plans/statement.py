@@ -56,4 +56,5 @@ STATEMENT_JOBS = (
     "event_ingest", "running_counter", "attribute_ios_caid", "event_log_append",
     "report_reconciliation", "report_day_backfill", "device_state_export", "device_state_json",
     "streaming_device_state", "attribution_stream", "streaming_daily_reports",
+    "parse_device_cache", "attribute_orphan_payment",
 )

@@ -764,3 +764,62 @@ SELECT app_id, plan_id, CAST(timezone('UTC', event_ts) AS DATE) AS stat_date,
        count(*) FILTER (WHERE topic = 'reg') AS reg_count
 FROM stream_facts WHERE counted AND topic IN ('launch', 'reg')
 GROUP BY ALL;
+
+CREATE OR REPLACE TEMP VIEW parse_device_cache AS
+WITH parsed AS (
+  SELECT key,
+         CASE WHEN try(json_valid(value)) AND json_type(value) = 'OBJECT' THEN value END AS obj
+  FROM device_cache),
+checked AS (
+  SELECT key, obj,
+         obj IS NOT NULL
+         AND regexp_full_match(coalesce(json_extract_string(obj, '$.activetime'), ''), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         AND regexp_full_match(coalesce(json_extract_string(obj, '$.launchtime'), ''), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         AND try_strptime(json_extract_string(obj, '$.activetime'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+         AND try_strptime(json_extract_string(obj, '$.launchtime'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+         AND json_extract_string(obj, '$.planid') IS NOT NULL
+         AND json_extract_string(obj, '$.channelid') IS NOT NULL AS ok
+  FROM parsed)
+SELECT CASE WHEN strpos(key, '-') > 0 THEN split_part(key, '-', 1) END AS app_id,
+       CASE WHEN strpos(key, '-') > 0 THEN substr(key, strpos(key, '-') + 1) END AS device_id,
+       CASE WHEN ok THEN timezone('UTC', try_strptime(json_extract_string(obj, '$.activetime'), '%Y-%m-%d %H:%M:%S')) END AS active_ts,
+       CASE WHEN ok THEN timezone('UTC', try_strptime(json_extract_string(obj, '$.launchtime'), '%Y-%m-%d %H:%M:%S')) END AS last_launch_ts,
+       CASE WHEN ok THEN json_extract_string(obj, '$.planid') END AS plan_id,
+       CASE WHEN ok THEN json_extract_string(obj, '$.channelid') END AS channel_id,
+       coalesce(ok, false) AS valid
+FROM checked;
+
+-- Opt-in: the first orphan payment of each never-activated Android device,
+-- credited with the internal IP as a sixth tier.
+CREATE OR REPLACE TEMP VIEW orphan_first_payments AS
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id, device_id ORDER BY event_ts, event_seq) AS n
+  FROM facts WHERE topic = 'pay' AND os = 1 AND NOT "exists") WHERE n = 1;
+
+CREATE OR REPLACE TEMP VIEW attribute_orphan_payment AS
+WITH tiers AS (
+  SELECT * FROM (
+    SELECT app_id, device_id, event_ts AS active_ts, 1 AS tier, CASE WHEN NOT regexp_full_match(imei, '\s*') THEN imei END AS value FROM orphan_first_payments
+    UNION ALL SELECT app_id, device_id, event_ts, 2, CASE WHEN NOT regexp_full_match(oaid, '\s*') THEN oaid END FROM orphan_first_payments
+    UNION ALL SELECT app_id, device_id, event_ts, 3, CASE WHEN NOT regexp_full_match(androidid, '\s*') THEN androidid END FROM orphan_first_payments
+    UNION ALL SELECT app_id, device_id, event_ts, 4, CASE WHEN NOT regexp_full_match(mac, '\s*') THEN mac END FROM orphan_first_payments
+    UNION ALL SELECT app_id, device_id, event_ts, 5, CASE WHEN NOT regexp_full_match(external_ip, '\s*') THEN external_ip END FROM orphan_first_payments
+    UNION ALL SELECT app_id, device_id, event_ts, 6, CASE WHEN NOT regexp_full_match(ip, '\s*') THEN ip END FROM orphan_first_payments
+  ) WHERE value IS NOT NULL),
+clicks AS (
+  SELECT tier, value, click_ts, click_id, plan_id, channel_id FROM click_tiers WHERE os = 1
+  UNION ALL
+  SELECT DISTINCT 6, CASE WHEN NOT regexp_full_match(ip, '\s*') THEN ip END, click_ts, click_id, plan_id, channel_id
+  FROM android_clicks),
+best AS (
+  SELECT t.app_id, t.device_id,
+         arg_min({'tier': t.tier, 'click_id': c.click_id, 'plan_id': c.plan_id, 'channel_id': c.channel_id},
+                 (t.tier, c.click_ts, c.click_id)) AS w
+  FROM tiers t JOIN clicks c ON t.tier = c.tier AND t.value = c.value AND c.click_ts <= t.active_ts
+  GROUP BY ALL)
+SELECT o.app_id, o.device_id, o.event_ts AS active_ts,
+       CASE WHEN b.w IS NULL THEN 0 ELSE b.w.tier END AS tier, b.w.click_id AS click_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.plan_id END AS plan_id,
+       CASE WHEN b.w IS NULL THEN '0' ELSE b.w.channel_id END AS channel_id,
+       o.amount AS pay_amount
+FROM orphan_first_payments o LEFT JOIN best b USING (app_id, device_id);
