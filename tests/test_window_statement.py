@@ -11,7 +11,8 @@ from adcohort.sources.tables import load_inputs
 from fixtures import as_rows
 
 TABLES = ["app_events", "android_clicks", "ios_clicks", "android_active_log", "ios_active_log",
-          "android_launch_log", "ios_launch_log", "device_cache"]
+          "android_launch_log", "ios_launch_log", "device_cache", "base_report", "retention_report",
+          "revenue_report"]
 
 
 def statement(folder):
