@@ -65,13 +65,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared work folder and read it from there.
 
-    Used where one intermediate result feeds several branches of a plan: the
-    branches read the written rows instead of recomputing (and re-decoding)
-    them, and a lost executor costs a re-read rather than a replay of the
-    whole lineage.
+    Used where one intermediate result feeds several branches of a plan.  Each
+    branch reads only the columns it uses, the planner knows the table's real
+    size, and a lost executor costs a re-read rather than a replay of the whole
+    lineage.  The files stay until the work folder is emptied between runs.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
