@@ -1,14 +1,14 @@
 """Cleans a table of documents for training, stage by stage.
 
-Each stage takes the documents that the stage before it kept and returns a
-table with the same columns.
+Each stage takes the documents that the stage before it kept.  All but the last
+return a table with the same columns; the last returns the encoded texts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adcohort.llm import quality_rules
+from adcohort.llm import decontamination, near_duplicates, quality_rules, repeated_passages, segmentations
 from adcohort.session import materialize
 from adcohort.sources.tables import read_table
 
@@ -18,7 +18,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_rules.keep_good(docs)
 
 
-STAGES = [("quality_rules", keep_good)]
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of every class of near-duplicates."""
+    return near_duplicates.keep_one(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents without passages that stand more than once."""
+    return repeated_passages.cut_repeats(docs)
+
+
+def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no benchmark question."""
+    return decontamination.keep_clean(docs, read_table(spark, folder, "benchmark"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Sampled segmentations of the remaining texts."""
+    return segmentations.sample_segmentations(docs, segmentations.default_model())
+
+
+STAGES = [
+    ("quality_rules", keep_good),
+    ("near_duplicates", keep_one_of_each),
+    ("repeated_passages", cut_repeats),
+    ("decontamination", keep_clean),
+    ("segmentations", encode),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
