@@ -15,7 +15,7 @@ Defined results for odd rows: a null or empty text has one segmentation, of no
 pieces; a text with fewer ways to cut it than asked for yields those there are;
 rows with equal key and text get equal samples, and null keys count as zero;
 extra columns are ignored; an empty table gives an empty result.  Unbroken
-runs of letters are cut at every 64th character before they are segmented.
+runs of letters are cut at every 32nd character before they are segmented.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from math import exp, log
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +37,10 @@ from pyspark.sql import functions as F
 from adcohort.sources.tables import read_table
 
 WORD_START = "▁"
-UNBROKEN = 64
+UNBROKEN = 32
 
 #: Words whose lattices a worker keeps.
-KEPT_WORDS = 300_000
-
-#: A factor for each letter, which cancels out in shares: it keeps the products of
-#: up to UNBROKEN letters' weights within the range of a double.
-PER_LETTER = 1e4
+KEPT_WORDS = 150_000
 
 #: Shares below this are rounding errors of the sums, not segmentations.
 _NOTHING = 1e-9
@@ -51,21 +49,24 @@ _NOTHING = 1e-9
 class Word:
     """The lattice of one word: its likeliest cut, that cut's share, and sums from each place."""
 
-    __slots__ = ("best", "share", "log_share", "text", "rest")
+    __slots__ = ("best", "share", "log_share", "text", "rest", "edges")
 
     def __init__(self, text: str, lattice: "Lattice"):
         n = len(text)
         rest, top, step = [0.0] * n + [1.0], [0.0] * n + [1.0], [None] * n
         for i in range(n - 1, -1, -1):
-            for ids, weight, j in lattice.edges(text, i):
-                rest[i] += weight * rest[j]
-                if weight * top[j] > top[i]:
-                    top[i], step[i] = weight * top[j], (ids, j)
+            total = most = 0.0
+            for edge in lattice.edges(text, i):
+                ids, weight, j = edge
+                total += weight * rest[j]
+                if (value := weight * top[j]) > most:
+                    most, step[i] = value, (ids, j)
+            rest[i], top[i] = total, most
         best, i = [], 0
         while i < n:
             ids, i = step[i]
             best += ids
-        self.text, self.rest, self.best = text, rest, best
+        self.text, self.rest, self.best, self.edges = text, rest, best, None
         share = top[0] / rest[0]
         self.share = 1.0 if share > 1 - _NOTHING else share
         self.log_share = log(self.share)
@@ -81,7 +82,9 @@ class Lattice:
         n = model.get_piece_size()
         self.pieces: dict[str, tuple[list[int], float]] = {}
         self.bytes, self.shown = {}, [""] * n
-        scale = log(n)
+        # A factor for each letter cancels out in shares; it keeps the products of a
+        # word's weights within the range of a double for any alpha up to 3.
+        scale, self.letter = log(n), exp(6.1 * alpha)
         for i in range(n):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -90,21 +93,28 @@ class Lattice:
                 self.shown[i] = chr(value) if value < 128 else chr(0xDC00 + value)
             elif not (model.is_control(i) or model.is_unknown(i)):
                 rank = min(n, 1 - model.get_score(i))
-                self.pieces[piece] = ([i], (1 / (rank * scale)) ** alpha * PER_LETTER ** len(piece))
+                self.pieces[piece] = ([i], (1 / (rank * scale)) ** alpha * self.letter ** len(piece))
                 self.shown[i] = piece.replace(WORD_START, " ")
-        self.longest = max(map(len, self.pieces))
-        self.byte_weight = (1 / (n * scale)) ** alpha * PER_LETTER
+        self.byte_weight = (1 / (n * scale)) ** alpha * self.letter
+        # Beginnings of pieces tell where no longer piece can follow.
+        for piece in list(self.pieces):
+            for j in range(1, len(piece)):
+                self.pieces.setdefault(piece[:j], None)
         self.words = re.compile(f"{WORD_START}+[^{WORD_START}\n]*|[^{WORD_START}\n]+|\n")
         self.kept: dict[str, Word] = {}
 
-    def edges(self, text: str, i: int) -> Iterator[tuple[list[int], float, int]]:
+    def edges(self, text: str, i: int) -> list[tuple[list[int], float, int]]:
         """Pieces that begin at ``i``; a letter that is no piece is spelled in bytes."""
-        get = self.pieces.get
-        if text[i] not in self.pieces:
-            yield [self.bytes[b] for b in text[i].encode()], self.byte_weight, i + 1
-        for j in range(i + 1, min(len(text), i + self.longest) + 1):
-            if piece := get(text[i:j]):
-                yield *piece, j
+        pieces, found = self.pieces, []
+        for j in range(i + 1, len(text) + 1):
+            piece = pieces.get(text[i:j], 0)
+            if piece:
+                found.append((piece[0], piece[1], j))
+            elif piece == 0:
+                break
+        if not found or found[0][2] > i + 1:
+            found.append(([self.bytes[b] for b in text[i].encode()], self.byte_weight, i + 1))
+        return found
 
     def word(self, text: str) -> Word:
         found = self.kept.get(text)
@@ -125,21 +135,23 @@ class Lattice:
                 out += [self.word(part[i:i + UNBROKEN]) for i in range(0, len(part), UNBROKEN)]
         return out
 
-    def other(self, word: Word, random: np.random.Generator) -> tuple[list[int], float]:
+    def other(self, word: Word, draw: Callable[[], float]) -> tuple[list[int], float]:
         """A cut of ``word`` other than its likeliest, drawn by probability, and its log share."""
         text, rest, ids, weight, i, at = word.text, word.rest, [], 1.0, 0, 0
-        aim = random.random() * (1 - word.share) * rest[0]
+        if word.edges is None:
+            word.edges = [self.edges(text, i) for i in range(len(text))]
+        aim = draw() * (1 - word.share) * rest[0]
         parted = False
         while i < len(text):
             own = None
             options = []
-            for edge in self.edges(text, i):
+            for edge in word.edges[i]:
                 if not parted and word.best[at:at + len(edge[0])] == edge[0]:
                     own = edge
                 else:
                     options.append(edge)
             if parted:
-                aim = random.random() * rest[i] * weight
+                aim = draw() * rest[i] * weight
             chosen = None
             for edge in options:
                 mass = weight * edge[1] * rest[edge[2]]
@@ -165,7 +177,7 @@ class Lattice:
         if not words:
             return [([], 0.0, 1.0)]
         n = len(words)
-        random = np.random.default_rng(key & (1 << 64) - 1)
+        random, draw = np.random.default_rng(key & (1 << 64) - 1), Random(key).random
         likeliest = np.array([w.log_share for w in words])
         share = np.exp(likeliest)
         draws: list[tuple[dict[int, list[int]], np.ndarray]] = []
@@ -186,10 +198,10 @@ class Lattice:
                 unusual.insert(0, first)
             for i in unusual:
                 while True:
-                    if i == first and taken and words[i].best not in taken and random.random() < share[i]:
+                    if i == first and taken and words[i].best not in taken and draw() < share[i]:
                         ids, log_share = words[i].best, words[i].log_share
                     else:
-                        ids, log_share = self.other(words[i], random)
+                        ids, log_share = self.other(words[i], draw)
                     if i != first or ids not in taken:
                         break
                 cuts[i], logs[i] = ids, log_share
@@ -208,11 +220,12 @@ class Lattice:
                     exp(logs[i]) + (taken_share if again else 0.0)))
             draws.append((cuts, logs))
         limit = -open_sets[0][0] if open_sets else -np.inf
-        out = []
+        out, usual = [], [w.best for w in words]
         for cuts, logs in draws:
-            ids: list[int] = []
-            for i, w in enumerate(words):
-                ids += cuts[i] if i in cuts else w.best
+            parts = usual.copy()
+            for i, cut in cuts.items():
+                parts[i] = cut
+            ids = list(chain.from_iterable(parts))
             total = float(logs.sum())
             out.append((ids, total, float(-np.expm1(-np.exp(min(700.0, total - limit))))))
         return out
@@ -228,7 +241,7 @@ def load_lattice(model_file: str, alpha: float) -> Lattice:
     return Lattice(model_file, alpha)
 
 
-def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3, alpha: float = 1.5) -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3, alpha: float = 3.0) -> DataFrame:
     """One row per document (doc_id, text) and sampled segmentation.
 
     ``decoded`` tells whether the pieces spell the text again.  The word-start
