@@ -24,11 +24,12 @@ result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcohort.llm.arrow_text import mix, runs, slices, text_bytes, window_hashes, word_hashes
@@ -42,9 +43,9 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair shares a band with probability 1 - 5e-5.
 BANDS, BAND_SLOTS = 25, 5
 
-#: Buckets up to this size are compared pair by pair, if one comparison with
-#: their centre did not connect them.
-SMALL_BUCKET = 40
+#: Texts of a bucket that all its others are compared with: one at first, then so
+#: many times more in each further step, until nothing is left to compare.
+MORE_CENTRES = 8
 
 _UNIT = 2.0 ** -53
 
@@ -121,8 +122,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.concatenate(([0], np.cumsum(np.where(has, BANDS, 0)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("key"), part.column("doc_id"), part.column("digest"),
+                 pa.array(np.bincount(rows, counts, len(part)).astype(np.int64)),
                  pa.ListArray.from_arrays(ends, bands[has].ravel().view(np.int64))],
-                ["key", "doc_id", "digest", "bands"])
+                ["key", "doc_id", "digest", "weight", "bands"])
 
 
 def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,58 +156,48 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .mapInArrow(_overlapping, "a binary, b binary"), "similar")
 
 
-def _ordered(left: str, right: str) -> list[Column]:
-    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
-
-
 def similar_classes(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``component`` digests of all texts that have a similar, different text."""
-    entries = signed.groupBy("digest").agg(F.first("bands").alias("bands")).select(
-        "digest", F.posexplode("bands").alias("band", "value"))
+    entries = (signed.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("weight").alias("weight"))
+               .select("digest", "weight", F.posexplode("bands").alias("band", "value")))
     shared = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = materialize(entries.join(shared, ["band", "value"]), "buckets")
     # A text that others are copies of lies in the largest buckets.
     central = members.groupBy("digest").agg(F.sum("n").alias("central"))
     texts = materialize(docs.groupBy("digest").agg(F.first("text").alias("text"))
                         .join(central.select("digest"), "digest", "left_semi"), "texts")
-    members = materialize(members.join(central, "digest"), "buckets")
-    bucket = ["band", "value"]
-    compared = links = classes = None
+    members = materialize(members.drop("n").join(central, "digest").withColumn("size_class", F.lit(0))
+                          .withColumn("component", F.col("digest")), "buckets")
+    bucket = ["band", "value", "size_class"]
+    ranked = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("central"), "digest"))
+    compared = links = None
+    n_centres = 1
     while True:
-        centres = members.groupBy(*bucket).agg(
-            F.max(F.struct("central", "digest"))["digest"].alias("centre"))
-        starred = members.join(centres, bucket)
-        if classes is None:
-            pairs = starred.filter(F.col("digest") != F.col("centre")).select(*_ordered("digest", "centre"))
-        else:
-            # Small buckets: every pair not yet connected.  Large ones: one more centre.
-            small = members.filter(F.col("n") <= SMALL_BUCKET)
-            others = small.select(*bucket, F.col("digest").alias("other"), F.col("component").alias("_c"))
-            pairs = (small.join(others, bucket)
-                     .filter((F.col("digest") < F.col("other")) & (F.col("component") != F.col("_c")))
-                     .select(*_ordered("digest", "other"))
-                     .unionByName(starred.filter((F.col("n") > SMALL_BUCKET) & (F.col("digest") != F.col("centre")))
-                                  .select(*_ordered("digest", "centre"))))
-        pairs = pairs.distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
+        centres = members.withColumn("_rank", ranked).filter(F.col("_rank") <= n_centres).select(
+            *bucket, F.col("digest").alias("centre"), F.col("component").alias("_component"))
+        pairs = (members.join(centres, bucket).filter(F.col("component") != F.col("_component"))
+                 .select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b"))
+                 .distinct())
+        pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = _similar(pairs, texts)
         links = found if links is None else links.unionByName(found)
-        rest = starred.filter(F.col("digest") != F.col("centre")).drop("centre")
-        if classes is not None:
-            rest = rest.filter(F.col("n") > SMALL_BUCKET).drop("component")
         classes = connected_components(links, "a", "b")
-        labelled = (rest.join(classes.withColumnRenamed("node", "digest"), "digest", "left")
-                    .withColumn("component", F.coalesce("component", "digest")))
-        still_open = (labelled.groupBy(*bucket)
-                      .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("_low"),
-                           F.max("component").alias("_high"))
-                      .filter(F.col("_low") != F.col("_high")).select(*bucket, "n"))
-        members = materialize(labelled.drop("n").join(still_open, bucket), "buckets")
+        rest = (members.join(centres.select(*bucket, F.col("centre").alias("digest")), [*bucket, "digest"], "left_anti")
+                .drop("component").join(classes.withColumnRenamed("node", "digest"), "digest", "left")
+                .withColumn("component", F.coalesce("component", "digest")))
+        if n_centres == 1:
+            # Bags whose sizes differ by more than a factor of 0.8 cannot be similar, so
+            # buckets part into size classes; a text stands in its own and the next one.
+            size_class = F.floor(F.log("weight") / -log(SIMILARITY)).cast("int")
+            rest = rest.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
+        still_open = (rest.groupBy(*bucket)
+                      .agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+                      .filter(F.col("_low") != F.col("_high")).select(*bucket))
+        members = materialize(rest.join(still_open, bucket), "buckets")
         if members.isEmpty():
             return classes
+        n_centres *= MORE_CENTRES
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -216,7 +208,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("key", "doc_id", F.coalesce("text", F.lit("")).alias("text"), digest().alias("digest"))
     signed = materialize(docs.mapInArrow(
-        _sign, "key long, doc_id long, digest binary, bands array<bigint>"), "signed")
+        _sign, "key long, doc_id long, digest binary, weight long, bands array<bigint>"), "signed")
     classes = similar_classes(signed, docs).select(F.col("node").alias("digest"), "component")
     labelled = materialize(signed.select("key", "doc_id", "digest").join(classes, "digest", "left").select(
         "key", "doc_id", F.coalesce("component", "digest").alias("component")), "labelled")
