@@ -156,9 +156,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a leaked item, with the columns they came with."""
-    rows = materialize(docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key")),
-                       "documents")
+    """The documents without a leaked item, with the columns they came with.
+
+    ``docs`` is a stored table: rows are numbered by their place in its files.
+    """
+    rows = docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key"))
     leaks = find_leaks(rows.select(F.col("_key").alias("doc_id"), F.col("_row.text").alias("text")), benchmark)
     return rows.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select("_row.*")
 

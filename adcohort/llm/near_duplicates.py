@@ -220,9 +220,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The document to keep of every class, with the columns it came with."""
-    rows = materialize(docs.select(F.struct("*").alias("_row"),
-                                   F.monotonically_increasing_id().alias("_key")), "documents")
+    """The document to keep of every class, with the columns it came with.
+
+    ``docs`` is a stored table: rows are numbered by their place in its files.
+    """
+    rows = docs.select(F.struct("*").alias("_row"),
+                                   F.monotonically_increasing_id().alias("_key"))
     classes = duplicate_classes(rows.select(
         F.col("_key").alias("key"), F.col("_row.doc_id").cast("long").alias("doc_id"), F.col("_row.text").alias("text")))
     kept = classes.filter("kept").select(F.col("key").alias("_key"))

@@ -89,7 +89,9 @@ class Views:
 def co_train(views: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray], rounds: int = 3,
              share: float = 0.1) -> Views:
     """Fit both views, each teaching the other the surest ``share`` of the pool per round."""
-    held = np.arange(len(good)) % 4 == 0
+    # Every fourth document of either label is held back for calibration.
+    held = np.zeros(len(good), bool)
+    held[np.argsort(good, kind="stable")[::4]] = True
     taught: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, int), np.zeros(0))] * 2
     fitted = [np.zeros(v.shape[1] + 1) for v in views]
     for _ in range(rounds):

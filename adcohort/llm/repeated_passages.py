@@ -225,9 +225,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` brought up to date."""
-    rows = materialize(docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key")),
-                       "documents")
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` brought up to date.
+
+    ``docs`` is a stored table: rows are numbered by their place in its files.
+    """
+    rows = docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key"))
     kept = without_repeats(rows.select(F.col("_key").alias("key"), F.col("_row.doc_id").cast("long").alias("doc_id"),
         F.col("_row.text").alias("text")))
     new = F.when(F.col("_row.text").isNotNull(), F.col("_kept"))
