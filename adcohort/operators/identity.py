@@ -1,10 +1,8 @@
 """Handset groups: OAIDs linked through a shared IMEI or Android ID.
 
-Connected components by label propagation on the bipartite graph of OAIDs
-and identifier values.  Each round is two partially aggregated ``min``
-reductions, so an identifier shared by many OAIDs is reduced map-side and no
-pairs of OAIDs are ever emitted.  Rounds repeat until no label changes; the
-edge list is checkpointed every few rounds to keep lineage short.
+Connected components of the graph of OAIDs and identifier values, however long
+its chains are.  An identifier shared by many OAIDs is reduced before rows
+move, and no pairs of OAIDs are ever emitted.
 """
 
 from __future__ import annotations
@@ -13,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcohort.functions.identifiers import usable
+from adcohort.operators.components import connected_components
 from adcohort.operators.decode import ANDROID
+from adcohort.session import materialize
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -28,32 +28,14 @@ def identity_edges(events: DataFrame) -> DataFrame:
             .filter(F.col("ident").isNotNull()).distinct())
 
 
-def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per OAID with the least OAID of its group and the group size.
-
-    Needs ``spark.checkpoint.dir`` (shared storage): labels are checkpointed
-    each round so a lost executor never replays the whole iteration.
-    """
+def identity_components(events: DataFrame) -> DataFrame:
+    """One row per OAID with the least OAID of its group and the group size."""
     nodes = (events.filter((F.col("os") == ANDROID) & F.col("oaid").isNotNull()
                            & (F.col("oaid") != ""))
              .select("oaid").distinct())
-    edges = identity_edges(events).checkpoint()
-    labels = nodes.select("oaid", F.col("oaid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        ident_label = (edges.join(labels, "oaid")
-                       .groupBy("ident").agg(F.min("label").alias("ident_label")))
-        proposed = (edges.join(ident_label, "ident")
-                    .groupBy("oaid").agg(F.min("ident_label").alias("proposed")))
-        updated = (labels.join(proposed, "oaid", "left")
-                   .select("oaid", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           F.coalesce(F.col("proposed") < F.col("label"), F.lit(False))
-                           .alias("_changed"))
-                   .checkpoint())
-        labels = updated.select("oaid", "label")
-        if updated.filter("_changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("oaid", F.col("label").alias("component"), "size"))
+    groups = connected_components(identity_edges(events), "oaid", "ident")
+    labels = materialize(nodes.join(groups.withColumnRenamed("node", "oaid"), "oaid", "left")
+                         .select("oaid", F.coalesce("component", "oaid").alias("group")))
+    sizes = labels.groupBy("group").agg(F.min("oaid").alias("component"),
+                                        F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "group").select("oaid", "component", "size")
