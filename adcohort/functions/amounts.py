@@ -15,5 +15,5 @@ def parse_amount(text: Column) -> Column:
     text, and values too large for ``decimal(18,2)`` give null.
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    wide = trimmed.try_cast("decimal(38,10)")
-    return F.round(wide, 2).try_cast(AMOUNT_TYPE)
+    # The cast reads every digit and rounds once.
+    return trimmed.try_cast(AMOUNT_TYPE)

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adcohort.functions.json_text import parse_object, text_only
 from adcohort.functions.times import parse_utc_text, time_text
 
-CACHE_VALUE_SCHEMA = ("activetime string, launchtime string, planid string, "
-                      "channelid string, _corrupt string")
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt",
-                "mode": "PERMISSIVE"}
+# A number never reads as a time, so only the identifiers need their JSON type.
+CACHE_VALUE_FIELDS = "activetime string, launchtime string, planid variant, channelid variant"
 
 
 def cache_key(app_id: Column, device_id: Column) -> Column:
@@ -43,17 +42,16 @@ def encode_state(active_ts: Column, last_launch_ts: Column, plan_id: Column,
 
 def decode_state(value: Column) -> Column:
     """Struct of (valid, active_ts, last_launch_ts, plan_id, channel_id) from cache JSON."""
-    parsed = F.from_json(value, CACHE_VALUE_SCHEMA, JSON_OPTIONS)
+    parsed = parse_object(value, CACHE_VALUE_FIELDS)
     active_ts = parse_utc_text(parsed["activetime"])
     last_launch_ts = parse_utc_text(parsed["launchtime"])
-    valid = (parsed.isNotNull() & parsed["_corrupt"].isNull()
-             & parsed["planid"].isNotNull() & parsed["channelid"].isNotNull()
+    plan_id, channel_id = text_only(parsed["planid"]), text_only(parsed["channelid"])
+    valid = (plan_id.isNotNull() & channel_id.isNotNull()
              & active_ts.isNotNull() & last_launch_ts.isNotNull())
-    valid = F.coalesce(valid, F.lit(False))
     return F.struct(
         valid.alias("valid"),
         F.when(valid, active_ts).alias("active_ts"),
         F.when(valid, last_launch_ts).alias("last_launch_ts"),
-        F.when(valid, parsed["planid"]).alias("plan_id"),
-        F.when(valid, parsed["channelid"]).alias("channel_id"),
+        F.when(valid, plan_id).alias("plan_id"),
+        F.when(valid, channel_id).alias("channel_id"),
     )

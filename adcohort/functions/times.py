@@ -17,8 +17,14 @@ SECONDS_PER_DAY = 86_400
 
 
 def wall_time(ts: Column, zone: str = "UTC") -> Column:
-    """Wall-clock time of instant ``ts`` in ``zone`` as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+    """Wall-clock time of instant ``ts`` in ``zone`` as ``TIMESTAMP_NTZ``.
+
+    Counted from the epoch: the session's own wall time repeats an hour when its
+    clocks go back, so it cannot tell all instants apart.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / MICROS_PER_SECOND).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def day_of(ts: Column, zone: str = "UTC") -> Column:
@@ -33,7 +39,7 @@ def time_text(ts: Column, zone: str = "UTC") -> Column:
 
 def utc_wall_to_instant(ntz: Column) -> Column:
     """Instant of a UTC wall time stored without a zone."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    return F.concat(ntz.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def parse_utc_text(text: Column) -> Column:

@@ -2,12 +2,15 @@
 DataFrame.
 
 These are the entry points a scheduler or notebook calls.  Each reads the
-tables it needs from ``folder`` (``<folder>/<table>.parquet``) and builds its
-result lazily; nothing is collected to the driver.
+tables it needs from ``folder`` (``<folder>/<table>.parquet``).  Steps that
+several branches share are run at once and kept as tables in the shared work
+folder; the result itself is lazy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,10 @@ from adcohort.operators import attribution as attr
 from adcohort.operators import reports, state
 from adcohort.plans import batch
 from adcohort.plans.model import AttributionWindow, WindowOptions
-from adcohort.session import new_work_dir, work_root
+from adcohort.session import materialize, new_work_dir, work_root
 from adcohort.sinks import files
-from adcohort.sources.tables import load_inputs, load_report
+from adcohort.sinks.key_value import KeyValueClient, export_key_values
+from adcohort.sources.tables import load_clicks, load_inputs, load_report
 from adcohort.streaming import attribution_stream as stream_job
 from adcohort.streaming import counters, micro_batch
 from adcohort.streaming import source as stream_source
@@ -34,6 +38,16 @@ def _envelope(spark: SparkSession, folder: str) -> DataFrame:
     return load_inputs(spark, folder).app_events
 
 
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages, decoded for one use; only the columns in use are shuffled."""
+    return decode.decode_events(_envelope(spark, folder))
+
+
+def _shared_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Some columns of the valid messages, stored for a job that reads them twice."""
+    return materialize(_events(spark, folder).select(*columns), "events")
+
+
 # -- decoding and validation --------------------------------------------------
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,23 +111,31 @@ def device_state_json(spark: SparkSession, folder: str) -> DataFrame:
 _ATTRIBUTION_OUT = ["app_id", "device_id", "active_ts", "tier", "click_id", "plan_id", "channel_id"]
 
 
+def _attribute_platform(w: AttributionWindow, os_code: int, options: attr.AttributionOptions
+                        ) -> DataFrame:
+    """New devices of one platform, matched with its own clicks only."""
+    i = w.inputs
+    return attr.attribute(w.activations.filter(F.col("os") == os_code), i.android_clicks,
+                          i.ios_clicks, options).select(*_ATTRIBUTION_OUT)
+
+
 def attribute_android(spark: SparkSession, folder: str) -> DataFrame:
     """New Android devices credited through the IMEI, OAID, Android ID, MAC, IP waterfall."""
-    a = window(spark, folder).attribution
-    return a.filter(F.col("os") == decode.ANDROID).select(*_ATTRIBUTION_OUT)
+    return _attribute_platform(window(spark, folder), decode.ANDROID,
+                               attr.AttributionOptions(ios_tiers=()))
 
 
 def attribute_ios(spark: SparkSession, folder: str) -> DataFrame:
     """New iOS devices credited through the IP, IDFA waterfall."""
-    a = window(spark, folder).attribution
-    return a.filter(F.col("os") == decode.IOS).select(*_ATTRIBUTION_OUT)
+    return _attribute_platform(window(spark, folder), decode.IOS,
+                               attr.AttributionOptions(android_tiers=()))
 
 
 # -- enriched messages -----------------------------------------------------------
 
 def launch_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid launch with its activation flag and previous launch time."""
-    return window(spark, folder).launches.select(
+    return window(spark, folder).device_order.filter(F.col("topic") == "launch").select(
         "event_seq", "app_id", "os", "device_id", "event_ts", "is_new", "prev_launch_ts")
 
 
@@ -180,12 +202,8 @@ def attribute_with_lookback(spark: SparkSession, folder: str, lookback_days: int
 
 def attribute_ios_caid(spark: SparkSession, folder: str) -> DataFrame:
     """New iOS devices credited with CAID1 and CAID2 tiers after the IDFA."""
-    w = window(spark, folder)
-    options = attr.AttributionOptions(ios_tiers=attr.IOS_TIERS_WITH_CAID)
-    ios_only = w.activations.filter(F.col("os") == decode.IOS)
-    i = w.inputs
-    return (attr.attribute(ios_only, i.android_clicks, i.ios_clicks, options)
-            .select(*_ATTRIBUTION_OUT))
+    return _attribute_platform(window(spark, folder), decode.IOS, attr.AttributionOptions(
+        android_tiers=(), ios_tiers=attr.IOS_TIERS_WITH_CAID))
 
 
 def orphan_payment_attribution(w: AttributionWindow) -> DataFrame:
@@ -195,20 +213,21 @@ def orphan_payment_attribution(w: AttributionWindow) -> DataFrame:
               .agg(F.min(F.struct("event_ts", "event_seq", "amount", "imei", "oaid", "androidid",
                                   "mac", "ip", "external_ip")).alias("p"))
               .select("os", "app_id", "device_id", F.col("p.event_ts").alias("active_ts"),
-                      F.col("p.amount").alias("pay_amount"),
+                      F.col("p.event_seq").alias("event_seq"), F.col("p.amount").alias("pay_amount"),
                       *[F.col(f"p.{c}").alias(c) for c in
                         ("imei", "oaid", "androidid", "mac", "ip", "external_ip")]))
-    options = attr.AttributionOptions(android_tiers=attr.ANDROID_TIERS_WITH_INTERNAL_IP)
+    options = attr.AttributionOptions(android_tiers=attr.ANDROID_TIERS_WITH_INTERNAL_IP,
+                                      ios_tiers=())
     i = w.inputs
     credited = attr.attribute(firsts, i.android_clicks, i.ios_clicks, options)
-    return (credited.join(firsts.select("os", "app_id", "device_id", "pay_amount"),
+    return (credited.join(firsts.select("os", "app_id", "device_id", "pay_amount", "event_seq"),
                           ["os", "app_id", "device_id"])
-            .select(*_ATTRIBUTION_OUT, "pay_amount"))
+            .select(*_ATTRIBUTION_OUT, "pay_amount", "event_seq"))
 
 
 def attribute_orphan_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Opt-in: payments of never-activated Android devices credited to a click."""
-    return orphan_payment_attribution(window(spark, folder))
+    return orphan_payment_attribution(window(spark, folder)).drop("event_seq")
 
 
 def select_click(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,12 +267,12 @@ def click_to_activation_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid message flagged by whether its device has stored state."""
-    return window(spark, folder).facts.select("event_seq", "app_id", "device_id", "known")
+    return window(spark, folder).device_order.select("event_seq", "app_id", "device_id", "known")
 
 
 def known_device_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each reg or pay flagged by whether its device was activated at or before it."""
-    return (window(spark, folder).facts.filter(F.col("topic").isin("reg", "pay"))
+    return (window(spark, folder).device_order.filter(F.col("topic").isin("reg", "pay"))
             .select("event_seq", "topic", "app_id", "device_id", "exists"))
 
 
@@ -295,37 +314,39 @@ def event_log_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages and devices per topic."""
-    return monitor.route_by_topic(window(spark, folder).events)
+    return monitor.route_by_topic(
+        _shared_events(spark, folder, "topic", *monitor.DEVICE_KEY))
 
 
 def route_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages per platform and topic."""
-    return monitor.route_by_platform(window(spark, folder).events)
+    return monitor.route_by_platform(_events(spark, folder))
 
 
 def device_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Each device key with its cache key, first and last message time and count."""
-    return monitor.device_identity(window(spark, folder).events)
+    return monitor.device_identity(_events(spark, folder))
 
 
 def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct active devices per app and day."""
-    return monitor.daily_active_devices(window(spark, folder).events)
+    return monitor.daily_active_devices(_events(spark, folder))
 
 
 def stamp_times(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Each valid message's report day and time text in the report zone."""
-    return monitor.stamp_times(window(spark, folder).events, zone)
+    return monitor.stamp_times(_events(spark, folder), zone)
 
 
 def cohort_day_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid message's day relative to its device's first launch."""
-    return monitor.cohort_day_index(window(spark, folder).events)
+    return monitor.cohort_day_index(
+        _shared_events(spark, folder, "event_seq", "topic", "event_ts", *monitor.DEVICE_KEY))
 
 
 def hash_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Opt-in: MD5 of raw identifiers, for sources that send them unhashed."""
-    return monitor.hash_identifiers(window(spark, folder).events)
+    return monitor.hash_identifiers(_events(spark, folder))
 
 
 def normalize_identifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +363,7 @@ def click_source_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly received, replayed, rejected and valid messages per topic."""
-    return monitor.ingest_volume_monitor(window(spark, folder).decoded)
+    return monitor.ingest_volume_monitor(decode.decode_messages(_envelope(spark, folder)))
 
 
 def late_events_stream(spark: SparkSession, folder: str, delay_seconds: int = 3_600) -> DataFrame:
@@ -352,35 +373,34 @@ def late_events_stream(spark: SparkSession, folder: str, delay_seconds: int = 3_
 
 def shared_ip_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Devices and clicks sharing each external IP."""
-    w = window(spark, folder)
-    return monitor.shared_ip_fanout(w.events, w.inputs.android_clicks, w.inputs.ios_clicks)
+    return monitor.shared_ip_fanout(_events(spark, folder), *load_clicks(spark, folder))
 
 
 def ios_ip_model_identity(spark: SparkSession, folder: str) -> DataFrame:
     """iOS devices grouped by external IP and model."""
-    return monitor.ios_ip_model_identity(window(spark, folder).events)
+    return monitor.ios_ip_model_identity(_events(spark, folder))
 
 
 def approx_daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active devices per app and day."""
-    return approx.approx_daily_active_devices(window(spark, folder).events)
+    return approx.approx_daily_active_devices(_events(spark, folder))
 
 
 def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile payment per app and platform."""
-    events = window(spark, folder).events
-    return approx.approx_payment_quantiles(events.filter(F.col("topic") == "pay"))
+    return approx.approx_payment_quantiles(_events(spark, folder).filter(F.col("topic") == "pay"))
 
 
 def approx_top_external_ips(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 external IPs with the most estimated devices."""
-    return approx.approx_top_external_ips(window(spark, folder).events)
+    """The 20 external IPs with the most devices."""
+    return approx.approx_top_external_ips(_events(spark, folder))
 
 
 def identity_components(spark: SparkSession, folder: str) -> DataFrame:
     """OAIDs grouped into handsets through shared IMEIs and Android IDs."""
     work_root(spark)
-    return identity.identity_components(window(spark, folder).events)
+    return identity.identity_components(
+        _shared_events(spark, folder, "os", "oaid", "imei", "androidid"))
 
 
 def payer_propensity(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,27 +490,41 @@ def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- state recovery and export ----------------------------------------------------------
 
-def device_state_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored state with every cache miss rebuilt from the logs."""
-    return window(spark, folder).stored_state
+def device_state_recovery(spark: SparkSession, folder: str, out_root: str | None = None,
+                          batch_id: int = 0) -> DataFrame:
+    """Stored state with every cache miss rebuilt from the logs.
+
+    Writes the state as cache entries, and the cache keys that are lost for good.
+    """
+    w = window(spark, folder)
+    batch.run_device_state_recovery(spark, w, out_root or new_work_dir(spark, "recovery"), batch_id)
+    return w.stored_state
 
 
-def device_state_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The next device state as cache keys and JSON values."""
-    return state.device_state_json(window(spark, folder).next_state)
+def device_state_export(spark: SparkSession, folder: str,
+                        make_client: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+    """The next device state as cache keys and JSON values, sent to the cache of ``make_client``."""
+    entries = state.device_state_json(window(spark, folder).next_state)
+    if make_client:
+        entries = materialize(entries, "cache")
+        export_key_values(entries, make_client)
+    return entries
 
 
 # -- the whole batch job ----------------------------------------------------------------
 
 def attribution_batch(spark: SparkSession, folder: str, out_root: str | None = None,
                       batch_id: int = 0) -> DataFrame:
-    """Run the batch job into ``out_root`` and return the committed facts."""
+    """Run the batch job into ``out_root`` and return the committed facts.
+
+    A batch goes on from the state and reports of the batch before it in ``out_root``.
+    """
     out_root = out_root or new_work_dir(spark, "attribution-batch")
-    w = window(spark, folder)
     stored = batch.StoredReports(
         base=load_report(spark, folder, "base_report"),
         retention=load_report(spark, folder, "retention_report"),
         revenue=load_report(spark, folder, "revenue_report"))
+    w, stored = batch.next_window(spark, load_inputs(spark, folder), stored, out_root, batch_id)
     batch.run_attribution_batch(spark, w, stored, out_root, batch_id)
     return files.read_batch(spark, f"{out_root}/facts", batch_id)
 
@@ -538,7 +572,8 @@ def run_attribution_stream(spark: SparkSession, folder: str, out_root: str | Non
                            envelope: DataFrame | None = None) -> stream_job.AttributionStream:
     """Run the streaming attribution job until the message table is drained."""
     out_root = out_root or new_work_dir(spark, "attribution-stream")
-    job = stream_job.AttributionStream(spark, load_inputs(spark, folder), out_root)
+    job = stream_job.AttributionStream(spark, load_inputs(spark, folder), out_root,
+                                       open_clicks=lambda: load_clicks(spark, folder))
     source = envelope if envelope is not None else _message_stream(spark, folder)
     query = micro_batch.start_micro_batches(source, job.handle, f"{out_root}/_checkpoint",
                                             available_now=True)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,8 +102,11 @@ def click_tiers(clicks: DataFrame, os_code: int, tiers: Sequence[Tier]) -> DataF
 
 def all_click_tiers(android_clicks: DataFrame, ios_clicks: DataFrame,
                     options: AttributionOptions) -> DataFrame:
-    return (click_tiers(android_clicks, ANDROID, options.android_tiers)
-            .unionByName(click_tiers(ios_clicks, IOS, options.ios_tiers)))
+    """Both platforms' clicks by identifier; a platform without tiers is not read."""
+    sides = [click_tiers(clicks, os_code, tiers) for clicks, os_code, tiers in
+             ((android_clicks, ANDROID, options.android_tiers), (ios_clicks, IOS, options.ios_tiers))
+             if tiers]
+    return reduce(DataFrame.unionByName, sides)
 
 
 def activation_tiers(activations: DataFrame, options: AttributionOptions) -> DataFrame:
@@ -119,7 +123,9 @@ def activation_tiers(activations: DataFrame, options: AttributionOptions) -> Dat
         return (activations.filter(F.col("os") == os_code)
                 .select("os", "app_id", "device_id", "active_ts", F.inline(pairs))
                 .filter(F.col("value").isNotNull()))
-    return one(ANDROID, options.android_tiers).unionByName(one(IOS, options.ios_tiers))
+    return reduce(DataFrame.unionByName, [
+        one(os_code, tiers) for os_code, tiers in
+        ((ANDROID, options.android_tiers), (IOS, options.ios_tiers)) if tiers])
 
 
 def _days_before(ts: Column, days: int) -> Column:

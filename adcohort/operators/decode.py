@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcohort.functions.amounts import parse_amount
+from adcohort.functions.json_text import parse_object
 
 # Keys read from the payload; unknown keys (sdkver, ext, ...) are ignored.
-PAYLOAD_SCHEMA = (
+PAYLOAD_FIELDS = (
     "os string, appid string, imei string, oaid string, androidid string, mac string, "
     "ip string, ipAddress string, externalip string, uuid string, idfa string, "
-    "caid1 string, caid2 string, deviceModel string, amount string, _corrupt string"
+    "caid1 string, caid2 string, deviceModel string, amount string"
 )
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt",
-                "mode": "PERMISSIVE"}
 
 ANDROID, IOS = 1, 2
 TOPICS = ("launch", "reg", "pay")
@@ -45,11 +44,10 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
     removed here.
     """
     text = F.col("value").cast("string")
-    payload = F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
     decoded = envelope.select(
         "event_seq", "topic", "event_ts",
         text.alias("raw_value"),
-        payload.alias("p"),
+        parse_object(text, PAYLOAD_FIELDS).alias("p"),
     )
     p = F.col("p")
     os_code = F.when(p["os"] == "1", F.lit(ANDROID)).when(p["os"] == "2", F.lit(IOS))
@@ -58,8 +56,7 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
     device_id = F.when(is_android, p["oaid"]).when(is_ios, p["uuid"])
     amount = parse_amount(p["amount"])
     is_pay = F.col("topic") == "pay"
-    not_json = (F.col("raw_value").isNull() | p.isNull() | p["_corrupt"].isNotNull()
-                | ~F.is_valid_utf8(F.col("raw_value")))
+    not_json = F.col("raw_value").isNull() | p.isNull() | ~F.is_valid_utf8(F.col("raw_value"))
     reason = (F.when(not_json, F.lit("not_json"))
               .when(os_code.isNull(), F.lit("bad_os"))
               .when(~_present(p["appid"]), F.lit("no_app"))

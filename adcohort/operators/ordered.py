@@ -21,8 +21,8 @@ No task sees more than one bucket of one key plus one row per bucket of a key,
 and the result equals the single-window answer exactly.
 
 With ``heavy_rows``, only keys with more rows than that are bucketed: a first
-partially aggregated count finds them (at most ``rows / heavy_rows`` keys, so
-the list is small by construction and is broadcast), every other key stays
+partially aggregated count finds them (the list has a fixed greatest length and
+is broadcast), every other key stays
 one window partition, and steps 2 and 3 only carry the large keys' buckets.
 When no key is heavy the plain window is used.  The aggregate must be
 ``max``, ``min`` or ``sum``.
@@ -40,6 +40,9 @@ _INNER = "_inner"
 _CARRY = "_carry"
 _BUCKET_VALUE = "_bucket_value"
 _HEAVY = "_heavy"
+_BEFORE = (Window.unboundedPreceding, -1)
+
+MOST_HEAVY_KEYS = 10_000
 
 
 def _agg(how: str):
@@ -55,18 +58,23 @@ def _combine(how: str, left: Column, right: Column) -> Column:
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int) -> DataFrame:
-    """Keys with more than ``heavy_rows`` rows; at most ``rows / heavy_rows`` of them."""
+    """Keys with more than ``heavy_rows`` rows, at most the ``MOST_HEAVY_KEYS`` largest.
+
+    Any key beyond those holds less than a share of 1 / ``MOST_HEAVY_KEYS`` of all
+    rows, which is no more than an ordinary partition of a table of that size.
+    """
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
             .filter(F.col("_rows") > heavy_rows)
+            .orderBy(F.desc("_rows")).limit(MOST_HEAVY_KEYS)
             .select(*keys, F.lit(True).alias(_HEAVY)))
 
 
-def _single_window(rows: DataFrame, keys: list[str], order, frame, how: str, out: str,
+def _single_window(rows: DataFrame, keys: list[str], order, how: str, out: str,
                    dedup_on: Sequence[str] | None) -> DataFrame:
     """The plain per-key window, used when no key is heavy."""
     if dedup_on is not None:
         rows = rows.repartition(*keys).dropDuplicates(keys + list(dedup_on))
-    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
     running = _agg(how)(_BUCKET_VALUE).over(window)
     return rows.withColumn(out, _combine(how, running, F.lit(None))).drop(_BUCKET_VALUE)
 
@@ -85,17 +93,19 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     keys = list(keys)
     part = keys + [_BUCKET]
-    frame = (1, Window.unboundedFollowing) if following else (Window.unboundedPreceding, -1)
     agg = _agg(how)
+    # Spark adds up a frame of preceding rows as it goes, but starts anew at every
+    # row for a frame of following rows; so those are read in reverse.
+    columns = [F.col(c) if isinstance(c, str) else c for c in order]
+    order = [c.desc() for c in columns] if following else columns
 
     rows = df.withColumn(_BUCKET_VALUE, value)
     if keys and heavy_rows is not None:
-        # The list holds at most rows / heavy_rows keys, so it is small by
-        # construction and safe to bring to the driver and broadcast.
+        # At most MOST_HEAVY_KEYS rows reach the driver and are broadcast.
         heavy_query = heavy_keys(df, keys, heavy_rows)
         heavy = heavy_query.collect()
         if not heavy:
-            return _single_window(rows, keys, order, frame, how, out, dedup_on)
+            return _single_window(rows, keys, order, how, out, dedup_on)
         heavy_df = df.sparkSession.createDataFrame(heavy, heavy_query.schema)
         rows = rows.join(F.broadcast(heavy_df), keys, "left")
         is_heavy = F.coalesce(F.col(_HEAVY), F.lit(False))
@@ -116,10 +126,11 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         # the window, so copies are dropped without a shuffle of their own.
         rows = rows.repartition(*part).dropDuplicates(part + list(dedup_on))
 
-    inner_window = Window.partitionBy(*part).orderBy(*order).rowsBetween(*frame)
+    inner_window = Window.partitionBy(*part).orderBy(*order).rowsBetween(*_BEFORE)
     inner = rows.withColumn(_INNER, agg(_BUCKET_VALUE).over(inner_window))
-    carry_window = (Window.partitionBy(*keys) if keys else Window).orderBy(_BUCKET)
-    carry_window = carry_window.rowsBetween(*frame)
+    carry_window = (Window.partitionBy(*keys) if keys else Window).orderBy(
+        F.desc(_BUCKET) if following else F.asc(_BUCKET))
+    carry_window = carry_window.rowsBetween(*_BEFORE)
     carry = per_bucket.select(*part, agg(_BUCKET_VALUE).over(carry_window).alias(_CARRY))
 
     joined = inner.join(carry, part, "left")

@@ -44,24 +44,25 @@ def first_launches(timeline: DataFrame) -> DataFrame:
 
 
 def with_device_attribution(timeline: DataFrame, state: DataFrame,
-                            attribution: DataFrame) -> DataFrame:
+                            attribution: DataFrame | None = None) -> DataFrame:
     """Join each message to its device's stored state or window activation.
 
     Adds ``known`` (stored state exists), ``active_ts``, ``plan_id``,
     ``channel_id``, ``stored_last_launch_ts``, ``is_new``, ``exists`` (an
     activation at or before the message) and ``prev_launch_ts`` /
-    ``last_launch_ts``.
+    ``last_launch_ts``.  Without ``attribution`` the devices that activate in the
+    window have no ``active_ts``, plan or channel; the rest is the same.
     """
-    stored = state.select(
+    device = state.select(
         "app_id", "device_id", F.lit(None).cast("int").alias("_os"),
         F.lit(True).alias("known"), "active_ts", "plan_id", "channel_id",
         F.col("last_launch_ts").alias("stored_last_launch_ts"))
-    activated = attribution.select(
-        "app_id", "device_id", F.col("os").alias("_os"),
-        F.lit(False).alias("known"), "active_ts", "plan_id", "channel_id",
-        F.lit(None).cast("timestamp").alias("stored_last_launch_ts"))
-    device = stored.unionByName(activated).withColumnRenamed("app_id", "_app") \
-                   .withColumnRenamed("device_id", "_dev")
+    if attribution is not None:
+        device = device.unionByName(attribution.select(
+            "app_id", "device_id", F.col("os").alias("_os"),
+            F.lit(False).alias("known"), "active_ts", "plan_id", "channel_id",
+            F.lit(None).cast("timestamp").alias("stored_last_launch_ts")))
+    device = device.withColumnRenamed("app_id", "_app").withColumnRenamed("device_id", "_dev")
     cond = ((timeline["app_id"] == device["_app"]) & (timeline["device_id"] == device["_dev"])
             & (device["_os"].isNull() | (device["_os"] == timeline["os"])))
     joined = timeline.join(device, cond, "left").drop("_app", "_dev", "_os")

@@ -46,9 +46,13 @@ class WindowOptions:
 class AttributionWindow:
     """The batch pipeline over one window of messages and the stored state."""
 
-    def __init__(self, inputs: Inputs, options: WindowOptions = WindowOptions()):
+    def __init__(self, inputs: Inputs, options: WindowOptions = WindowOptions(),
+                 stored_state: DataFrame | None = None):
+        """``stored_state``, if given, replaces the state held by the cache and the logs."""
         self.inputs = inputs
         self.options = options
+        if stored_state is not None:
+            self.stored_state = stored_state
 
     # -- messages -----------------------------------------------------------
     @cached_property
@@ -63,6 +67,12 @@ class AttributionWindow:
         """Valid messages, replayed copies still present."""
         return self.decoded.filter(F.col("reason").isNull()).select(*decode.EVENT_COLUMNS)
 
+    @cached_property
+    def valid_now(self) -> DataFrame:
+        """The columns that order a device's valid messages, decoded for one use only."""
+        return decode.valid_messages(self.inputs.app_events).select(
+            "event_seq", "topic", "event_ts", *timeline.DEVICE_KEY)
+
     @cached_property
     def events(self) -> DataFrame:
         """Valid messages, one row per ``event_seq``."""
@@ -111,6 +121,13 @@ class AttributionWindow:
         return materialize(self.attribute())
 
     # -- enriched messages ---------------------------------------------------
+    @cached_property
+    def device_order(self) -> DataFrame:
+        """Every valid message with its place in its device's history; reads no clicks."""
+        ordered = timeline.device_timeline(self.valid_now, self.options.device_bucket_seconds,
+                                           self.options.heavy_device_rows)
+        return timeline.with_device_attribution(ordered, self.stored_state)
+
     @cached_property
     def facts(self) -> DataFrame:
         """Every valid message with its device's attribution and order columns."""

@@ -55,16 +55,23 @@ class Inputs:
         return Inputs(**values)
 
 
+def load_clicks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The Android and iOS clicks that the folder holds now."""
+    return (read_table(spark, folder, "android_clicks").select(*ANDROID_CLICK_COLUMNS),
+            read_table(spark, folder, "ios_clicks").select(*IOS_CLICK_COLUMNS))
+
+
 def load_inputs(spark: SparkSession, folder: str) -> Inputs:
     """Read the attribution inputs of one folder of Parquet tables."""
 
     def table(name: str) -> DataFrame:
         return read_table(spark, folder, name)
 
+    android_clicks, ios_clicks = load_clicks(spark, folder)
     return Inputs(
         app_events=spread(table("app_events").select(*ENVELOPE_COLUMNS)),
-        android_clicks=table("android_clicks").select(*ANDROID_CLICK_COLUMNS),
-        ios_clicks=table("ios_clicks").select(*IOS_CLICK_COLUMNS),
+        android_clicks=android_clicks,
+        ios_clicks=ios_clicks,
         android_active_log=table("android_active_log"),
         ios_active_log=table("ios_active_log"),
         android_launch_log=table("android_launch_log"),

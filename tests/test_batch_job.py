@@ -1,6 +1,6 @@
 """The whole batch job writes every output once per batch id."""
 
-from adcohort.plans.batch import StoredReports, run_attribution_batch
+from adcohort.plans.batch import StoredReports, next_window, run_attribution_batch
 from adcohort.plans.model import AttributionWindow
 from adcohort.sinks import files
 
@@ -68,3 +68,17 @@ def test_state_json_round_trip(spark):
     assert decoded.filter("not valid").count() == 0
     original = as_rows(w.next_state)
     assert as_rows(decoded.drop("valid")) == original
+
+
+def test_two_windows_in_turn_equal_one(spark, scratch):
+    inputs = golden_inputs(spark)
+    for batch_id, part in enumerate(("event_seq <= 6", "event_seq > 6")):
+        w, stored = next_window(spark, inputs.replace(app_events=inputs.app_events.filter(part)),
+                                empty_reports(spark), scratch, batch_id)
+        run_attribution_batch(spark, w, stored, scratch, batch_id)
+    whole = AttributionWindow(inputs)
+    for name, expected in (("base", whole.base_stats), ("retention", whole.retention),
+                           ("revenue", whole.revenue)):
+        found = files.read_batch(spark, f"{scratch}/reports/{name}", 1)
+        assert as_rows(found, expected.columns) == as_rows(expected), name
+    assert as_rows(files.read_batch(spark, f"{scratch}/state", 1)) == as_rows(whole.next_state)

@@ -26,12 +26,16 @@ def test_rejects_with_first_failing_reason(spark):
         message(12, "pay", "2024-03-01 00:00", {**good, "amount": "N/A"}),
         message(13, "pay", "2024-03-01 00:00", good),
         message(14, "launch", "2024-03-01 00:00", b"\xff\xfe{}"),
+        message(15, "launch", "2024-03-01 00:00", '{"os":1,"appid":"7","oaid":"o1"} junk'),
+        message(16, "launch", "2024-03-01 00:00", '{"os":1,"appid":"7","oaid":"o1"}{"os":1}'),
+        message(17, "launch", "2024-03-01 00:00", '{"os":1,"appid":"7","oaid":"o1"}] [{"os":1}'),
     ]
     got = dict(as_rows(run(spark, rows), ["event_seq", "reason"]))
     assert got == dict([(1, "not_json"), (2, "not_json"), (3, "not_json"), (4, "not_json"),
                    (5, "not_json"), (6, "not_json"), (7, "bad_os"), (8, "bad_os"),
                    (9, "no_app"), (10, "no_device"), (11, "bad_amount"), (12, "bad_amount"),
-                   (13, "bad_amount"), (14, "not_json")])
+                   (13, "bad_amount"), (14, "not_json"),
+                   (15, "not_json"), (16, "not_json"), (17, "not_json")])
 
 
 def test_os_as_number_or_text_and_amount_rounding(spark):
@@ -41,11 +45,14 @@ def test_os_as_number_or_text_and_amount_rounding(spark):
         message(3, "launch", "2024-03-01 00:00", {"os": 2, "appid": "7", "uuid": "u1",
                                                   "ipAddress": "10.1.1.1", "deviceModel": "m",
                                                   "extra": "ignored"}),
+        message(4, "pay", "2024-03-01 00:00", {"os": 1, "appid": "7", "oaid": "o1",
+                                                "amount": "0.00499999999999"}),
     ]
     got = as_rows(run(spark, rows), ["event_seq", "reason", "os", "device_id", "amount", "ip", "model"])
     assert got == [(1, None, 1, "o1", "1.00", None, None),
                    (2, None, 1, "o1", "6.01", None, None),
-                   (3, None, 2, "u1", None, "10.1.1.1", "m")]
+                   (3, None, 2, "u1", None, "10.1.1.1", "m"),
+                   (4, None, 1, "o1", "0.00", None, None)]
 
 
 def test_copies_count_once(spark):

@@ -138,3 +138,31 @@ def test_result_does_not_depend_on_batch_cuts(spark, data_dir, scratch):
                         as_rows(job.final_report("base")), as_rows(job.final_report("retention")),
                         as_rows(job.final_report("revenue"))))
     assert results[0] == results[1]
+
+
+def test_new_clicks_count_and_buckets_stay_after_a_restart(spark, scratch):
+    from fixtures import ANDROID_CLICKS, ENVELOPE, IOS_CLICKS, android, make_inputs, message, ts
+
+    def add_click(click_id, oaid):
+        spark.createDataFrame([(click_id, ts("2024-01-01 00:00"), None, oaid, None, None, None, None,
+                                f"p{click_id}", "1")], ANDROID_CLICKS).write.mode("append").parquet(f"{scratch}/clicks")
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), ENVELOPE)
+
+    def job(buckets):
+        return AttributionStream(
+            spark, make_inputs(spark, []), f"{scratch}/out", state_buckets=buckets,
+            open_clicks=lambda: (spark.read.schema(ANDROID_CLICKS).parquet(f"{scratch}/clicks"),
+                                 spark.createDataFrame([], IOS_CLICKS)))
+
+    add_click(1, "o1")
+    first = job(8)
+    devices = [android("1", f"i{n}", f"o{n}", f"x{n}") for n in (1, 2)]
+    first.handle(batch(message(1, "launch", "2024-01-02 00:00", devices[0])), 0)
+    add_click(2, "o2")
+    first.handle(batch(message(2, "launch", "2024-01-02 00:00", devices[1])), 1)
+    again = job(64)
+    again.handle(batch(*(message(3 + n, "launch", "2024-01-03 00:00", d) for n, d in enumerate(devices))), 2)
+    assert as_rows(again.facts(), ["event_seq", "is_new", "plan_id"]) == [
+        (1, True, "p1"), (2, True, "p2"), (3, False, "p1"), (4, False, "p2")]
