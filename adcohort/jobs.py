@@ -10,12 +10,13 @@ folder; the result itself is lazy.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcohort.functions.times import day_of
-from adcohort.operators import analytics, approx, decode, identity, logs, monitor, propensity
+from adcohort.operators import analytics, approx, campaigns, decode, identity, logs, monitor, propensity
 from adcohort.operators import attribution as attr
 from adcohort.operators import reports, state
 from adcohort.plans import batch
@@ -225,9 +226,17 @@ def orphan_payment_attribution(w: AttributionWindow) -> DataFrame:
             .select(*_ATTRIBUTION_OUT, "pay_amount", "event_seq"))
 
 
-def attribute_orphan_payment(spark: SparkSession, folder: str) -> DataFrame:
-    """Opt-in: payments of never-activated Android devices credited to a click."""
-    return orphan_payment_attribution(window(spark, folder)).drop("event_seq")
+def attribute_orphan_payment(spark: SparkSession, folder: str, out_root: str | None = None,
+                             batch_id: int = 0) -> DataFrame:
+    """Opt-in: payments of never-activated Android devices credited to a click.
+
+    The payments are appended to the pay log below ``out_root``, and to no other log.
+    """
+    w = window(spark, folder)
+    credited = materialize(orphan_payment_attribution(w), "credited")
+    batch.append_once(spark, batch.orphan_payment_log(w, credited),
+                      out_root or new_work_dir(spark, "orphan-payments"), "logs", batch_id, ["log", "log_date"])
+    return credited.drop("event_seq")
 
 
 def select_click(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,9 +313,12 @@ def payment_log(spark: SparkSession, folder: str) -> DataFrame:
     return logs.payment_log(window(spark, folder).payments)
 
 
-def event_log_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows appended to the eight platform logs, tagged by log."""
+def event_log_append(spark: SparkSession, folder: str, out_root: str | None = None,
+                     batch_id: int = 0) -> DataFrame:
+    """Append the window to the eight platform logs, once per batch id; returns its rows."""
     w = window(spark, folder)
+    batch.append_once(spark, batch.platform_logs(w), out_root or new_work_dir(spark, "logs"), "logs",
+                      batch_id, ["log", "log_date"])
     return logs.event_log_append(w.launches, w.registrations, w.payments)
 
 
@@ -448,6 +460,55 @@ def cohort_payers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cohort_payers(window(spark, folder).payments)
 
 
+# -- campaigns ----------------------------------------------------------------------------
+
+def click_conversion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's ad clicks brought per plan and channel."""
+    w = window(spark, folder)
+    clicks = monitor.click_source_read(w.inputs.android_clicks, w.inputs.ios_clicks)
+    return campaigns.click_conversion_report(clicks, w.attribution, w.registrations, w.payments)
+
+
+def click_fraud_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Signs of click fraud per plan and channel."""
+    w = window(spark, folder)
+    clicks = monitor.normalized_clicks(w.inputs.android_clicks, w.inputs.ios_clicks)
+    return campaigns.click_fraud_screen(clicks, w.attribution)
+
+
+def conversion_postbacks(spark: SparkSession, folder: str, out_root: str | None = None,
+                         batch_id: int = 0) -> DataFrame:
+    """What to report back to the ad networks; written to one outbox per channel, once per batch id."""
+    w = window(spark, folder)
+    rows = materialize(campaigns.conversion_postbacks(w.attribution, w.facts), "postbacks")
+    batch.append_once(spark, rows.withColumn("channel", F.col("channel_id")),
+                      out_root or new_work_dir(spark, "outbox"), "postbacks", batch_id, ["channel"])
+    return rows
+
+
+def lapsed_device_audience(spark: SparkSession, folder: str, lapse_days: int = 7) -> DataFrame:
+    """Devices that stopped launching an app, with identifiers to reach them by."""
+    w = window(spark, folder)
+    return campaigns.lapsed_device_audience(w.next_state, w.valid, w.inputs.android_launch_log,
+                                            w.inputs.ios_launch_log, lapse_days)
+
+
+def reattribution_report(spark: SparkSession, folder: str, lookback_days: int = 7) -> DataFrame:
+    """Devices activated long ago that launch again right after a new ad click."""
+    w = window(spark, folder)
+    return campaigns.reattribution_report(w.returning_launches, w.inputs.android_clicks,
+                                          w.inputs.ios_clicks, lookback_days)
+
+
+def cohort_revenue_forecast(spark: SparkSession, folder: str, cutoff: date | None = None) -> DataFrame:
+    """Expected two-week revenue of the newest cohorts; ``cutoff`` is 17 days into the window by default."""
+    w = window(spark, folder)
+    if cutoff is None:
+        first = w.attribution.agg(F.min(day_of(F.col("active_ts")))).first()[0]
+        cutoff = (first or date(1970, 1, 1)) + timedelta(days=17)
+    return campaigns.cohort_revenue_forecast(w.attribution, w.payments, cutoff)
+
+
 # -- stored reports ---------------------------------------------------------------------
 
 def report_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,12 @@ def all_click_tiers(android_clicks: DataFrame, ios_clicks: DataFrame,
 
 
 def activation_tiers(activations: DataFrame, options: AttributionOptions) -> DataFrame:
-    """Activations unpivoted to (os, app_id, device_id, active_ts, tier, value)."""
+    """Activations unpivoted to (os, app_id, device_id, active_ts, tier, value).
+
+    A column ``after_ts`` is kept: with a lookback, only clicks after it qualify.
+    """
+    keep = [c for c in ("after_ts",) if c in activations.columns]
+
     def field(name: str) -> Column:
         return F.col(name) if name in activations.columns else F.lit(None).cast("string")
 
@@ -121,14 +126,14 @@ def activation_tiers(activations: DataFrame, options: AttributionOptions) -> Dat
             for t in tiers
         ])
         return (activations.filter(F.col("os") == os_code)
-                .select("os", "app_id", "device_id", "active_ts", F.inline(pairs))
+                .select("os", "app_id", "device_id", "active_ts", *keep, F.inline(pairs))
                 .filter(F.col("value").isNotNull()))
     return reduce(DataFrame.unionByName, [
         one(os_code, tiers) for os_code, tiers in
         ((ANDROID, options.android_tiers), (IOS, options.ios_tiers)) if tiers])
 
 
-def _days_before(ts: Column, days: int) -> Column:
+def days_before(ts: Column, days: int) -> Column:
     """``ts`` minus whole days of 86,400 seconds, whatever the clock changes."""
     return F.timestamp_micros(F.unix_micros(ts) - F.lit(days * SECONDS_PER_DAY * MICROS_PER_SECOND))
 
@@ -177,7 +182,9 @@ def tier_matches(activations: DataFrame, android_clicks: DataFrame, ios_clicks:
         return _first_click_unbounded(acts, clicks).select(
             "os", "app_id", "device_id", "active_ts", "tier", "c")
     if options.choice == "first":
-        start = _days_before(F.col("active_ts"), lookback)
+        start = days_before(F.col("active_ts"), lookback)
+        if "after_ts" in acts.columns:
+            start = F.greatest(start, F.timestamp_micros(F.unix_micros("after_ts") + 1))
         found = _as_of(acts, clicks, start, following=True, bucket_seconds=options.bucket_seconds,
                        heavy_rows=options.heavy_rows)
         return found.filter(F.col("c.click_ts") <= F.col("active_ts"))
@@ -185,7 +192,7 @@ def tier_matches(activations: DataFrame, android_clicks: DataFrame, ios_clicks:
         found = _as_of(acts, clicks, F.col("active_ts"), following=False,
                        bucket_seconds=options.bucket_seconds, heavy_rows=options.heavy_rows)
         if lookback is not None:
-            start = _days_before(F.col("active_ts"), lookback)
+            start = days_before(F.col("active_ts"), lookback)
             found = found.filter(F.col("c.click_ts") >= start)
         return found
     raise ValueError(f"unknown click choice {options.choice!r}")
