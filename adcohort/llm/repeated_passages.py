@@ -161,9 +161,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     spans = materialize(docs.mapInArrow(
         _spans, "key long, first int, count smallint, lead smallint, core long, content long"), "spans")
-    shared = (spans.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("_low"),
-                                        F.max("content").alias("_high")).filter("n > 1")
-              .select("core", (F.col("_low") != F.col("_high")).alias("mixed")))
+    # Stored first: a join right after a grouping by the same key could not split a frequent core.
+    shared = materialize(spans.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("_low"),
+                                                   F.max("content").alias("_high")).filter("n > 1")
+                         .select("core", (F.col("_low") != F.col("_high")).alias("mixed")), "cores")
     spans = materialize(spans.join(shared, "core"), "shared")
     copies = spans.filter("mixed").groupBy("core", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "count", "lead")).alias("_one"))
