@@ -3,9 +3,10 @@
 Every text is read as a template: numbers, names and units become typed
 placeholders.  Windows of eight template words are hash-joined with those of
 the benchmark, and hits on one offset add up to an aligned passage.  There the
-original words are compared again: a changed slot must be changed alike
-wherever the question repeats it, so that a re-parameterised question is found
-and a chance likeness of patterns is not.
+original words are compared again.  Enough equal words make a leak by
+themselves; changed slots count only if they are changed alike wherever the
+question repeats them, so that a re-parameterised question is found and a chance
+likeness of patterns is not.
 
 Defined results for odd rows: null and empty texts, and texts or items shorter
 than a window, match nothing; repeated rows give the same matches, listed once
@@ -97,28 +98,50 @@ def template_windows(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_windows, "key long, word int, window long")
 
 
+def _grown(equal: np.ndarray, begin: int, end: int) -> slice:
+    """Words ``begin`` to ``end``, and those around them as far as more are equal than not."""
+    score = np.where(equal, 1, -1)
+    before = np.concatenate(([0], np.cumsum(score[:begin][::-1])))
+    after = np.concatenate(([0], np.cumsum(score[end:])))
+    return slice(begin - int(before.argmax()), end + int(after.argmax()))
+
+
+def _matched(theirs: np.ndarray, own: np.ndarray, alike: np.ndarray, begin: int, end: int) -> tuple[int, int]:
+    """Matched and changed words of an item laid over a text; windows hit words ``begin`` to ``end``."""
+    literal = alike & (theirs == own)
+    new = alike & ~literal
+    passage = _grown(literal, begin, end)
+    found = [(int(literal[passage].sum()), int(new[begin:end].sum()))]
+    # Beyond the hits the item may lie over other text, whose slots say nothing.
+    for part in (slice(begin, end), slice(None)):
+        pairs = set(zip(theirs[part][new[part]].tolist(), own[part][new[part]].tolist()))
+        consistent = len({a for a, _ in pairs}) == len(pairs) and not (
+            {a for a, _ in pairs} & set(theirs[part][literal[part]].tolist()))
+        if consistent and literal[part].sum() * 2 >= alike[part].sum():
+            around = literal[passage].sum() - literal[begin:end].sum() if part.stop else 0
+            found.append((int(alike[part].sum() + around), int(new[part].sum())))
+    return max(found, key=lambda x: x[0])
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Aligned passages whose changed slots are changed alike throughout."""
+    """Matched and changed words of every aligned passage."""
     for batch in batches:
         for begin, end in runs(np.array([len(x) for x in batch.column("text").to_pylist()], np.int64)):
             part = batch.slice(begin, end - begin)
             sides = [template(*text_bytes(part.column(c))) for c in ("text", "item_text")]
             edges = [np.searchsorted(rows, np.arange(len(part) + 1)) for _, _, rows in sides]
             matched, changed = [], []
-            for i, shift in enumerate(part.column("shift").to_pylist()):
+            places_of = zip(*(part.column(c).to_pylist() for c in ("shift", "first_hit", "last_hit")))
+            for i, (shift, first, last) in enumerate(places_of):
                 (doc, doc_places), (item, item_places) = (
                     (words[e[i]:e[i + 1]], places[e[i]:e[i + 1]]) for (words, places, _), e in zip(sides, edges))
                 low, high = max(0, -shift), min(len(item), len(doc) - shift)
-                theirs, own = item[low:high], doc[low + shift:high + shift]
-                alike = item_places[low:high] == doc_places[low + shift:high + shift]
-                literal = alike & (theirs == own)
-                new = alike & ~literal
-                pairs = set(zip(theirs[new].tolist(), own[new].tolist()))
-                consistent = len({a for a, _ in pairs}) == len(pairs) and not (
-                    {a for a, _ in pairs} & set(theirs[literal].tolist()))
-                enough = literal.sum() * 2 >= alike.sum()
-                matched.append(int(alike.sum()) if consistent and enough else 0)
-                changed.append(int(new.sum()))
+                n_matched, n_changed = _matched(
+                    item[low:high], doc[low + shift:high + shift],
+                    item_places[low:high] == doc_places[low + shift:high + shift],
+                    first - low, last + WINDOW_WORDS - low)
+                matched.append(n_matched)
+                changed.append(n_changed)
             found = part.select(["doc_id", "item_id", "n_item_words"])
             yield pa.RecordBatch.from_arrays(
                 [*found.columns, pa.array(matched, pa.int32()), pa.array(changed, pa.int32())],
@@ -143,11 +166,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = materialize(
         template_windows(keyed.select("key", "text")).join(item_windows, "window")
         .groupBy("key", "item", (F.col("word") - F.col("item_word")).alias("shift"))
-        .agg(F.count_distinct("item_word").alias("n")).filter("n >= 2"), "passages")
+        .agg(F.min("item_word").alias("first_hit"), F.max("item_word").alias("last_hit"))
+        .filter("first_hit < last_hit"), "passages")
     candidates = passages.join(items, "item").withColumn(
         "n_item_words", F.size(F.split("item_text", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+")))
     return (keyed.join(candidates, "key")
-            .select("doc_id", "item_id", "text", "item_text", "shift", "n_item_words")
+            .select("doc_id", "item_id", "text", "item_text", "shift", "first_hit", "last_hit", "n_item_words")
             .mapInArrow(_aligned, f"doc_id long, item_id {dict(benchmark.dtypes)['item_id']}, "
                                   "n_item_words int, n_matched int, n_changed int")
             .filter(F.col("n_matched") >= F.least(F.lit(LEAST_WORDS), F.col("n_item_words") - 2))

@@ -91,11 +91,23 @@ def test_leaks_with_changed_values(spark):
     item = "A train leaves the old station with 40 people and after 3 hours another 40 people get off near Paris today"
     other = item.replace("40", "75").replace("3 ", "9 ").replace("Paris", "Rome")
     uneven = item.replace("40", "75", 1)
+    # Two equal numbers changed unlike, and too few words left as they were.
+    chance = " ".join(item.replace("40", "75", 1).replace("40", "80").replace("3 ", "9 ").split()[6:18])
     table = spark.createDataFrame([(1, prose(7, 50) + ". " + item, 0), (2, prose(8, 50) + ". " + other, 0),
-                                   (3, prose(9, 90), 0), (4, None, 0), (5, uneven, 0)], "doc_id long, text string, item long")
+                                   (3, prose(9, 90), 0), (4, None, 0), (5, uneven, 0), (6, chance, 0)], "doc_id long, text string, item long")
     found = {r.doc_id: r.n_changed for r in decontamination.find_leaks(
         table, spark.createDataFrame([(0, item), (1, None)], "item_id long, text string")).collect()}
-    assert found == {1: 0, 2: 4}
+    assert found == {1: 0, 2: 4, 5: 1}
+
+
+def test_leaks_quoted_in_part(spark):
+    item = ("Ben keeps 12 red marbles in a small tin and finds nine green ones under the old bed "
+            "so we ask how many of the 12 he gives to Ada")
+    # The quoted part goes on with other text, where a number meets the item's second 12.
+    part = " ".join(item.split()[:17]) + " while it rained all day and then some 30 " + prose(6, 9)
+    table = spark.createDataFrame([(1, part)], "doc_id long, text string")
+    items = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert [r.n_matched for r in decontamination.find_leaks(table, items).collect()] == [17]
 
 
 def test_shards_are_even_and_gapless(spark, docs):
