@@ -8,6 +8,9 @@ themselves; changed slots count only if they are changed alike wherever the
 question repeats them, so that a re-parameterised question is found and a chance
 likeness of patterns is not.
 
+The capital of a sentence's first word does not tell whether it is a name.  Such
+words are read both ways: as they stand, and as names.
+
 Defined results for odd rows: null and empty texts, and texts or items shorter
 than a window, match nothing; repeated rows give the same matches, listed once
 per doc_id; a null item_id is reported as null; extra columns are ignored by
@@ -63,13 +66,16 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 _NUMBER_HASHES, _UNIT_HASHES = _hashes_of(NUMBER_WORDS), _hashes_of(UNITS)
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash, its hash or placeholder in the template, and its row."""
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash, its hash or placeholder in the template, and its row.
+
+    The third array is the template in which first words of sentences are names too.
+    """
     starts, ends = word_spans(data, offsets, _GAP)
     words = span_hashes(data, starts, ends, _FOLDED)
     rows = np.searchsorted(offsets, starts, "right") - 1
     if not len(words):
-        return words, words, rows
+        return words, words, words, rows
     digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
     number = (digits[ends] > digits[starts]) | np.isin(words, _NUMBER_HASHES)
     follows = np.concatenate(([False], rows[1:] == rows[:-1]))
@@ -77,15 +83,19 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     # A capital inside a sentence marks a name.
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
     begins = ~follows | (stops[starts] > stops[np.concatenate(([0], ends[:-1]))])
-    name = (data[starts] >= 65) & (data[starts] <= 90) & ~begins
-    return words, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words), rows
+    capital = (data[starts] >= 65) & (data[starts] <= 90)
+    places = np.select([number, unit, capital & ~begins], [_NUMBER, _UNIT, _NAME], words)
+    return words, places, np.where(capital & (places == words), _NAME, places), rows
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, data, offsets in slices(batch):
-            _, places, rows = template(data, offsets)
+            _, places, named, rows = template(data, offsets)
             windows, starts = window_hashes(places, rows, WINDOW_WORDS)
+            others, _ = window_hashes(named, rows, WINDOW_WORDS)
+            new = others != windows
+            windows, starts = np.concatenate((windows, others[new])), np.concatenate((starts, starts[new]))
             first = np.searchsorted(rows, np.arange(len(part)))
             keys = part.column("key").to_numpy()
             yield pa.RecordBatch.from_arrays(
@@ -106,20 +116,37 @@ def _grown(equal: np.ndarray, begin: int, end: int) -> slice:
     return slice(begin - int(before.argmax()), end + int(after.argmax()))
 
 
-def _matched(theirs: np.ndarray, own: np.ndarray, alike: np.ndarray, begin: int, end: int) -> tuple[int, int]:
-    """Matched and changed words of an item laid over a text; windows hit words ``begin`` to ``end``."""
-    literal = alike & (theirs == own)
+def _slots(theirs: np.ndarray, own: np.ndarray, alike: np.ndarray, sure: np.ndarray) -> tuple[int, int] | None:
+    """Matched and changed words, or None if slots are changed unlike.
+
+    Where a slot is not ``sure`` to be one, an unlike change only is no match.
+    """
+    literal = theirs == own
     new = alike & ~literal
+    kept = set(theirs[literal].tolist())
+    became: dict[int, int] = {}
+    for a, b in zip(theirs[new & sure].tolist(), own[new & sure].tolist()):
+        if a in kept or became.setdefault(a, b) != b:
+            return None
+    n_changed = int((new & sure).sum())
+    for a, b in zip(theirs[new & ~sure].tolist(), own[new & ~sure].tolist()):
+        n_changed += a not in kept and became.setdefault(a, b) == b
+    n_literal = int(literal.sum())
+    return (n_literal + n_changed, n_changed) if n_literal >= n_changed else None
+
+
+def _matched(theirs: np.ndarray, own: np.ndarray, alike: np.ndarray, sure: np.ndarray,
+             begin: int, end: int) -> tuple[int, int]:
+    """Matched and changed words of an item laid over a text; windows hit words ``begin`` to ``end``."""
+    literal = theirs == own
     passage = _grown(literal, begin, end)
-    found = [(int(literal[passage].sum()), int(new[begin:end].sum()))]
+    n_literal = int(literal[passage].sum())
+    found = [(n_literal, int((alike & ~literal)[begin:end].sum()))]
     # Beyond the hits the item may lie over other text, whose slots say nothing.
-    for part in (slice(begin, end), slice(None)):
-        pairs = set(zip(theirs[part][new[part]].tolist(), own[part][new[part]].tolist()))
-        consistent = len({a for a, _ in pairs}) == len(pairs) and not (
-            {a for a, _ in pairs} & set(theirs[part][literal[part]].tolist()))
-        if consistent and literal[part].sum() * 2 >= alike[part].sum():
-            around = literal[passage].sum() - literal[begin:end].sum() if part.stop else 0
-            found.append((int(alike[part].sum() + around), int(new[part].sum())))
+    if inside := _slots(*(x[begin:end] for x in (theirs, own, alike, sure))):
+        found.append((inside[0] + n_literal - int(literal[begin:end].sum()), inside[1]))
+    if whole := _slots(theirs, own, alike, sure):
+        found.append(whole)
     return max(found, key=lambda x: x[0])
 
 
@@ -129,17 +156,17 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin, end in runs(np.array([len(x) for x in batch.column("text").to_pylist()], np.int64)):
             part = batch.slice(begin, end - begin)
             sides = [template(*text_bytes(part.column(c))) for c in ("text", "item_text")]
-            edges = [np.searchsorted(rows, np.arange(len(part) + 1)) for _, _, rows in sides]
+            edges = [np.searchsorted(rows, np.arange(len(part) + 1)) for *_, rows in sides]
             matched, changed = [], []
             places_of = zip(*(part.column(c).to_pylist() for c in ("shift", "first_hit", "last_hit")))
             for i, (shift, first, last) in enumerate(places_of):
-                (doc, doc_places), (item, item_places) = (
-                    (words[e[i]:e[i + 1]], places[e[i]:e[i + 1]]) for (words, places, _), e in zip(sides, edges))
+                (doc, doc_places, doc_named), (item, item_places, item_named) = (
+                    [x[e[i]:e[i + 1]] for x in side[:3]] for side, e in zip(sides, edges))
                 low, high = max(0, -shift), min(len(item), len(doc) - shift)
+                here, there = slice(low, high), slice(low + shift, high + shift)
                 n_matched, n_changed = _matched(
-                    item[low:high], doc[low + shift:high + shift],
-                    item_places[low:high] == doc_places[low + shift:high + shift],
-                    first - low, last + WINDOW_WORDS - low)
+                    item[here], doc[there], item_named[here] == doc_named[there],
+                    item_places[here] == doc_places[there], first - low, last + WINDOW_WORDS - low)
                 matched.append(n_matched)
                 changed.append(n_changed)
             found = part.select(["doc_id", "item_id", "n_item_words"])

@@ -110,6 +110,16 @@ def test_leaks_quoted_in_part(spark):
     assert [r.n_matched for r in decontamination.find_leaks(table, items).collect()] == [17]
 
 
+def test_leaks_with_renamed_first_words(spark):
+    items = {0: "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?",
+             1: "Eva sold six old red lamps. Eva kept two. Eva found four more lamps. Eva wants to know the sum."}
+    texts = {0: items[0].replace("Tom", "Anna"), 1: items[1].replace("Eva", "Omar"),
+             2: items[0].lower(), 3: "Yesterday " + items[1]}
+    table = spark.createDataFrame([(i, prose(i, 30) + ". " + t) for i, t in texts.items()], "doc_id long, text string")
+    found = decontamination.find_leaks(table, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.n_changed) for r in found.collect()} == {(0, 0, 3), (1, 1, 4), (2, 0, 0), (3, 1, 0)}
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot', repeat('x', int(id % 97))) as text")
     placed = sharding.assign_shards(rows, shards=8, piece_rows=200).collect()
