@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from adcohort.llm.arrow_text import (LETTERS, runs, slices, span_hashes, text_bytes, window_hashes,
                                      word_spans)
+from adcohort.llm.columns import row_key
 from adcohort.session import materialize
 from adcohort.sources.tables import read_table
 
@@ -211,7 +212,7 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` is a stored table: rows are numbered by their place in its files.
     """
-    rows = docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key"))
+    rows = docs.select(F.struct("*").alias("_row"), row_key(docs).alias("_key"))
     leaks = find_leaks(rows.select(F.col("_key").alias("doc_id"), F.col("_row.text").alias("text")), benchmark)
     return rows.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select("_row.*")
 

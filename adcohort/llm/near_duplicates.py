@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcohort.llm.arrow_text import mix, runs, slices, text_bytes, window_hashes, word_hashes
+from adcohort.llm.columns import row_key
 from adcohort.operators.components import connected_components
 from adcohort.session import materialize
 from adcohort.sources.tables import read_table
@@ -224,8 +225,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
 
     ``docs`` is a stored table: rows are numbered by their place in its files.
     """
-    rows = docs.select(F.struct("*").alias("_row"),
-                                   F.monotonically_increasing_id().alias("_key"))
+    rows = docs.select(F.struct("*").alias("_row"), row_key(docs).alias("_key"))
     classes = duplicate_classes(rows.select(
         F.col("_key").alias("key"), F.col("_row.doc_id").cast("long").alias("doc_id"), F.col("_row.text").alias("text")))
     kept = classes.filter("kept").select(F.col("key").alias("_key"))
@@ -235,5 +235,4 @@ def keep_one(docs: DataFrame) -> DataFrame:
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and the one to keep of each."""
     docs = read_table(spark, folder, "documents")
-    return duplicate_classes(docs.select(
-        F.monotonically_increasing_id().alias("key"), "doc_id", "text")).drop("key")
+    return duplicate_classes(docs.select(row_key(docs).alias("key"), "doc_id", "text")).drop("key")

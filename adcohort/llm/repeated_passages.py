@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcohort.llm.arrow_text import LETTERS, mix, slices
+from adcohort.llm.columns import row_key
 from adcohort.llm.suffix_groups import common_prefixes, suffix_array
 from adcohort.session import materialize
 from adcohort.sources.tables import read_table
@@ -230,7 +231,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     ``docs`` is a stored table: rows are numbered by their place in its files.
     """
-    rows = docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_key"))
+    rows = docs.select(F.struct("*").alias("_row"), row_key(docs).alias("_key"))
     kept = without_repeats(rows.select(F.col("_key").alias("key"), F.col("_row.doc_id").cast("long").alias("doc_id"),
         F.col("_row.text").alias("text")))
     new = F.when(F.col("_row.text").isNotNull(), F.col("_kept"))
@@ -243,5 +244,5 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document once repeated 400-byte strings are cut."""
     docs = read_table(spark, folder, "documents")
-    return without_repeats(docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text")).drop(
+    return without_repeats(docs.select(row_key(docs).alias("key"), "doc_id", "text")).drop(
         "key", "kept_text")

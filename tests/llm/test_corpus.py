@@ -73,6 +73,26 @@ def test_repeats_equal_brute_force(docs):
     assert repeated_passages.cut_repeats(docs).columns == docs.columns
 
 
+def test_rows_keep_their_keys_when_files_are_split_anew(spark, docs):
+    items = spark.createDataFrame([(0, " ".join(TEXTS[4].split()[:40]))], "item_id long, text string")
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    try:
+        # The first scan runs in the call, the last one when the rows are collected.
+        spark.conf.set(setting, "1g")
+        results = [near_duplicates.keep_one(docs), repeated_passages.cut_repeats(docs),
+                   decontamination.keep_clean(docs, items)]
+        spark.conf.set(setting, "0")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        one, cut, clean = ({r.doc_id: r.text for r in x.collect()} for x in results)
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert one == {i: t for i, t in TEXTS.items() if i not in (2, 3)}
+    assert cut.keys() == TEXTS.keys() and all(cut[i] == TEXTS[i] for i in (4, 5, 6, 7, 9, None)) and cut[1] == ""
+    assert clean == {i: t for i, t in TEXTS.items() if i != 4}
+
+
 def test_suffix_array_equals_sorting():
     draw = random.Random(3)
     for _ in range(2000):
