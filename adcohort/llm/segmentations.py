@@ -26,7 +26,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
-from math import exp, log
+from math import exp, log, log1p
 from random import Random
 
 import numpy as np
@@ -42,34 +42,47 @@ UNBROKEN = 32
 #: Words whose lattices a worker keeps.
 KEPT_WORDS = 150_000
 
-#: Shares below this are rounding errors of the sums, not segmentations.
-_NOTHING = 1e-9
+#: A cut of a word: where its pieces end, and their ids.
+Cut = tuple[tuple[int, ...], list[int]]
+
+#: A tree of cuts: the nodes that follow each node, by the end of the next piece,
+#: and of the cuts through each node the share that is not in the tree.
+Tree = tuple[list[dict[int, int]], list[float]]
 
 
 class Word:
-    """The lattice of one word: its likeliest cut, that cut's share, and sums from each place."""
+    """The lattice of one word: its likeliest cut, the share of all others, and log sums from each place.
+
+    Shares of other cuts are sums of theirs, never differences from 1, so that the
+    rarest cut keeps its share and a word without another cut has exactly none.
+    """
 
-    __slots__ = ("best", "share", "log_share", "text", "rest", "edges")
+    __slots__ = ("text", "best", "log_share", "others", "rest", "steps", "tree")
 
     def __init__(self, text: str, lattice: "Lattice"):
         n = len(text)
-        rest, top, step = [0.0] * n + [1.0], [0.0] * n + [1.0], [None] * n
+        rest, top, others, step = [0.0] * (n + 1), [0.0] * (n + 1), [0.0] * (n + 1), [None] * n
         for i in range(n - 1, -1, -1):
-            total = most = 0.0
-            for edge in lattice.edges(text, i):
-                ids, weight, j = edge
-                total += weight * rest[j]
-                if (value := weight * top[j]) > most:
-                    most, step[i] = value, (ids, j)
-            rest[i], top[i] = total, most
-        best, i = [], 0
+            edges = lattice.edges(text, i)
+            values = [weight + top[j] for _, weight, j in edges]
+            top[i] = max(values)
+            own = values.index(top[i])
+            step[i] = edges[own]
+            logs = [weight + rest[j] for _, weight, j in edges]
+            most = max(logs)
+            masses = [exp(x - most) for x in logs]
+            total = sum(masses)
+            rest[i] = most + log(total)
+            masses[own] *= others[edges[own][2]]
+            others[i] = sum(masses) / total
+        ends, ids, i = [], [], 0
         while i < n:
-            ids, i = step[i]
-            best += ids
-        self.text, self.rest, self.best, self.edges = text, rest, best, None
-        share = top[0] / rest[0]
-        self.share = 1.0 if share > 1 - _NOTHING else share
-        self.log_share = log(self.share)
+            more, _, i = step[i]
+            ids += more
+            ends.append(i)
+        self.text, self.rest, self.best, self.others = text, rest, (tuple(ends), ids), others[0]
+        self.log_share = log1p(-others[0]) if others[0] < 0.5 else top[0] - rest[0]
+        self.steps, self.tree = {}, None
 
 
 class Lattice:
@@ -82,9 +95,7 @@ class Lattice:
         n = model.get_piece_size()
         self.pieces: dict[str, tuple[list[int], float]] = {}
         self.bytes, self.shown = {}, [""] * n
-        # A factor for each letter cancels out in shares; it keeps the products of a
-        # word's weights within the range of a double for any alpha up to 3.
-        scale, self.letter = log(n), exp(6.1 * alpha)
+        scale = log(n)
         for i in range(n):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -93,9 +104,9 @@ class Lattice:
                 self.shown[i] = chr(value) if value < 128 else chr(0xDC00 + value)
             elif not (model.is_control(i) or model.is_unknown(i)):
                 rank = min(n, 1 - model.get_score(i))
-                self.pieces[piece] = ([i], (1 / (rank * scale)) ** alpha * self.letter ** len(piece))
+                self.pieces[piece] = ([i], -alpha * log(rank * scale))
                 self.shown[i] = piece.replace(WORD_START, " ")
-        self.byte_weight = (1 / (n * scale)) ** alpha * self.letter
+        self.byte_weight = -alpha * log(n * scale)
         # Beginnings of pieces tell where no longer piece can follow.
         for piece in list(self.pieces):
             for j in range(1, len(piece)):
@@ -104,7 +115,7 @@ class Lattice:
         self.kept: dict[str, Word] = {}
 
     def edges(self, text: str, i: int) -> list[tuple[list[int], float, int]]:
-        """Pieces that begin at ``i``; a letter that is no piece is spelled in bytes."""
+        """Pieces that begin at ``i``, with log weight and end; a letter that is no piece is spelled in bytes."""
         pieces, found = self.pieces, []
         for j in range(i + 1, len(text) + 1):
             piece = pieces.get(text[i:j], 0)
@@ -135,41 +146,53 @@ class Lattice:
                 out += [self.word(part[i:i + UNBROKEN]) for i in range(0, len(part), UNBROKEN)]
         return out
 
-    def other(self, word: Word, draw: Callable[[], float]) -> tuple[list[int], float]:
-        """A cut of ``word`` other than its likeliest, drawn by probability, and its log share."""
-        text, rest, ids, weight, i, at = word.text, word.rest, [], 1.0, 0, 0
-        if word.edges is None:
-            word.edges = [self.edges(text, i) for i in range(len(text))]
-        aim = draw() * (1 - word.share) * rest[0]
-        parted = False
-        while i < len(text):
-            own = None
-            options = []
-            for edge in word.edges[i]:
-                if not parted and word.best[at:at + len(edge[0])] == edge[0]:
-                    own = edge
-                else:
-                    options.append(edge)
-            if parted:
-                aim = draw() * rest[i] * weight
-            chosen = None
-            for edge in options:
-                mass = weight * edge[1] * rest[edge[2]]
-                aim -= mass
-                if aim <= 0 and mass:
-                    chosen = edge
-                    break
-            if chosen is None:
-                # Not parted here: follow the likeliest cut further; else rounding, take the last.
-                chosen = own if own is not None and own[2] < len(text) else (options or [own])[-1]
-                parted = parted or chosen is not own
-            else:
-                parted = True
-            ids += chosen[0]
-            weight *= chosen[1]
-            at += len(chosen[0])
-            i = chosen[2]
-        return ids, log(weight / rest[0])
+    def options(self, word: Word, i: int) -> list[tuple[list[int], float, int]]:
+        """Pieces that may follow at place ``i`` of ``word``, with probability and end."""
+        found = word.steps.get(i)
+        if found is None:
+            rest = word.rest
+            found = word.steps[i] = [(ids, exp(weight + rest[j] - rest[i]), j)
+                                     for ids, weight, j in self.edges(word.text, i)]
+        return found
+
+    def tree(self, word: Word, cuts: list[tuple[int, ...]]) -> Tree:
+        """The tree of ``cuts``, each given by the ends of its pieces."""
+        nodes, places = [{}], [0]
+        for cut in cuts:
+            node = 0
+            for end in cut:
+                if end not in nodes[node]:
+                    nodes[node][end] = len(nodes)
+                    nodes.append({})
+                    places.append(end)
+                node = nodes[node][end]
+        shares = [0.0] * len(nodes)
+        for node in range(len(nodes) - 1, -1, -1):
+            if after := nodes[node]:
+                shares[node] = sum(p * shares[after[j]] if j in after else p
+                                   for _, p, j in self.options(word, places[node]))
+        return nodes, shares
+
+    def other(self, word: Word, tree: Tree, draw: Callable[[], float]) -> tuple[Cut, float]:
+        """A cut of ``word`` outside ``tree``, drawn by probability, and its log share."""
+        nodes, shares = tree
+        ends, ids, log_share, i, node = [], [], 0.0, 0, 0
+        while i < len(word.text):
+            after = {} if node is None else nodes[node]
+            aim = draw() * (1.0 if node is None else shares[node])
+            for option in self.options(word, i):
+                mass = option[1] * shares[after[option[2]]] if option[2] in after else option[1]
+                if mass > 0:
+                    chosen = option
+                    aim -= mass
+                    if aim < 0:
+                        break
+            more, p, i = chosen
+            ids += more
+            ends.append(i)
+            log_share += log(p)
+            node = after.get(i)
+        return (tuple(ends), ids), log_share
 
     def sample(self, text: str, key: int, k: int) -> list[tuple[list[int], float, float]]:
         """Up to ``k`` different segmentations: piece ids, log probability, inclusion."""
@@ -178,53 +201,47 @@ class Lattice:
             return [([], 0.0, 1.0)]
         n = len(words)
         random, draw = np.random.default_rng(key & (1 << 64) - 1), Random(key).random
-        likeliest = np.array([w.log_share for w in words])
-        share = np.exp(likeliest)
-        draws: list[tuple[dict[int, list[int]], np.ndarray]] = []
+        likeliest, others = np.array([w.log_share for w in words]), np.array([w.others for w in words])
+        draws: list[tuple[dict[int, Cut], np.ndarray]] = []
         # Sets not split yet: value, number, first word that is open, draw it stems
-        # from, and the cuts of that word which are taken, with their joint share.
-        open_sets: list[tuple] = [(-random.gumbel(), 0, 0, None, [], 0.0)]
+        # from, and the cuts of that word which are taken.
+        open_sets: list[tuple] = [(-random.gumbel(), 0, 0, None, [])]
         made = 0
         while open_sets and len(draws) < k:
-            value, _, first, parent, taken, taken_share = heapq.heappop(open_sets)
+            value, _, first, parent, taken = heapq.heappop(open_sets)
             value = -value
             cuts = {} if parent is None else {i: c for i, c in draws[parent][0].items() if i < first}
-            logs = likeliest.copy()
+            logs, left = likeliest.copy(), others.copy()
             if parent is not None:
                 logs[:first] = draws[parent][1][:first]
-            chance = random.random(n - first)
-            unusual = (first + np.flatnonzero(chance >= share[first:])).tolist()
+            unusual = (first + np.flatnonzero(random.random(n - first) < others[first:])).tolist()
             if taken and (not unusual or unusual[0] != first):
                 unusual.insert(0, first)
             for i in unusual:
-                while True:
-                    if i == first and taken and words[i].best not in taken and draw() < share[i]:
-                        ids, log_share = words[i].best, words[i].log_share
-                    else:
-                        ids, log_share = self.other(words[i], draw)
-                    if i != first or ids not in taken:
-                        break
-                cuts[i], logs[i] = ids, log_share
-            left = -np.expm1(logs[first:])
-            left[0] -= taken_share
+                word = words[i]
+                if i == first and taken:
+                    cuts[i], logs[i] = self.other(word, self.tree(word, taken), draw)
+                    left[i] = self.tree(word, [*taken, cuts[i][0]])[1][0]
+                else:
+                    word.tree = word.tree or self.tree(word, [word.best[0]])
+                    cuts[i], logs[i] = self.other(word, word.tree, draw)
+                    left[i] = -np.expm1(logs[i])
             before = np.concatenate(([0.0], np.cumsum(logs)[:-1]))[first:]
-            some = np.flatnonzero(left > _NOTHING)
-            noise = before[some] + np.log(left[some]) + random.gumbel(size=len(some))
+            some = np.flatnonzero(left[first:] > 0)
+            noise = before[some] + np.log(left[first:][some]) + random.gumbel(size=len(some))
             values = -np.logaddexp(-value, -noise)
             for a in np.argsort(-values)[:k - len(draws)].tolist():
                 i = first + int(some[a])
                 made += 1
-                again = i == first
-                heapq.heappush(open_sets, (
-                    -values[a], made, i, len(draws), [*(taken if again else []), cuts.get(i, words[i].best)],
-                    exp(logs[i]) + (taken_share if again else 0.0)))
+                heapq.heappush(open_sets, (-values[a], made, i, len(draws), [
+                    *(taken if i == first else []), cuts.get(i, words[i].best)[0]]))
             draws.append((cuts, logs))
         limit = -open_sets[0][0] if open_sets else -np.inf
-        out, usual = [], [w.best for w in words]
+        out, usual = [], [w.best[1] for w in words]
         for cuts, logs in draws:
             parts = usual.copy()
             for i, cut in cuts.items():
-                parts[i] = cut
+                parts[i] = cut[1]
             ids = list(chain.from_iterable(parts))
             total = float(logs.sum())
             out.append((ids, total, float(-np.expm1(-np.exp(min(700.0, total - limit))))))
@@ -241,7 +258,7 @@ def load_lattice(model_file: str, alpha: float) -> Lattice:
     return Lattice(model_file, alpha)
 
 
-def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3, alpha: float = 3.0) -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 3, alpha: float = 1.5) -> DataFrame:
     """One row per document (doc_id, text) and sampled segmentation.
 
     ``decoded`` tells whether the pieces spell the text again.  The word-start

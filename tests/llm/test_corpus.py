@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -170,6 +171,16 @@ def test_tokens_and_segmentations(docs):
     assert len(by_doc[1]) == 3 and len(by_doc[6]) == 1
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the vocabulary file")
+def test_rare_segmentations_are_drawn_too(spark):
+    texts = spark.createDataFrame([(i, "Re.") for i in range(20)], "doc_id long, text string")
+    assert segmentations.sample_segmentations(texts, MODEL).count() == 60
+    for alpha in (1.5, 3.0):
+        found = segmentations.Lattice(MODEL, alpha).sample("Lynd onthble.", 1, 1000)
+        assert len(found) == len({tuple(ids) for ids, _, _ in found}) == 432
+        assert sum(math.exp(log_share) for _, log_share, _ in found) == pytest.approx(1)
+
+
 def test_classifier_on_held_out_labels(spark):
     rows = [(i, prose(i, 60) if i % 2 else re.sub(r"(\w+) ", r"\1%% | ", prose(i, 60)), "en", "s") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
