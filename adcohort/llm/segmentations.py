@@ -14,8 +14,7 @@ the row's key: a task that runs again draws the same sample.
 Defined results for odd rows: a null or empty text has one segmentation, of no
 pieces; a text with fewer ways to cut it than asked for yields those there are;
 rows with equal key and text get equal samples, and null keys count as zero;
-extra columns are ignored; an empty table gives an empty result.  Unbroken
-runs of letters are cut at every 32nd character before they are segmented.
+extra columns are ignored; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,10 +36,9 @@ from pyspark.sql import functions as F
 from adcohort.sources.tables import read_table
 
 WORD_START = "▁"
-UNBROKEN = 32
 
-#: Words whose lattices a worker keeps.
-KEPT_WORDS = 150_000
+#: Words whose lattices a worker keeps, and the letters of the longest of them.
+KEPT_WORDS, KEPT_LETTERS = 150_000, 32
 
 #: A cut of a word: where its pieces end, and their ids.
 Cut = tuple[tuple[int, ...], list[int]]
@@ -128,6 +126,8 @@ class Lattice:
         return found
 
     def word(self, text: str) -> Word:
+        if len(text) > KEPT_LETTERS:
+            return Word(text, self)
         found = self.kept.get(text)
         if found is None:
             if len(self.kept) >= KEPT_WORDS:
@@ -138,21 +138,18 @@ class Lattice:
     def split(self, text: str) -> list[Word]:
         if not text:
             return []
-        get, out = self.kept.get, []
-        for part in self.words.findall(WORD_START + text.replace(" ", WORD_START)):
-            if len(part) <= UNBROKEN:
-                out.append(get(part) or self.word(part))
-            else:
-                out += [self.word(part[i:i + UNBROKEN]) for i in range(0, len(part), UNBROKEN)]
-        return out
+        get = self.kept.get
+        return [get(part) or self.word(part)
+                for part in self.words.findall(WORD_START + text.replace(" ", WORD_START))]
 
     def options(self, word: Word, i: int) -> list[tuple[list[int], float, int]]:
         """Pieces that may follow at place ``i`` of ``word``, with probability and end."""
         found = word.steps.get(i)
         if found is None:
             rest = word.rest
-            found = word.steps[i] = [(ids, exp(weight + rest[j] - rest[i]), j)
-                                     for ids, weight, j in self.edges(word.text, i)]
+            found = [(ids, exp(weight + rest[j] - rest[i]), j) for ids, weight, j in self.edges(word.text, i)]
+            if len(word.text) <= KEPT_LETTERS:
+                word.steps[i] = found
         return found
 
     def tree(self, word: Word, cuts: list[tuple[int, ...]]) -> Tree:

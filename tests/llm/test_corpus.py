@@ -181,6 +181,21 @@ def test_rare_segmentations_are_drawn_too(spark):
         assert sum(math.exp(log_share) for _, log_share, _ in found) == pytest.approx(1)
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the vocabulary file")
+def test_pieces_may_cross_any_place_of_a_long_run():
+    lattice = segmentations.Lattice(MODEL, 1.5)
+    text = "information" * 400
+    crossed = set()
+    for key in range(3):
+        for ids, log_share, _ in lattice.sample(text, key, 3):
+            assert lattice.decode(ids) == text and -math.inf < log_share < 0
+            ends = {0}
+            for piece in ids:
+                ends.add(max(ends) + len(lattice.shown[piece]))
+            crossed |= set(range(32, len(text), 32)) - ends
+    assert len(crossed) > 0.8 * len(text) / 32
+
+
 def test_classifier_on_held_out_labels(spark):
     rows = [(i, prose(i, 60) if i % 2 else re.sub(r"(\w+) ", r"\1%% | ", prose(i, 60)), "en", "s") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
