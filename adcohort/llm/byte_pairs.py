@@ -23,7 +23,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 
 from adcohort.sources.tables import read_table
 
-#: Contractions, letters, digits, other signs, and white space that leaves one blank to the next word.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Letters, contractions, digits, other signs, and white space that leaves one blank to the next word.
+SPLIT = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Different words whose tokens a worker keeps from batch to batch.
-KEPT_WORDS = 500_000
+#: Different words whose tokens a worker keeps from batch to batch, and how many are encoded together.
+KEPT_WORDS, WORDS_TOGETHER = 400_000, 1 << 17
 
 
 class BytePairs:
@@ -61,7 +61,7 @@ class BytePairs:
         self.keys, self.joined = np.array(joins + [(1 << 62, self.size)], np.int64).T.copy()
 
     def _key(self, left, right):
-        return left * (self.size + 1) + right
+        return np.int64(self.size + 1) * left + right
 
     def joins(self, left: np.ndarray | int, right: np.ndarray) -> np.ndarray:
         """The rank to which each two neighbours join; the vocabulary's size where they don't."""
@@ -69,19 +69,19 @@ class BytePairs:
         at = np.searchsorted(self.keys, keys)
         return np.where(self.keys[at] == keys, self.joined[at], self.size)
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of every word, all merges replayed in rank order over all words."""
         # An end mark, which joins to nothing, stands before, between and after the words.
         end = self.size
         sizes = np.array([len(w) for w in words], np.int64)
         marks = np.concatenate(([0], np.cumsum(sizes + 1)))
-        symbols = np.full(marks[-1] + 1, end, np.int64)
+        symbols = np.full(marks[-1] + 1, end, np.int32)
         inside = np.ones(len(symbols), bool)
         inside[marks] = False
         symbols[inside] = self.letters[np.frombuffer(b"".join(words), np.uint8)]
-        after = np.arange(1, len(symbols) + 1)
-        before = np.arange(-1, len(symbols) - 1)
-        pair = np.full(len(symbols), end, np.int64)
+        after = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
+        pair = np.full(len(symbols), end, np.int32)
         pair[:-1] = self.joins(symbols[:-1], symbols[1:])
 
         # The index: for every rank, the places whose two symbols join to it.
@@ -95,8 +95,11 @@ class BytePairs:
         unruly: set[int] = set()
         while queue:
             rank = heapq.heappop(queue)
-            at = np.unique(index.pop(rank))
+            at = np.array(index.pop(rank))
             at = at[pair[at] == rank]
+            if len(at) > 1:
+                at.sort()
+                at = at[np.concatenate(([True], at[1:] != at[:-1]))]
             if not len(at):
                 continue
             # Of places that overlap, every second one joins, from the left.
@@ -108,7 +111,7 @@ class BytePairs:
             following = after[gone]
             # Between two places side by side, the first join may have allowed one of lower rank.
             close = at[1:][following[:-1] == at[1:]]
-            early = close[self.joins(rank, symbols[close]) <= rank]
+            early = close[self.joins(rank, symbols[close]) <= rank] if len(close) else close
             after[at], before[following] = following, at
             symbols[at], symbols[gone], pair[gone] = rank, -1, end
             previous = before[at]
@@ -125,8 +128,8 @@ class BytePairs:
                 index[new].append(place)
         left = inside & (symbols >= 0)
         ends = np.concatenate(([0], np.cumsum(left)))[marks]
-        ids = symbols[left]
-        out = [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        ids, ends = symbols[left].astype("<u4").tobytes(), (4 * ends).tolist()
+        out = [ids[a:b] for a, b in zip(ends, ends[1:])]
         # A join that turned up after its turn may have lost a symbol to a later rank.
         for i in unruly:
             out[i] = np.array(self.encode_alone(words[i]), "<u4").tobytes()
@@ -167,7 +170,9 @@ class BytePairs:
             words = [word.encode() for word in islice(numbers, len(tokens), None)]
             # A match that is an entry as a whole needs no merges.
             whole = [self.ranks.get(word) for word in words]
-            merged = iter(self.encode_words([w for w, rank in zip(words, whole) if rank is None]))
+            rest = [word for word, rank in zip(words, whole) if rank is None]
+            merged = chain.from_iterable(self.encode_words(rest[i:i + WORDS_TOGETHER])
+                                         for i in range(0, len(rest), WORDS_TOGETHER))
             tokens += [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
             yield [b"".join([tokens[i] for i in row.tolist()]) for row in rows]
 
