@@ -8,6 +8,8 @@ schema), so it runs inside whole-stage codegen with no Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +39,16 @@ def _present(value: Column) -> Column:
     return value.isNotNull() & (value != "")
 
 
-def decode_messages(envelope: DataFrame) -> DataFrame:
+def decode_messages(envelope: DataFrame, record: Sequence[str] = ("event_seq", "topic")) -> DataFrame:
     """Decode every row; ``reason`` is null for a valid message.
 
-    Columns: EVENT_COLUMNS plus ``reason`` and ``raw_value``.  Copies are not
+    Columns: EVENT_COLUMNS plus ``reason`` and ``raw_value``.  ``record`` names the
+    columns that tell messages apart, ``topic`` among them.  Copies are not
     removed here.
     """
     text = F.col("value").cast("string")
     decoded = envelope.select(
-        "event_seq", "topic", "event_ts",
+        *record, "event_ts",
         text.alias("raw_value"),
         parse_object(text, PAYLOAD_FIELDS).alias("p"),
     )
@@ -63,7 +66,7 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
               .when(~_present(device_id), F.lit("no_device"))
               .when(is_pay & amount.isNull(), F.lit("bad_amount")))
     return decoded.select(
-        "event_seq", "topic", "event_ts",
+        *record, "event_ts",
         os_code.alias("os"),
         p["appid"].alias("app_id"),
         device_id.alias("device_id"),

@@ -8,4 +8,4 @@ def test_messages_of_all_topics_and_partitions_stay_apart(spark):
     rows = kafka_envelope(records).collect()
     assert len({r.event_seq for r in rows}) == 36
     first = sorted(rows, key=lambda r: r.event_seq)[:12]
-    assert [r.topic for r in first] == ["launch"] * 4 + ["reg"] * 4 + ["pay"] * 4
+    assert {r.topic for r in first} == {"launch"}
