@@ -631,14 +631,11 @@ def running_counter(spark: SparkSession, folder: str, out_root: str | None = Non
 
 def run_attribution_stream(spark: SparkSession, folder: str, out_root: str | None = None,
                            envelope: DataFrame | None = None) -> stream_job.AttributionStream:
-    """Run the streaming attribution job until the message table is drained."""
+    """Run the streaming attribution job until the click and message tables are drained."""
     out_root = out_root or new_work_dir(spark, "attribution-stream")
-    job = stream_job.AttributionStream(spark, load_inputs(spark, folder), out_root,
-                                       open_clicks=lambda: load_clicks(spark, folder))
-    source = envelope if envelope is not None else _message_stream(spark, folder)
-    query = micro_batch.start_micro_batches(source, job.handle, f"{out_root}/_checkpoint",
-                                            available_now=True)
-    micro_batch.run_until_done(query)
+    job = stream_job.AttributionStream(spark, load_inputs(spark, folder), out_root)
+    job.start(_message_stream(spark, folder) if envelope is None else envelope,
+              stream_source.click_streams(spark, folder), available_now=True)
     return job
 
 
@@ -652,6 +649,10 @@ def streaming_device_state(spark: SparkSession, folder: str) -> DataFrame:
     return run_attribution_stream(spark, folder).final_state()
 
 
-def streaming_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily report kept current by the streaming job."""
-    return run_attribution_stream(spark, folder).final_report("base")
+def streaming_daily_reports(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The daily report kept current by the streaming job; adds its counts to the three stored reports."""
+    job = run_attribution_stream(spark, folder, out_root)
+    for name in stream_job.REPORTS:
+        stored = load_report(spark, folder, f"{name}_report")
+        job.stored_report(name, stored).write.mode("overwrite").parquet(f"{job.root}/stored/{name}_report")
+    return job.final_report("base")

@@ -138,11 +138,16 @@ def days_before(ts: Column, days: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) - F.lit(days * SECONDS_PER_DAY * MICROS_PER_SECOND))
 
 
-def _first_click_unbounded(acts: DataFrame, clicks: DataFrame) -> DataFrame:
-    earliest = (clicks.groupBy("os", "tier", "value")
-                .agg(F.min(F.struct(*CLICK_FIELDS)).alias("c")))
+def earliest_clicks(clicks: DataFrame) -> DataFrame:
+    """The earliest click ``c`` of each identifier."""
+    return clicks.groupBy("os", "tier", "value").agg(F.min(F.struct(*CLICK_FIELDS)).alias("c"))
+
+
+def match_earliest(acts: DataFrame, earliest: DataFrame) -> DataFrame:
+    """Per activation and tier, the identifier's earliest click if it qualifies."""
     return (acts.join(earliest, ["os", "tier", "value"])
-            .filter(F.col("c.click_ts") <= F.col("active_ts")))
+            .filter(F.col("c.click_ts") <= F.col("active_ts"))
+            .select("os", "app_id", "device_id", "active_ts", "tier", "c"))
 
 
 def _as_of(acts: DataFrame, clicks: DataFrame, probe_ts: Column, following: bool,
@@ -179,8 +184,7 @@ def tier_matches(activations: DataFrame, android_clicks: DataFrame, ios_clicks:
     clicks = all_click_tiers(android_clicks, ios_clicks, options)
     lookback = options.lookback_days
     if options.choice == "first" and lookback is None:
-        return _first_click_unbounded(acts, clicks).select(
-            "os", "app_id", "device_id", "active_ts", "tier", "c")
+        return match_earliest(acts, earliest_clicks(clicks))
     if options.choice == "first":
         start = days_before(F.col("active_ts"), lookback)
         if "after_ts" in acts.columns:
@@ -205,7 +209,12 @@ def attribute(activations: DataFrame, android_clicks: DataFrame, ios_clicks: Dat
     ``activations`` has one row per (os, app_id, device_id) with ``active_ts`` and
     the message's identifier columns.  Output: ATTRIBUTION_COLUMNS.
     """
-    matched = tier_matches(activations, android_clicks, ios_clicks, options).select(
+    return with_organic(activations, tier_matches(activations, android_clicks, ios_clicks, options))
+
+
+def with_organic(activations: DataFrame, matches: DataFrame) -> DataFrame:
+    """The best tier of each activation from its ``matches`` (see ``tier_matches``), or organic."""
+    matched = matches.select(
         "os", "app_id", "device_id", "active_ts",
         F.struct(F.col("tier").alias("rank"), F.col("tier"), *[F.col(f"c.{f}") for f in CLICK_FIELDS]
                  ).alias("w"))

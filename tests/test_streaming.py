@@ -2,6 +2,8 @@
 
 import os
 import time
+from datetime import date
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ import pyarrow.parquet as pq
 from adcohort.plans.model import AttributionWindow
 from adcohort.sinks import files
 from adcohort.streaming import counters, micro_batch
-from adcohort.streaming.attribution_stream import AttributionStream
+from adcohort.streaming.attribution_stream import REPORTS, AttributionStream
 from adcohort.streaming.source import file_envelope_stream
 
 from fixtures import as_rows, golden_inputs
@@ -34,11 +36,10 @@ def golden_messages(spark):
 
 
 def run_stream(spark, inputs, source_dir, out_root):
-    job = AttributionStream(spark, inputs, out_root)
-    envelope = file_envelope_stream(spark, source_dir, max_files_per_trigger=1)
-    query = micro_batch.start_micro_batches(envelope, job.handle, f"{out_root}/_checkpoint",
-                                            available_now=True)
-    micro_batch.run_until_done(query)
+    # The changes of two batches are combined, so that readers meet combined and new ones.
+    job = AttributionStream(spark, inputs, out_root, combine_every=2)
+    job.clicks.add(inputs.android_clicks, inputs.ios_clicks, 0)
+    job.start(file_envelope_stream(spark, source_dir, max_files_per_trigger=1), available_now=True)
     return job
 
 
@@ -119,10 +120,9 @@ def test_late_arrivals_follow_arrival_order(spark, scratch):
     assert [r["event_seq"] for r in orphans.collect()] == [4]
     assert as_rows(job.final_state(), ["device_id", "active_ts", "last_launch_ts"]) == [
         ("oD", "2024-01-05 12:00:00", "2024-01-05 12:00:00")]
-    # Each batch touched one device, so it rewrote exactly one state bucket.
-    for batch_id in files.committed_batches(spark, f"{scratch}/out"):
-        written = os.listdir(f"{scratch}/out/state/batch_id={batch_id}")
-        assert len([n for n in written if n.startswith("state_bucket=")]) == 1
+    # Each batch handed the one device that it touched to the state store.
+    for batch_id in files.committed_batches(spark, job.arrived):
+        assert files.read_batch(spark, f"{job.arrived}/devices", batch_id).count() == 1
 
 
 def test_result_does_not_depend_on_batch_cuts(spark, data_dir, scratch):
@@ -140,29 +140,48 @@ def test_result_does_not_depend_on_batch_cuts(spark, data_dir, scratch):
     assert results[0] == results[1]
 
 
-def test_new_clicks_count_and_buckets_stay_after_a_restart(spark, scratch):
-    from fixtures import ANDROID_CLICKS, ENVELOPE, IOS_CLICKS, android, make_inputs, message, ts
+def test_new_clicks_count_after_a_restart(spark, scratch):
+    from fixtures import ANDROID_CLICKS, IOS_CLICKS, android, make_inputs, message, ts
 
     def add_click(click_id, oaid):
         spark.createDataFrame([(click_id, ts("2024-01-01 00:00"), None, oaid, None, None, None, None,
                                 f"p{click_id}", "1")], ANDROID_CLICKS).write.mode("append").parquet(f"{scratch}/clicks")
 
-    def batch(*rows):
-        return spark.createDataFrame(list(rows), ENVELOPE)
-
-    def job(buckets):
-        return AttributionStream(
-            spark, make_inputs(spark, []), f"{scratch}/out", state_buckets=buckets,
-            open_clicks=lambda: (spark.read.schema(ANDROID_CLICKS).parquet(f"{scratch}/clicks"),
-                                 spark.createDataFrame([], IOS_CLICKS)))
+    def run(*rows, start):
+        write_files(f"{scratch}/in", rows, per_file=5, start=start)
+        job = AttributionStream(spark, make_inputs(spark, []), f"{scratch}/out")
+        clicks = (spark.readStream.schema(ANDROID_CLICKS).parquet(f"{scratch}/clicks"),
+                  spark.readStream.schema(IOS_CLICKS).parquet(f"{scratch}/no-clicks"))
+        job.start(file_envelope_stream(spark, f"{scratch}/in"), clicks, available_now=True)
+        return job
 
-    add_click(1, "o1")
-    first = job(8)
+    os.makedirs(f"{scratch}/no-clicks")
     devices = [android("1", f"i{n}", f"o{n}", f"x{n}") for n in (1, 2)]
-    first.handle(batch(message(1, "launch", "2024-01-02 00:00", devices[0])), 0)
+    add_click(1, "o1")
+    run(message(1, "launch", "2024-01-02 00:00", devices[0]), start=0)
     add_click(2, "o2")
-    first.handle(batch(message(2, "launch", "2024-01-02 00:00", devices[1])), 1)
-    again = job(64)
-    again.handle(batch(*(message(3 + n, "launch", "2024-01-03 00:00", d) for n, d in enumerate(devices))), 2)
-    assert as_rows(again.facts(), ["event_seq", "is_new", "plan_id"]) == [
+    # Earlier than the first click, but too late to change the first device's plan.
+    add_click(0, "o1")
+    run(message(2, "launch", "2024-01-02 00:00", devices[1]), start=1)
+    job = run(*(message(3 + n, "launch", "2024-01-03 00:00", d) for n, d in enumerate(devices)), start=2)
+    assert as_rows(job.facts(), ["event_seq", "is_new", "plan_id"]) == [
         (1, True, "p1"), (2, True, "p2"), (3, False, "p1"), (4, False, "p2")]
+
+
+def test_stored_reports_grow_with_every_batch(spark, scratch):
+    """The stored reports equal one merge of all counts after each of three runs."""
+    inputs = golden_inputs(spark)
+    rows = [tuple(r) for r in golden_messages(spark)]
+    stored = {
+        "base": [("1", "12", date(2024, 1, 1), "9", 5, 1, 0), ("1", "12", date(2024, 1, 1), "8", 1, 0, 0)],
+        "retention": [("1", "12", date(2024, 1, 1), 3, "9", 4), ("1", "77", date(2023, 1, 1), 3, None, 4)],
+        "revenue": [("1", "12", date(2024, 1, 1), 1, "9", Decimal("0.10"), 4, date(2024, 1, 1))],
+    }
+    for n, end in enumerate((4, 9, len(rows))):
+        start = (0, 4, 9)[n]
+        write_files(f"{scratch}/in", rows[start:end], per_file=2, start=10 * n)
+        job = run_stream(spark, inputs, f"{scratch}/in", f"{scratch}/out")
+        so_far = AttributionWindow(inputs.replace(app_events=inputs.app_events.filter(f"event_seq <= {rows[end - 1][0]}")))
+        for name, counts in (("base", so_far.base_stats), ("retention", so_far.retention), ("revenue", so_far.revenue)):
+            before = spark.createDataFrame(stored[name], REPORTS[name][4])
+            assert as_rows(job.stored_report(name, before)) == as_rows(REPORTS[name][3](before, counts))
