@@ -29,6 +29,9 @@ def wall_time(ts: Column, zone: str = "UTC") -> Column:
 
 def day_of(ts: Column, zone: str = "UTC") -> Column:
     """Calendar date of instant ``ts`` in ``zone``."""
+    if zone == "UTC":
+        micros, day = F.unix_micros(ts), F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)
+        return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
     return F.to_date(wall_time(ts, zone))
 
 

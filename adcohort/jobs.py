@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from adcohort.plans import batch
 from adcohort.plans.model import AttributionWindow, WindowOptions
 from adcohort.session import materialize, new_work_dir, work_root
 from adcohort.sinks import files
-from adcohort.sinks.key_value import KeyValueClient, export_key_values
-from adcohort.sources.tables import load_clicks, load_inputs, load_report
+from adcohort.sinks.key_value import FileStore, KeyValueClient, export_key_values
+from adcohort.sources.tables import load_clicks, load_inputs, load_report, spread
 from adcohort.streaming import attribution_stream as stream_job
 from adcohort.streaming import counters, micro_batch
 from adcohort.streaming import source as stream_source
@@ -235,7 +236,8 @@ def attribute_orphan_payment(spark: SparkSession, folder: str, out_root: str | N
     w = window(spark, folder)
     credited = materialize(orphan_payment_attribution(w), "credited")
     batch.append_once(spark, batch.orphan_payment_log(w, credited),
-                      out_root or new_work_dir(spark, "orphan-payments"), "logs", batch_id, ["log", "log_date"])
+                      out_root or new_work_dir(spark, "orphan-payments"), "logs", batch_id,
+                      batch.LOG_PARTITIONS, writer="orphan-payments")
     return credited.drop("event_seq")
 
 
@@ -318,7 +320,7 @@ def event_log_append(spark: SparkSession, folder: str, out_root: str | None = No
     """Append the window to the eight platform logs, once per batch id; returns its rows."""
     w = window(spark, folder)
     batch.append_once(spark, batch.platform_logs(w), out_root or new_work_dir(spark, "logs"), "logs",
-                      batch_id, ["log", "log_date"])
+                      batch_id, batch.LOG_PARTITIONS)
     return logs.event_log_append(w.launches, w.registrations, w.payments)
 
 
@@ -478,11 +480,11 @@ def click_fraud_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_postbacks(spark: SparkSession, folder: str, out_root: str | None = None,
                          batch_id: int = 0) -> DataFrame:
-    """What to report back to the ad networks; written to one outbox per channel, once per batch id."""
+    """What to report back to the ad networks; written to one outbox per channel, each event once."""
     w = window(spark, folder)
     rows = materialize(campaigns.conversion_postbacks(w.attribution, w.facts), "postbacks")
-    batch.append_once(spark, rows.withColumn("channel", F.col("channel_id")),
-                      out_root or new_work_dir(spark, "outbox"), "postbacks", batch_id, ["channel"])
+    batch.append_new(spark, rows.withColumn("channel", F.col("channel_id")),
+                     out_root or new_work_dir(spark, "outbox"), "postbacks", batch_id, ["channel"], "event_seq")
     return rows
 
 
@@ -517,13 +519,17 @@ def report_merge(spark: SparkSession, folder: str) -> DataFrame:
     return reports.merge_base_report(stored, window(spark, folder).base_stats)
 
 
-def report_day_backfill(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """The stored daily report with one day recomputed from the messages."""
+def report_day_backfill(spark: SparkSession, folder: str, day: date | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """The stored daily report with one day recomputed from the messages.
+
+    The report is kept below ``out_root`` by day, and only that day's rows are written.
+    """
     w = window(spark, folder)
     if day is None:
         day = w.events.agg(F.min(day_of(F.col("event_ts")))).first()[0]
-    stored = load_report(spark, folder, "base_report")
-    return reports.report_day_backfill(stored, w.base_stats, F.lit(day).cast("date"))
+    return batch.replace_report_day(load_report(spark, folder, "base_report"), w.base_stats, day,
+                                    f"{out_root or new_work_dir(spark, 'reports')}/base_report")
 
 
 def report_rebuild_from_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -564,16 +570,22 @@ def device_state_recovery(spark: SparkSession, folder: str, out_root: str | None
 
 def device_state_export(spark: SparkSession, folder: str,
                         make_client: Callable[[], KeyValueClient] | None = None) -> DataFrame:
-    """The next device state as cache keys and JSON values, sent to the cache of ``make_client``."""
-    entries = state.device_state_json(window(spark, folder).next_state)
-    if make_client:
-        entries = materialize(entries, "cache")
-        export_key_values(entries, make_client)
+    """The next device state as cache keys and JSON values, sent to the store of ``make_client``.
+
+    Without a client the entries go to a store of files in the shared work folder.
+    """
+    entries = materialize(state.device_state_json(window(spark, folder).next_state), "cache")
+    export_key_values(entries, make_client or partial(FileStore, new_work_dir(spark, "device-cache")))
     return entries
 
 
 # -- the whole batch job ----------------------------------------------------------------
 
+def _stored_reports(spark: SparkSession, folder: str) -> batch.StoredReports:
+    return batch.StoredReports(**{name: load_report(spark, folder, f"{name}_report")
+                                  for name in ("base", "retention", "revenue")})
+
+
 def attribution_batch(spark: SparkSession, folder: str, out_root: str | None = None,
                       batch_id: int = 0) -> DataFrame:
     """Run the batch job into ``out_root`` and return the committed facts.
@@ -581,15 +593,36 @@ def attribution_batch(spark: SparkSession, folder: str, out_root: str | None = N
     A batch goes on from the state and reports of the batch before it in ``out_root``.
     """
     out_root = out_root or new_work_dir(spark, "attribution-batch")
-    stored = batch.StoredReports(
-        base=load_report(spark, folder, "base_report"),
-        retention=load_report(spark, folder, "retention_report"),
-        revenue=load_report(spark, folder, "revenue_report"))
-    w, stored = batch.next_window(spark, load_inputs(spark, folder), stored, out_root, batch_id)
+    w, stored = batch.next_window(spark, load_inputs(spark, folder), _stored_reports(spark, folder), out_root, batch_id)
     batch.run_attribution_batch(spark, w, stored, out_root, batch_id)
     return files.read_batch(spark, f"{out_root}/facts", batch_id)
 
 
+def daily_incremental_run(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Run the batch job for one UTC day after the other; returns the retention report after the last.
+
+    Days that are done in ``out_root`` are left as they are.
+    """
+    out_root = out_root or new_work_dir(spark, "daily")
+    inputs = load_inputs(spark, folder)
+    landed = new_work_dir(spark, "messages-by-day")
+    (inputs.app_events.withColumn("day", day_of(F.col("event_ts"))).repartition("day")
+     .write.partitionBy("day").parquet(landed))
+    by_day = spark.read.parquet(landed)
+    stored = _stored_reports(spark, folder)
+    last = None
+    # One row for each day.
+    for (day,) in by_day.select("day").distinct().orderBy("day").collect():
+        last = (day - date(1970, 1, 1)).days
+        if not files.is_committed(spark, out_root, last):
+            messages = spread(by_day.filter(F.col("day") == F.lit(day)).drop("day"))
+            w, before = batch.next_window(spark, inputs.replace(app_events=messages), stored, out_root, last)
+            batch.run_attribution_batch(spark, w, before, out_root, last)
+    if last is None:
+        return reports.merge_retention_report(stored.retention, stored.retention.limit(0))
+    return files.read_batch(spark, f"{out_root}/reports/retention", last).select(*reports.RETENTION_COLUMNS)
+
+
 # -- streaming jobs ---------------------------------------------------------------------
 # Each runs the stream over the folder's message table until it is drained
 # (available-now trigger) and returns what the stream committed.  In

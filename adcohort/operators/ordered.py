@@ -43,6 +43,8 @@ _HEAVY = "_heavy"
 _BEFORE = (Window.unboundedPreceding, -1)
 
 MOST_HEAVY_KEYS = 10_000
+#: As ``heavy_rows``: no key can be large, so they are not counted.
+NO_HEAVY_KEYS = float("inf")
 
 
 def _agg(how: str):
@@ -82,7 +84,7 @@ def _single_window(rows: DataFrame, keys: list[str], order, how: str, out: str,
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       bucket: Column, value: Column, out: str, how: str = "max",
                       following: bool = False, dedup_on: Sequence[str] | None = None,
-                      heavy_rows: int | None = None) -> DataFrame:
+                      heavy_rows: float | None = None) -> DataFrame:
     """Add ``out``: ``how`` of ``value`` over the rows of the same ``keys`` strictly
     before each row in ``order`` (strictly after it when ``following``).
 
@@ -100,6 +102,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     order = [c.desc() for c in columns] if following else columns
 
     rows = df.withColumn(_BUCKET_VALUE, value)
+    if keys and heavy_rows == NO_HEAVY_KEYS:
+        return _single_window(rows, keys, order, how, out, dedup_on)
     if keys and heavy_rows is not None:
         # At most MOST_HEAVY_KEYS rows reach the driver and are broadcast.
         heavy_query = heavy_keys(df, keys, heavy_rows)

@@ -310,9 +310,12 @@ FROM (
   FROM ios_clicks);
 
 CREATE OR REPLACE TEMP VIEW click_source_read AS
-SELECT DISTINCT ON (click_id) 1 AS os, click_id, click_ts, plan_id, channel_id FROM android_clicks
-UNION ALL
-SELECT DISTINCT ON (click_id) 2, click_id, click_ts, plan_id, channel_id FROM ios_clicks;
+SELECT os, click_id, click_ts, imei_md5, oaid_md5, androidid_md5, mac_md5, external_ip, idfa_md5, caid1, caid2,
+       plan_id, channel_id
+FROM normalize_identifiers
+JOIN (SELECT DISTINCT ON (click_id) 1 AS os, click_id, click_ts, plan_id, channel_id FROM android_clicks
+      UNION ALL
+      SELECT DISTINCT ON (click_id) 2, click_id, click_ts, plan_id, channel_id FROM ios_clicks) USING (os, click_id);
 
 CREATE OR REPLACE TEMP VIEW activations_without_launch AS
 SELECT a.os, a.app_id, a.device_id, min(a.ts) AS active_ts

@@ -2,8 +2,8 @@
 
 A streaming aggregation in update mode: Spark keeps the totals in the state
 store, and each batch emits only the keys it changed, as old total plus the
-batch's values.  The handler stores those updates per batch id; the current
-totals are the latest update of every key.
+batch's values.  The handler puts them into the totals of the batch before, which
+are one row for each key, and stores the totals as a whole.
 """
 
 from __future__ import annotations
@@ -29,8 +29,12 @@ def start_running_counter(spark: SparkSession, envelope: DataFrame, out_root: st
     def handle(updates: DataFrame, batch_id: int) -> None:
         if files.is_committed(spark, out_root, batch_id):
             return
-        files.write_batch(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                          f"{out_root}/updates", batch_id)
+        last = files.latest_committed(spark, out_root, before=batch_id)
+        totals = updates
+        if last is not None:
+            before = files.read_batch(spark, f"{out_root}/totals", last)
+            totals = updates.unionByName(before.join(updates, ["app_id", "topic"], "left_anti"))
+        files.write_batch(totals, f"{out_root}/totals", batch_id)
         files.mark_committed(spark, out_root, batch_id)
 
     writer = (running_totals(envelope).writeStream.outputMode("update")
@@ -43,9 +47,6 @@ def start_running_counter(spark: SparkSession, envelope: DataFrame, out_root: st
 
 
 def current_totals(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = files.read_committed(spark, out_root, f"{out_root}/updates")
-    latest = (updates.groupBy("app_id", "topic")
-              .agg(F.max_by(F.struct("messages", "_amount"), "batch_id").alias("t")))
-    return latest.select("app_id", "topic", F.col("t.messages").alias("messages"),
-                         F.coalesce(F.col("t._amount"), F.lit(0)).cast("decimal(28,2)")
-                         .alias("amount_total"))
+    totals = files.read_batch(spark, f"{out_root}/totals", files.latest_committed(spark, out_root))
+    return totals.select("app_id", "topic", "messages",
+                         F.coalesce(F.col("_amount"), F.lit(0)).cast("decimal(28,2)").alias("amount_total"))

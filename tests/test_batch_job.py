@@ -1,8 +1,16 @@
 """The whole batch job writes every output once per batch id."""
 
+import os
+from datetime import date
+
+import pytest
+
+from adcohort.jobs import orphan_payment_attribution
+from adcohort.plans import batch
 from adcohort.plans.batch import StoredReports, next_window, run_attribution_batch
 from adcohort.plans.model import AttributionWindow
 from adcohort.sinks import files
+from adcohort.sinks.key_value import FileStore, export_key_values, read_file_store
 
 from fixtures import as_rows, golden_inputs
 
@@ -25,7 +33,7 @@ def test_rerun_changes_nothing(spark, scratch):
     assert run_attribution_batch(spark, w, stored, scratch, 0) is False
     base = files.read_batch(spark, f"{scratch}/reports/base", 0)
     assert as_rows(base) == as_rows(w.base_stats)
-    logs = files.read_batch(spark, f"{scratch}/logs", 0)
+    logs = files.read_writers(spark, f"{scratch}/logs")
     counts = {r["log"]: r["count"] for r in logs.groupBy("log").count().collect()}
     assert counts == {"android_active": 3, "android_launch": 6, "android_reg": 2,
                       "android_pay": 3, "ios_active": 1, "ios_launch": 2}
@@ -50,13 +58,12 @@ def test_merge_adds_into_stored_counters(spark):
 
 
 def test_orphan_payment_goes_to_the_pay_log_only(spark, scratch):
-    from adcohort.jobs import orphan_payment_attribution
     w = AttributionWindow(golden_inputs(spark))
     credited = orphan_payment_attribution(w)
     assert as_rows(credited, ["device_id", "tier", "click_id", "plan_id", "pay_amount"]) == [
         ("oC", 0, None, "0", "30.00")]
     run_attribution_batch(spark, w, empty_reports(spark), scratch, 0, credited_orphan_payments=credited)
-    logs = files.read_batch(spark, f"{scratch}/logs", 0)
+    logs = files.read_writers(spark, f"{scratch}/logs")
     assert as_rows(logs.filter("event_seq = 7"), ["log", "pay_amount"]) == [("android_pay", "30.00")]
 
 
@@ -82,3 +89,66 @@ def test_two_windows_in_turn_equal_one(spark, scratch):
         found = files.read_batch(spark, f"{scratch}/reports/{name}", 1)
         assert as_rows(found, expected.columns) == as_rows(expected), name
     assert as_rows(files.read_batch(spark, f"{scratch}/state", 1)) == as_rows(whole.next_state)
+
+
+def test_writers_of_one_log_do_not_hide_each_other(spark, scratch):
+    inputs, stored = golden_inputs(spark), empty_reports(spark)
+    w = AttributionWindow(inputs)
+    orphans = batch.orphan_payment_log(w, orphan_payment_attribution(w))
+
+    def add_orphans(batch_id):
+        return batch.append_once(spark, orphans, scratch, "logs", batch_id, batch.LOG_PARTITIONS, "orphans")
+
+    assert batch.append_once(spark, batch.platform_logs(w), scratch, "logs", 0, batch.LOG_PARTITIONS)
+    assert add_orphans(0) and not add_orphans(0)
+    assert files.read_writers(spark, f"{scratch}/logs").count() == 17 + 1
+    # A batch of the other writer between two windows does not count as a window.
+    for batch_id in (0, 2):
+        add_orphans(1)
+        w, before = next_window(spark, inputs, stored, scratch, batch_id)
+        assert run_attribution_batch(spark, w, before, scratch, batch_id)
+    assert files.committed_batches(spark, scratch) == [0, 2]
+
+
+def test_only_one_day_of_the_report_is_replaced(spark, scratch):
+    schema = "app_id string, plan_id string, stat_date date, channel_id string, launch_count bigint, " \
+             "active_count bigint, reg_count bigint"
+    day, other = date(2024, 1, 1), date(2023, 12, 31)
+    stored = spark.createDataFrame([("1", "12", day, "9", 70, 1, 0), ("1", "12", other, "9", 5, 1, 0),
+                                    ("1", "12", other, "9", 5, 1, 0)], schema)
+    kept = [("1", "12", "2023-12-31", "9", 5, 1, 0)] * 2
+    counts = AttributionWindow(golden_inputs(spark)).base_stats
+    new = [r for r in as_rows(counts) if r[2] == "2024-01-01"]
+    for _ in range(2):
+        assert as_rows(batch.replace_report_day(stored, counts, day, f"{scratch}/report")) == sorted(kept + new, key=str)
+    # A day without messages loses its stored rows.
+    left = batch.replace_report_day(stored, counts, other, f"{scratch}/report")
+    assert as_rows(left) == new
+
+
+def test_postbacks_are_sent_once_under_any_batch_id(spark, scratch):
+    rows = [spark.createDataFrame([(i, "c") for i in ids], "event_seq long, channel string") for ids in ((1, 2), (2, 3))]
+    for batch_id, part in enumerate((*rows, *rows)):
+        batch.append_new(spark, part, scratch, "postbacks", batch_id, ["channel"], "event_seq")
+    assert as_rows(files.read_writers(spark, f"{scratch}/postbacks"), ["event_seq"]) == [(1,), (2,), (3,)]
+
+
+def test_state_is_exported_and_failed_exports_leave_nothing(spark, scratch):
+    def export(rows, make_client=lambda: FileStore(f"{scratch}/store")):
+        export_key_values(spark.createDataFrame(rows, "key string, value string"), make_client, batch_size=2)
+
+    export([(f"k{i}", "old") for i in range(9)])
+    export([("k1", "new"), ("k9", "new")])
+    expected = sorted([(f"k{i}", "new" if i in (1, 9) else "old") for i in range(10)])
+    assert as_rows(read_file_store(spark, f"{scratch}/store")) == expected
+
+    class Failing(FileStore):
+        def set_many(self, items):
+            super().set_many(items)
+            if ("k7", "bad") in items:
+                raise OSError("made up for the test")
+
+    with pytest.raises(Exception, match="made up for the test"):
+        export([(f"k{i}", "bad") for i in range(9)], lambda: Failing(f"{scratch}/store"))
+    assert as_rows(read_file_store(spark, f"{scratch}/store")) == expected
+    assert os.listdir(f"{scratch}/store/_parts") == []

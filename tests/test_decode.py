@@ -29,13 +29,14 @@ def test_rejects_with_first_failing_reason(spark):
         message(15, "launch", "2024-03-01 00:00", '{"os":1,"appid":"7","oaid":"o1"} junk'),
         message(16, "launch", "2024-03-01 00:00", '{"os":1,"appid":"7","oaid":"o1"}{"os":1}'),
         message(17, "launch", "2024-03-01 00:00", '{"os":1,"appid":"7","oaid":"o1"}] [{"os":1}'),
+        message(18, "launch", "2024-03-01 00:00", '{"os":1,"appid":"7","oaid":"o1"},{"_end":"1"}]'),
     ]
     got = dict(as_rows(run(spark, rows), ["event_seq", "reason"]))
     assert got == dict([(1, "not_json"), (2, "not_json"), (3, "not_json"), (4, "not_json"),
                    (5, "not_json"), (6, "not_json"), (7, "bad_os"), (8, "bad_os"),
                    (9, "no_app"), (10, "no_device"), (11, "bad_amount"), (12, "bad_amount"),
                    (13, "bad_amount"), (14, "not_json"),
-                   (15, "not_json"), (16, "not_json"), (17, "not_json")])
+                   (15, "not_json"), (16, "not_json"), (17, "not_json"), (18, "not_json")])
 
 
 def test_os_as_number_or_text_and_amount_rounding(spark):
