@@ -36,7 +36,12 @@ from adcohort.sources.tables import read_table
 SPLIT = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Different words whose tokens a worker keeps from batch to batch, and how many are encoded together.
-KEPT_WORDS, WORDS_TOGETHER = 400_000, 1 << 17
+KEPT_WORDS, WORDS_TOGETHER = 250_000, 1 << 16
+
+
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 class BytePairs:
@@ -46,19 +51,18 @@ class BytePairs:
         import regex
 
         self.split = regex.compile(split).findall
-        with open(rank_file, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranks = read_ranks(rank_file)
         self.size = max(self.ranks.values()) + 1
-        self.tokens = [b""] * self.size
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
         self.letters = np.array([self.ranks[bytes([x])] for x in range(256)], np.int64)
         # Every way to join two entries to a third, as left * (size + 1) + right.
-        joins = sorted((self._key(left, right), rank) for token, rank in self.ranks.items()
-                       for cut in range(1, len(token))
-                       if (left := self.ranks.get(token[:cut])) is not None
-                       and (right := self.ranks.get(token[cut:])) is not None)
-        self.keys, self.joined = np.array(joins + [(1 << 62, self.size)], np.int64).T.copy()
+        joins = np.fromiter((
+            x for token, rank in self.ranks.items() for cut in range(1, len(token))
+            if (left := self.ranks.get(token[:cut])) is not None and (right := self.ranks.get(token[cut:])) is not None
+            for x in (left, right, rank)), np.int64).reshape(-1, 3)
+        keys = self._key(joins[:, 0], joins[:, 1])
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], 1 << 62)
+        self.joined = np.append(joins[order, 2], self.size).astype(np.int32)
 
     def _key(self, left, right):
         return np.int64(self.size + 1) * left + right
@@ -176,16 +180,17 @@ class BytePairs:
             tokens += [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
             yield [b"".join([tokens[i] for i in row.tolist()]) for row in rows]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that the token ids stand for."""
-        return b"".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
-
 
 @lru_cache(maxsize=2)
 def load_pairs(rank_file: str) -> BytePairs:
     return BytePairs(rank_file)
 
 
+@lru_cache(maxsize=2)
+def load_tokens(rank_file: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
 def encode_texts(text: Column, rank_file: str) -> Column:
     """The token ids of each text, as little-endian unsigned 32-bit integers."""
 
@@ -201,8 +206,10 @@ def decode_tokens(tokens: Column, rank_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([load_pairs(rank_file).decode(x) for x in ids], dtype=object)
+        tokens = load_tokens(rank_file)
+        for batch in batches:
+            yield pd.Series([b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in batch],
+                            dtype=object)
 
     return decode(F.coalesce(tokens, F.lit(b"")))
 

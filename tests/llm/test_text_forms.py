@@ -35,7 +35,6 @@ def test_encoding_equals_the_library():
     found = [ids for batch in pairs.encode(texts[i:i + 500] for i in range(0, len(texts), 500)) for ids in batch]
     for text, ids in zip(texts, found, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == encode(text)
-        assert pairs.decode(ids).decode() == text
 
 
 def test_ranks_in_any_order(tmp_path):
@@ -57,12 +56,12 @@ def test_ranks_in_any_order(tmp_path):
 
 @needs_ranks
 def test_encoding_of_odd_rows(spark):
-    rows = [(1, "Some text.", "", "", ""), (1, "Some text.", "", "", ""), (2, None, None, None, None), (3, "", "", "", "")]
+    texts = {i: text for i, text in enumerate(["Some text.", None, "", *made_up_texts(3, 200)])}
+    rows = [(i, text, "clashing", None, "name") for i, text in [*texts.items(), (0, texts[0])]]
     docs = spark.createDataFrame(rows, SCHEMA)
     coded = docs.select("doc_id", encode_texts(docs.text, RANKS).alias("tokens"))
     found = coded.select("doc_id", "tokens", decode_tokens(coded.tokens, RANKS).alias("text")).collect()
-    assert sorted((r.doc_id, bytes(r.text).decode()) for r in found) == [
-        (1, "Some text."), (1, "Some text."), (2, ""), (3, "")]
+    assert len(found) == len(rows) and all(bytes(r.text).decode() == (texts[r.doc_id] or "") for r in found)
     assert docs.limit(0).select(encode_texts(docs.text, RANKS)).count() == 0
 
 
