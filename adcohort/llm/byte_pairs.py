@@ -21,7 +21,7 @@ import base64
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, count, islice
 
@@ -191,6 +191,12 @@ def load_tokens(rank_file: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
+def decode_ids(rows: Iterable[bytes], rank_file: str) -> list[bytes]:
+    """The bytes that each row's token ids stand for."""
+    tokens = load_tokens(rank_file)
+    return [b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in rows]
+
+
 def encode_texts(text: Column, rank_file: str) -> Column:
     """The token ids of each text, as little-endian unsigned 32-bit integers."""
 
@@ -206,14 +212,22 @@ def decode_tokens(tokens: Column, rank_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = load_tokens(rank_file)
-        for batch in batches:
-            yield pd.Series([b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in batch],
-                            dtype=object)
+        yield from (pd.Series(decode_ids(ids, rank_file), dtype=object) for ids in batches)
 
     return decode(F.coalesce(tokens, F.lit(b"")))
 
 
+def encode_and_decode(text: Column, rank_file: str) -> Column:
+    """Struct of each text's token ids and the bytes they decode to, by one worker for both."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for ids in load_pairs(rank_file).encode(texts.tolist() for texts in batches):
+            yield pd.DataFrame({"ids": ids, "decoded": decode_ids(ids, rank_file)}, dtype=object)
+
+    return both.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def encoding_report(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Token numbers of every document with digests of its token ids and of their decoding.
 
@@ -221,8 +235,8 @@ def encoding_report(spark: SparkSession, folder: str, rank_file: str | None = No
     environment variable TOKENIZER_DIR names.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode_texts(F.col("text"), rank_file).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_tokens(F.col("ids"), rank_file), 256).alias("decoded_sha256"))
+    coded = read_table(spark, folder, "documents").select(
+        "doc_id", encode_and_decode(F.col("text"), rank_file).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
