@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
-from adcohort.jobs import orphan_payment_attribution
+from adcohort.jobs import daily_incremental_run, orphan_payment_attribution
 from adcohort.plans import batch
 from adcohort.plans.batch import StoredReports, next_window, run_attribution_batch
 from adcohort.plans.model import AttributionWindow
 from adcohort.sinks import files
 from adcohort.sinks.key_value import FileStore, export_key_values, read_file_store
+from adcohort.sources.tables import load_inputs
 
 from fixtures import as_rows, golden_inputs
 
@@ -152,3 +153,23 @@ def test_state_is_exported_and_failed_exports_leave_nothing(spark, scratch):
         export([(f"k{i}", "bad") for i in range(9)], lambda: Failing(f"{scratch}/store"))
     assert as_rows(read_file_store(spark, f"{scratch}/store")) == expected
     assert os.listdir(f"{scratch}/store/_parts") == []
+
+
+def test_daily_runs_equal_one_window(spark, scratch):
+    """Three days, run one after the other and then again, give the state and reports of all at once."""
+    inputs, stored = golden_inputs(spark), empty_reports(spark)
+    folder = f"{scratch}/in"
+    for name in inputs.__dataclass_fields__:
+        rows = getattr(inputs, name)
+        (rows.filter("event_ts < '2024-01-04'") if name == "app_events" else rows).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("base", "retention", "revenue"):
+        getattr(stored, name).write.parquet(f"{folder}/{name}_report.parquet")
+    whole = AttributionWindow(load_inputs(spark, folder))
+    for _ in range(2):
+        assert as_rows(daily_incremental_run(spark, folder, f"{scratch}/out")) == as_rows(whole.retention)
+    days = files.committed_batches(spark, f"{scratch}/out")
+    assert len(days) == 3
+    for name, expected in (("reports/base", whole.base_stats), ("reports/revenue", whole.revenue),
+                           ("state", whole.next_state)):
+        assert as_rows(files.read_batch(spark, f"{scratch}/out/{name}", days[-1]), expected.columns) == as_rows(expected)
+    assert files.read_writers(spark, f"{scratch}/out/logs").count() == batch.platform_logs(whole).count()
