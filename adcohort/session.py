@@ -65,14 +65,41 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkTables:
+    """The tables that ``materialize`` writes inside ``with`` blocks of this object.
+
+    ``drop`` removes them, once what was computed from them is stored elsewhere.
+    """
+
+    _open: list["WorkTables"] = []
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+    def __enter__(self) -> "WorkTables":
+        self._open.append(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._open.pop()
+
+    def drop(self, spark: SparkSession) -> None:
+        while self.paths:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet below the shared work folder and read it from there.
 
     Used where one intermediate result feeds several branches of a plan.  Each
     branch reads only the columns it uses, the planner knows the table's real
     size, and a lost executor costs a re-read rather than a replay of the whole
-    lineage.  The files stay until the work folder is emptied between runs.
+    lineage.  The files stay until ``WorkTables`` drops them or the work folder is
+    emptied between runs.
     """
     path = new_work_dir(df.sparkSession, purpose)
+    for tables in WorkTables._open[-1:]:
+        tables.paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
