@@ -9,10 +9,13 @@ weighted Jaccard similarity, and only as many points are drawn as fill the
 slots, whatever the weights.
 
 Texts that agree in a band of slots are candidates.  In each band's bucket they
-are compared with the bucket's most central text, not with each other; what
-that leaves unconnected is compared in further steps until no candidate pair
-is left that is neither compared nor connected already.  Links are accepted
-by the exact overlap of the two bags.
+are compared with the bucket's most central text, not with each other.  Among
+the texts that this leaves unconnected, rare shingles decide: two similar texts
+share enough of them, and are found by joining on them, or both consist mostly
+of frequent ones.  Only the latter stay in their buckets and are compared
+with more texts, in further steps until no pair is left that could be similar
+and is not connected already.  Links are accepted by the exact overlap of the
+two bags.
 
 Defined results for odd rows: equal texts are always one class, so null and
 empty texts form one class each; a text of fewer than five words counts as one
@@ -48,6 +51,13 @@ BANDS, BAND_SLOTS = 25, 5
 #: many times more in each further step, until nothing is left to compare.
 MORE_CENTRES = 8
 
+#: A shingle is rare if no more than so many unconnected texts hold it; this bound
+#: grows with the number of centres.
+RARE_TEXTS = 8
+
+#: Two bags are similar if their overlap is at least this share of their summed weights.
+_OVERLAP = SIMILARITY / (1 + SIMILARITY)
+
 _UNIT = 2.0 ** -53
 
 
@@ -146,6 +156,48 @@ def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(shared >= SIMILARITY * united - 1e-9))
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, data, offsets in slices(batch):
+            rows, shingles, counts = shingle_bags(data, offsets)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(pa.array(rows)) for c in ("digest", "component")),
+                 pa.array(shingles.view(np.int64)), pa.array(counts.astype(np.int64))],
+                ["digest", "component", "shingle", "n"])
+
+
+def rare_overlaps(members: DataFrame, texts: DataFrame, rare: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs that may be similar by their rare shingles, and the texts that may be so without any.
+
+    ``members`` has digest, weight and component.  Only shingles that several components
+    hold can link them.  Of these, the frequent ones of a text sum up to its ``common``
+    weight, and two texts overlap in no more than the lesser common weight and the rare
+    shingles that they share.
+    """
+    nodes = members.select("digest", "weight", "component").distinct()
+    bags = materialize(texts.join(nodes.drop("weight"), "digest").select("digest", "component", "text")
+                       .mapInArrow(_shingles, "digest binary, component binary, shingle long, n long"), "bags")
+    linking = (bags.groupBy("shingle").agg(F.count(F.lit(1)).alias("_texts"), F.min("component").alias("_low"),
+                                           F.max("component").alias("_high"))
+               .filter(F.col("_low") != F.col("_high")).select("shingle", (F.col("_texts") <= rare).alias("rare")))
+    bags = materialize(bags.join(linking, "shingle"), "bags")
+    common = materialize(
+        nodes.join(bags.filter("not rare").groupBy("digest").agg(F.sum("n").alias("common")), "digest", "left")
+        .select("digest", "component", "weight", F.coalesce("common", F.lit(0)).alias("common")), "common")
+    held = bags.filter("rare").groupBy("shingle").agg(F.collect_list(F.struct("digest", "component", "n")).alias("held"))
+    one = held.select("held", F.explode("held").alias("_a"))
+    shared = (one.select("_a", F.explode(F.filter("held", lambda b: (b["digest"] > F.col("_a.digest"))
+                                                  & (b["component"] != F.col("_a.component")))).alias("_b"))
+              .groupBy(F.col("_a.digest").alias("a"), F.col("_b.digest").alias("b"))
+              .agg(F.sum(F.least("_a.n", "_b.n")).alias("shared")))
+    side = lambda end: common.select(F.col("digest").alias(end), F.col("weight").alias(f"weight_{end}"),
+                                     F.col("common").alias(f"common_{end}"))
+    pairs = (shared.join(side("a"), "a").join(side("b"), "b")
+             .filter(F.col("shared") + F.least("common_a", "common_b")
+                     >= _OVERLAP * (F.col("weight_a") + F.col("weight_b")) - 1e-6).select("a", "b"))
+    return pairs, common.filter(F.col("common") >= SIMILARITY * F.col("weight") - 1e-6).select("digest", "common")
+
+
 def digest(text: str = "text") -> Column:
     """128 bits that stand for a text; null has a digest of its own."""
     return F.coalesce(F.unhex(F.md5(F.col(text))), F.lit(b""))
@@ -168,22 +220,26 @@ def similar_classes(signed: DataFrame, docs: DataFrame) -> DataFrame:
     texts = materialize(docs.groupBy("digest").agg(F.first("text").alias("text"))
                         .join(central.select("digest"), "digest", "left_semi"), "texts")
     members = materialize(members.drop("n").join(central, "digest").withColumn("size_class", F.lit(0))
-                          .withColumn("component", F.col("digest")), "buckets")
+                          .withColumn("component", F.col("digest")).withColumn("common", F.col("weight")), "buckets")
     bucket = ["band", "value", "size_class"]
     ranked = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("central"), "digest"))
-    compared = links = None
+    compared = links = by_rare = None
     n_centres = 1
     while True:
         centres = members.withColumn("_rank", ranked).filter(F.col("_rank") <= n_centres).select(
-            *bucket, F.col("digest").alias("centre"), F.col("component").alias("_component"))
-        pairs = (members.join(centres, bucket).filter(F.col("component") != F.col("_component"))
-                 .select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b"))
-                 .distinct())
+            *bucket, F.col("digest").alias("centre"), F.col("component").alias("_component"),
+            F.col("weight").alias("_weight"), F.col("common").alias("_common"))
+        may_overlap = (F.least("common", "_common") >= _OVERLAP * (F.col("weight") + F.col("_weight")) - 1e-6)
+        pairs = (members.join(centres, [*(members[c] == centres[c] for c in bucket),
+                                        F.col("component") != F.col("_component"), may_overlap])
+                 .select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")))
+        pairs = (pairs if by_rare is None else pairs.unionByName(by_rare)).distinct()
         pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = _similar(pairs, texts)
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links, "a", "b")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            classes = connected_components(links, "a", "b")
         rest = (members.join(centres.select(*bucket, F.col("centre").alias("digest")), [*bucket, "digest"], "left_anti")
                 .drop("component").join(classes.withColumnRenamed("node", "digest"), "digest", "left")
                 .withColumn("component", F.coalesce("component", "digest")))
@@ -192,15 +248,24 @@ def similar_classes(signed: DataFrame, docs: DataFrame) -> DataFrame:
             # buckets part into size classes; a text stands in its own and the next one.
             size_class = F.floor(F.log("weight") / -log(SIMILARITY)).cast("int")
             rest = rest.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
-        still_open = (rest.groupBy(*bucket)
-                      .agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                      .filter(F.col("_low") != F.col("_high")).select(*bucket))
-        members = materialize(rest.join(still_open, bucket), "buckets")
+        members = _open_buckets(rest, bucket)
         if members.isEmpty():
             return classes
+        by_rare, mostly_common = rare_overlaps(members, texts, RARE_TEXTS * n_centres)
+        by_rare = materialize(by_rare.join(compared, ["a", "b"], "left_anti"), "pairs")
+        members = _open_buckets(members.drop("common").join(mostly_common, "digest"), bucket)
+        if members.isEmpty() and by_rare.isEmpty():
+            return classes
         n_centres *= MORE_CENTRES
 
 
+def _open_buckets(members: DataFrame, bucket: list[str]) -> DataFrame:
+    """The rows of those buckets whose texts are not all connected."""
+    still_open = (members.groupBy(*bucket).agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+                  .filter(F.col("_low") != F.col("_high")).select(*bucket))
+    return materialize(members.join(still_open, bucket), "buckets")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``key``, ``doc_id``, ``class_id``, ``class_size`` and ``kept`` for each row of ``docs``.
 

@@ -60,6 +60,27 @@ def test_near_duplicates_join_copies_and_edits(docs):
     assert kept.columns == docs.columns and kept.count() == len(TEXTS) - 2
 
 
+def test_near_duplicates_equal_all_pairs(spark):
+    # Made-up copies of one text with so many edits that most are alike, but under the limit.
+    draw, base, texts = random.Random(5), prose(20, 150).split(), ["", "one", "one two"]
+    for i in range(150):
+        words = list(base if i % 3 else texts[-1].split())
+        for _ in range(draw.randrange(1, 6)):
+            words[draw.randrange(len(words) // (1 + i % 2)) if len(words) > 9 else 0] = draw.choice(("new", "word", str(i)))
+        texts.append(" ".join(words if len(words) > 9 else base))
+    bags = [collections.Counter(tuple(t.split()[k:k + 5]) for k in range(max(1, len(t.split()) - 4))) for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if texts[a] == texts[b] or texts[b] and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "key long, doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(rows).collect()}
+    assert len(set(component)) > 10 and found == dict(enumerate(component))
+    assert near_duplicates.duplicate_classes(rows.filter("false")).count() == 0
+
+
 def test_repeats_equal_brute_force(docs):
     keyed = docs.selectExpr("monotonically_increasing_id() as key", "doc_id", "text")
     texts = {i: (t or "").encode() for i, t in TEXTS.items()}
