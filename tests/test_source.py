@@ -1,5 +1,13 @@
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+from adcohort import jobs
 from adcohort.streaming.source import kafka_envelope
 
+from fixtures import as_rows, golden_inputs
+
 
 def test_messages_of_all_topics_and_partitions_stay_apart(spark):
     records = spark.createDataFrame(
@@ -9,3 +17,13 @@ def test_messages_of_all_topics_and_partitions_stay_apart(spark):
     assert len({r.event_seq for r in rows}) == 36
     first = sorted(rows, key=lambda r: r.event_seq)[:12]
     assert {r.topic for r in first} == {"launch"}
+
+
+@pytest.mark.parametrize("job", [jobs.micro_batch_stream])
+def test_streams_read_a_message_table_of_several_files(spark, scratch, job):
+    messages = golden_inputs(spark).app_events
+    messages.repartition(3).write.parquet(f"{scratch}/several/app_events.parquet")
+    os.mkdir(f"{scratch}/one")
+    pq.write_table(messages.toArrow(), f"{scratch}/one/app_events.parquet")
+    rows = as_rows(job(spark, f"{scratch}/several"))
+    assert rows and rows == as_rows(job(spark, f"{scratch}/one"))
