@@ -19,7 +19,7 @@ def test_messages_of_all_topics_and_partitions_stay_apart(spark):
     assert {r.topic for r in first} == {"launch"}
 
 
-@pytest.mark.parametrize("job", [jobs.micro_batch_stream, jobs.event_ingest])
+@pytest.mark.parametrize("job", [jobs.micro_batch_stream, jobs.event_ingest, jobs.running_counter])
 def test_streams_read_a_message_table_of_several_files(spark, scratch, job):
     messages = golden_inputs(spark).app_events
     messages.repartition(3).write.parquet(f"{scratch}/several/app_events.parquet")
