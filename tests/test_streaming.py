@@ -8,6 +8,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from adcohort import jobs
 from adcohort.plans.model import AttributionWindow
 from adcohort.sinks import files
 from adcohort.streaming import counters, micro_batch
@@ -56,6 +57,22 @@ def test_stream_in_batches_equals_batch_job(spark, scratch):
     assert as_rows(job.facts()) == as_rows(w.enriched)
 
 
+def test_stream_over_tables_of_several_files_in_a_plain_session(spark, scratch):
+    inputs = golden_inputs(spark)
+    for name in inputs.__dataclass_fields__:
+        getattr(inputs, name).repartition(2).write.parquet(f"{scratch}/in/{name}.parquet")
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    own = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        job = jobs.run_attribution_stream(spark, f"{scratch}/in", f"{scratch}/out")
+        facts = as_rows(job.facts())
+    finally:
+        spark.conf.set(setting, own)
+    w = AttributionWindow(inputs)
+    assert facts == as_rows(w.enriched)
+
+
 def test_restart_and_replay_change_nothing(spark, scratch):
     inputs = golden_inputs(spark)
     rows = [tuple(r) for r in golden_messages(spark)]
