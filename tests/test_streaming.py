@@ -66,12 +66,13 @@ def test_stream_over_tables_of_several_files_in_a_plain_session(spark, scratch):
     spark.conf.unset(setting)
     try:
         job = jobs.run_attribution_stream(spark, f"{scratch}/in", f"{scratch}/out")
-        facts, state = as_rows(job.facts()), as_rows(job.final_state())
+        facts, state, report = map(as_rows, (job.facts(), job.final_state(), job.final_report("base")))
     finally:
         spark.conf.set(setting, own)
     w = AttributionWindow(inputs)
     assert facts == as_rows(w.enriched)
     assert state == as_rows(w.next_state)
+    assert report == as_rows(w.base_stats)
 
 
 def test_restart_and_replay_change_nothing(spark, scratch):
