@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcohort.functions.times import MICROS_PER_SECOND, day_of
+from adcohort.session import materialize
 
 LABEL_WINDOW_SECONDS = 7 * 86_400
 # Known at activation.  The tier is crossed with the platform because tier
@@ -41,12 +42,16 @@ def payer_labels(attribution: DataFrame, activations: DataFrame, payments: DataF
 
 
 def payer_propensity(labelled: DataFrame, cutoff_days: int = 15) -> DataFrame:
-    """Scores in [0, 1] for devices activated on or after the cutoff date."""
+    """Scores in [0, 1] for devices activated on or after the cutoff date.
+
+    Indexing, fitting and scoring all read the devices, so those are stored first.
+    """
+    labelled = materialize(labelled.withColumn("os_tier", F.concat_ws("-", F.col("os"), F.col("tier")))
+                           .select(*dict.fromkeys([*_KEY, "label", "active_date", *FEATURES])), "labelled")
     first_day = labelled.agg(F.min("active_date").alias("d")).first()["d"]
     if first_day is None:
         return labelled.select(*_KEY, F.lit(None).cast("double").alias("score")).filter(F.lit(False))
     cutoff = F.date_add(F.lit(first_day), cutoff_days)
-    labelled = labelled.withColumn("os_tier", F.concat_ws("-", F.col("os"), F.col("tier")))
     data = labelled.select(
         *_KEY, "label", "active_date",
         *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(f"f_{c}") for c in FEATURES])

@@ -23,3 +23,19 @@ def test_scores_rank_payers_above_non_payers(spark, data_dir):
     neg = [r["score"] for r in rows if r["label"] == 0.0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) >= 0.55
+
+
+def test_devices_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(tier):
+        computed.add(1)
+        return tier
+
+    start = datetime.date(2024, 1, 1)
+    rows = [(1, "a", f"d{n}", n % 3, "2", "m", float(n % 2), start + datetime.timedelta(days=n)) for n in range(30)]
+    labelled = spark.createDataFrame(rows, "os int, app_id string, device_id string, tier int, channel_id string, "
+                                           "model string, label double, active_date date")
+    labelled = labelled.withColumn("tier", F.udf(count, "int")("tier"))
+    assert propensity.payer_propensity(labelled).count() == 15
+    assert computed.value == 30
