@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -217,6 +218,18 @@ def test_pieces_may_cross_any_place_of_a_long_run():
     assert len(crossed) > 0.8 * len(text) / 32
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the vocabulary file")
+def test_new_words_cost_little_more_than_known_ones():
+    lattice, letters = segmentations.Lattice(MODEL, 1.5), random.Random(2)
+    new = ["".join(letters.choices("etaoinshrdlu", k=8)) for _ in range(20_000)]
+    seconds = []
+    for words in (new[:20] * 1000, new):
+        began = time.process_time()
+        assert all(lattice.decode(ids) == " ".join(words) for ids, _, _ in lattice.sample(" ".join(words), 1, 3))
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 3 * seconds[0]
+
+
 def test_classifier_on_held_out_labels(spark):
     rows = [(i, prose(i, 60) if i % 2 else re.sub(r"(\w+) ", r"\1%% | ", prose(i, 60)), "en", "s") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
