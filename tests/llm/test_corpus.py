@@ -7,7 +7,9 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from adcohort.llm import (decontamination, license_scan, near_duplicates, quality_classifier,
@@ -230,6 +232,17 @@ def test_new_words_cost_little_more_than_known_ones():
     assert seconds[1] < 3 * seconds[0]
 
 
+def test_spans_of_many_texts_take_little_memory():
+    texts = [prose(i, 1000) for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(1000)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, repeated_passages._spans(iter([batch])))) > 1000
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_classifier_on_held_out_labels(spark):
     rows = [(i, prose(i, 60) if i % 2 else re.sub(r"(\w+) ", r"\1%% | ", prose(i, 60)), "en", "s") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
