@@ -6,7 +6,7 @@ import math
 import os
 import random
 import re
-import time
+import sys
 import tracemalloc
 
 import pyarrow as pa
@@ -223,13 +223,16 @@ def test_pieces_may_cross_any_place_of_a_long_run():
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the vocabulary file")
 def test_new_words_cost_little_more_than_known_ones():
     lattice, letters = segmentations.Lattice(MODEL, 1.5), random.Random(2)
-    new = ["".join(letters.choices("etaoinshrdlu", k=8)) for _ in range(20_000)]
-    seconds = []
-    for words in (new[:20] * 1000, new):
-        began = time.process_time()
-        assert all(lattice.decode(ids) == " ".join(words) for ids, _, _ in lattice.sample(" ".join(words), 1, 3))
-        seconds.append(time.process_time() - began)
-    assert seconds[1] < 3 * seconds[0]
+    text = " ".join("".join(letters.choices("etaoinshrdlu", k=8)) for _ in range(10_000))
+    calls = collections.Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        (ids, _, _), = lattice.sample(text, 1, 1)
+    finally:
+        sys.setprofile(None)
+    assert lattice.decode(ids) == text
+    # Words are drawn one by one, but not solved one by one or letter by letter.
+    assert calls["call"] < 1.5 * 10_000
 
 
 def test_spans_of_many_texts_take_little_memory():
