@@ -1,17 +1,20 @@
 """Streaming equals batch for in-order splits; restarts and replays change nothing."""
 
 import os
+import subprocess
+import sys
 import time
 from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 
 from adcohort import jobs
 from adcohort.plans.model import AttributionWindow
 from adcohort.sinks import files
-from adcohort.streaming import counters, micro_batch
+from adcohort.streaming import counters, device_state, micro_batch
 from adcohort.streaming.attribution_stream import REPORTS, AttributionStream
 from adcohort.streaming.source import file_envelope_stream
 
@@ -204,3 +207,17 @@ def test_stored_reports_grow_with_every_batch(spark, scratch):
         for name, counts in (("base", so_far.base_stats), ("retention", so_far.retention), ("revenue", so_far.revenue)):
             before = spark.createDataFrame(stored[name], REPORTS[name][4])
             assert as_rows(job.stored_report(name, before)) == as_rows(REPORTS[name][3](before, counts))
+
+
+def test_device_state_needs_no_library_where_spark_sets_it_up(scratch):
+    with open(f"{scratch}/processor", "wb") as f:
+        cloudpickle.dump(device_state.DeviceState(), f)
+    load = """if True:
+        import importlib.util, pickle
+        assert importlib.util.find_spec("adcohort") is None
+        processor = pickle.load(open("processor", "rb"))
+        processor.init(type("Handle", (), {"getValueState": lambda self, name, schema: (name, schema)})())
+        print(*processor.device)"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    said = subprocess.run([sys.executable, "-c", load], cwd=scratch, env=environment, capture_output=True, text=True)
+    assert said.stdout.strip() == f"device {device_state.STATE}", said.stderr
