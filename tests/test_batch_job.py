@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from adcohort.jobs import daily_incremental_run, orphan_payment_attribution
+from adcohort.operators import attribution, decode
 from adcohort.plans import batch
 from adcohort.plans.batch import StoredReports, next_window, run_attribution_batch
 from adcohort.plans.model import AttributionWindow
@@ -155,15 +156,33 @@ def test_state_is_exported_and_failed_exports_leave_nothing(spark, scratch):
     assert os.listdir(f"{scratch}/store/_parts") == []
 
 
-def test_daily_runs_equal_one_window(spark, scratch):
-    """Three days, run one after the other and then again, give the state and reports of all at once."""
+def write_days(spark, folder, before):
+    """The messages before a day, and all other tables."""
     inputs, stored = golden_inputs(spark), empty_reports(spark)
-    folder = f"{scratch}/in"
     for name in inputs.__dataclass_fields__:
         rows = getattr(inputs, name)
-        (rows.filter("event_ts < '2024-01-04'") if name == "app_events" else rows).write.parquet(f"{folder}/{name}.parquet")
+        (rows.filter(f"event_ts < '{before}'") if name == "app_events" else rows).write.parquet(f"{folder}/{name}.parquet")
     for name in ("base", "retention", "revenue"):
         getattr(stored, name).write.parquet(f"{folder}/{name}_report.parquet")
+
+
+def test_daily_runs_look_through_messages_and_clicks_once(spark, scratch, monkeypatch):
+    calls = []
+    for module, name in ((attribution, "all_click_tiers"), (decode, "decode_messages")):
+        def counted(*args, _name=name, _step=getattr(module, name)):
+            calls.append(_name)
+            return _step(*args)
+        monkeypatch.setattr(module, name, counted)
+    write_days(spark, f"{scratch}/in", "2024-01-03")
+    daily_incremental_run(spark, f"{scratch}/in", f"{scratch}/out")
+    assert len(files.committed_batches(spark, f"{scratch}/out")) == 2
+    assert sorted(calls) == ["all_click_tiers", "decode_messages"]
+
+
+def test_daily_runs_equal_one_window(spark, scratch):
+    """Three days, run one after the other and then again, give the state and reports of all at once."""
+    folder = f"{scratch}/in"
+    write_days(spark, folder, "2024-01-04")
     whole = AttributionWindow(load_inputs(spark, folder))
     for _ in range(2):
         assert as_rows(daily_incremental_run(spark, folder, f"{scratch}/out")) == as_rows(whole.retention)
