@@ -19,6 +19,9 @@ from adcohort.session import WorkTables, materialize
 from adcohort.sources.tables import read_table
 
 
+#: Passages of some 50 words go, even of short ones; most are under 400 bytes.
+PASSAGE_BYTES = 200
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _work_tables = WorkTables()
 
@@ -48,7 +51,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 @_stage
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages that stand more than once."""
-    return repeated_passages.cut_repeats(docs)
+    return repeated_passages.cut_repeats(docs, PASSAGE_BYTES)
 
 
 @_stage

@@ -12,6 +12,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from adcohort.llm import (decontamination, license_scan, near_duplicates, quality_classifier,
                           quality_rules, repeated_passages, segmentations, sharding, token_counts)
 from adcohort.llm.suffix_groups import suffix_array
@@ -252,3 +253,34 @@ def test_classifier_on_held_out_labels(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
     scored = quality_classifier.score_documents(docs, labels).filter("doc_id >= 200").collect()
     assert sum(r.kept == bool(r.doc_id % 2) for r in scored) >= 0.9 * len(scored)
+
+
+@pytest.mark.parametrize("laid_spans", [500, 2])
+def test_repeats_of_any_length_equal_brute_force(spark, monkeypatch, laid_spans):
+    monkeypatch.setattr(repeated_passages, "LAID_SPANS", laid_spans)
+    draw, base, texts = random.Random(4), prose(30, 120).split(), ["x" * 700, "ab " * 150, "", "é" * 120]
+    for i in range(25):
+        words = list(base)
+        for _ in range(4):
+            words[draw.randrange(len(words))] = str(i)
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    starts = collections.Counter(t.encode()[k:k + 100] for t in texts for k in range(len(t.encode()) - 99))
+    for row in repeated_passages.without_repeats(rows, 100).collect():
+        data, gone = texts[row.key].encode(), set()
+        for k in range(len(data) - 99):
+            if starts[data[k:k + 100]] > 1:
+                gone |= set(range(k, k + 100))
+        rest = bytes(b for k, b in enumerate(data) if k not in gone)
+        assert (row.n_removed, row.kept_sha256) == (len(gone), hashlib.sha256(rest).hexdigest())
+
+
+def test_cleaning_cuts_passages_of_short_words(spark, tmp_path):
+    passage = prose(40, 55)
+    assert len(passage) < 400
+    rows = [(i, f"{prose(41 + i, 60)} {passage} {prose(51 + i, 60)}") for i in range(3)]
+    path = str(tmp_path / "documents")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+    cut = corpus_pipeline.cut_repeats(spark, spark.read.parquet(path), "")
+    for i, text in cut.collect():
+        assert passage[3:-3] not in text and text.startswith(prose(41 + i, 60)) and text.endswith(prose(51 + i, 60))
