@@ -9,13 +9,17 @@ weighted Jaccard similarity, and only as many points are drawn as fill the
 slots, whatever the weights.
 
 Texts that agree in a band of slots are candidates.  In each band's bucket they
-are compared with the bucket's most central text, not with each other.  Among
-the texts that this leaves unconnected, rare shingles decide: two similar texts
-share enough of them, and are found by joining on them, or both consist mostly
-of frequent ones.  Only the latter stay in their buckets and are compared
-with more texts, in further steps until no pair is left that could be similar
-and is not connected already.  Links are accepted by the exact overlap of the
-two bags.
+are compared with the bucket's most central text, not with each other: first in a
+few bands, which connects most copies, then in those buckets of all bands whose
+texts are still unconnected.
+
+What is left there is decided by shingles.  Put in one order for all texts, rare
+ones first, two similar texts share a shingle among the first fifth of each.
+Shingles that no unconnected text shares come before all others, so a text with
+more than a fifth of its own has nothing to be compared with.  The others meet
+under those few shingles, again with one text at first and with more in further steps,
+until no pair is left that could be similar and is not connected already.  Links
+are accepted by the exact overlap of the two bags.
 
 Defined results for odd rows: equal texts are always one class, so null and
 empty texts form one class each; a text of fewer than five words counts as one
@@ -27,7 +31,6 @@ result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -47,16 +50,12 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair shares a band with probability 1 - 5e-5.
 BANDS, BAND_SLOTS = 25, 5
 
-#: Texts of a bucket that all its others are compared with: one at first, then so
-#: many times more in each further step, until nothing is left to compare.
-MORE_CENTRES = 8
-
-#: A shingle is rare if no more than so many unconnected texts hold it; this bound
-#: grows with the number of centres.
-RARE_TEXTS = 8
+#: Bands whose buckets are compared first.
+FIRST_BANDS = 5
 
-#: Two bags are similar if their overlap is at least this share of their summed weights.
-_OVERLAP = SIMILARITY / (1 + SIMILARITY)
+#: Texts under a shingle that all its others are compared with: one at first, then so
+#: many times more in each further step, until nothing is left to compare.
+MORE_CENTRES = 32
 
 _UNIT = 2.0 ** -53
 
@@ -161,41 +160,28 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in slices(batch):
             rows, shingles, counts = shingle_bags(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c).take(pa.array(rows)) for c in ("digest", "component")),
+                [*(part.column(c).take(pa.array(rows)) for c in ("digest", "class", "weight")),
                  pa.array(shingles.view(np.int64)), pa.array(counts.astype(np.int64))],
-                ["digest", "component", "shingle", "n"])
+                ["digest", "class", "weight", "shingle", "n"])
 
 
-def rare_overlaps(members: DataFrame, texts: DataFrame, rare: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs that may be similar by their rare shingles, and the texts that may be so without any.
+def leading_shingles(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``digest`` and ``shingle``: two similar texts of different components have one in common.
 
-    ``members`` has digest, weight and component.  Only shingles that several components
-    hold can link them.  Of these, the frequent ones of a text sum up to its ``common``
-    weight, and two texts overlap in no more than the lesser common weight and the rare
-    shingles that they share.
+    ``nodes`` has digest, weight and component.  An overlap of 0.8 of a text's weight leaves
+    room for 0.2 of it before the first shingle that both texts hold.
     """
-    nodes = members.select("digest", "weight", "component").distinct()
-    bags = materialize(texts.join(nodes.drop("weight"), "digest").select("digest", "component", "text")
-                       .mapInArrow(_shingles, "digest binary, component binary, shingle long, n long"), "bags")
-    linking = (bags.groupBy("shingle").agg(F.count(F.lit(1)).alias("_texts"), F.min("component").alias("_low"),
-                                           F.max("component").alias("_high"))
-               .filter(F.col("_low") != F.col("_high")).select("shingle", (F.col("_texts") <= rare).alias("rare")))
-    bags = materialize(bags.join(linking, "shingle"), "bags")
-    common = materialize(
-        nodes.join(bags.filter("not rare").groupBy("digest").agg(F.sum("n").alias("common")), "digest", "left")
-        .select("digest", "component", "weight", F.coalesce("common", F.lit(0)).alias("common")), "common")
-    held = bags.filter("rare").groupBy("shingle").agg(F.collect_list(F.struct("digest", "component", "n")).alias("held"))
-    one = held.select("held", F.explode("held").alias("_a"))
-    shared = (one.select("_a", F.explode(F.filter("held", lambda b: (b["digest"] > F.col("_a.digest"))
-                                                  & (b["component"] != F.col("_a.component")))).alias("_b"))
-              .groupBy(F.col("_a.digest").alias("a"), F.col("_b.digest").alias("b"))
-              .agg(F.sum(F.least("_a.n", "_b.n")).alias("shared")))
-    side = lambda end: common.select(F.col("digest").alias(end), F.col("weight").alias(f"weight_{end}"),
-                                     F.col("common").alias(f"common_{end}"))
-    pairs = (shared.join(side("a"), "a").join(side("b"), "b")
-             .filter(F.col("shared") + F.least("common_a", "common_b")
-                     >= _OVERLAP * (F.col("weight_a") + F.col("weight_b")) - 1e-6).select("a", "b"))
-    return pairs, common.filter(F.col("common") >= SIMILARITY * F.col("weight") - 1e-6).select("digest", "common")
+    bags = materialize(texts.join(nodes.withColumn("class", F.xxhash64("component")), "digest")
+                       .select("digest", "class", "weight", "text")
+                       .mapInArrow(_shingles, "digest binary, class long, weight long, shingle long, n long"), "bags")
+    linking = (bags.groupBy("shingle").agg(F.count(F.lit(1)).alias("_texts"), F.min("class").alias("_low"),
+                                           F.max("class").alias("_high"))
+               .filter(F.col("_low") != F.col("_high")).select("shingle", "_texts"))
+    text = Window.partitionBy("digest")
+    before = (F.col("weight") - F.sum("n").over(text) - F.col("n")
+              + F.sum("n").over(text.orderBy("_texts", "shingle").rowsBetween(Window.unboundedPreceding, 0)))
+    return (bags.drop("class").join(linking, "shingle").withColumn("_before", before)
+            .filter(F.col("_before") <= (1 - SIMILARITY) * F.col("weight") + 1e-6).select("digest", "shingle"))
 
 
 def digest(text: str = "text") -> Column:
@@ -209,61 +195,74 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .mapInArrow(_overlapping, "a binary, b binary"), "similar")
 
 
+def _open_buckets(members: DataFrame, bucket: list[str], *more: Column) -> DataFrame:
+    """Those buckets whose texts are not all connected."""
+    return (members.groupBy(*bucket).agg(F.min("component").alias("_low"), F.max("component").alias("_high"), *more)
+            .filter(F.col("_low") != F.col("_high")).drop("_low", "_high"))
+
+
+def _connected(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """``nodes`` (by digest) with their present component."""
+    return (nodes.drop("component").join(classes.withColumnRenamed("node", "digest"), "digest", "left")
+            .withColumn("component", F.coalesce("component", "digest")))
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    return F.least(a, b) >= SIMILARITY * F.greatest(a, b) - 1e-6
+
+
 def similar_classes(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``component`` digests of all texts that have a similar, different text."""
-    entries = (signed.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("weight").alias("weight"))
-               .select("digest", "weight", F.posexplode("bands").alias("band", "value")))
-    shared = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = materialize(entries.join(shared, ["band", "value"]), "buckets")
+    nodes = materialize(signed.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("weight").alias("weight"))
+                        .filter("weight > 0"), "nodes")
+    texts = materialize(docs.groupBy("digest").agg(F.first("text").alias("text")), "texts")
+    entries = lambda table, bands: table.select(
+        *(c for c in table.columns if c != "bands"), F.posexplode(F.slice("bands", 1, bands)).alias("band", "value"))
+    bucket = ["band", "value"]
     # A text that others are copies of lies in the largest buckets.
-    central = members.groupBy("digest").agg(F.sum("n").alias("central"))
-    texts = materialize(docs.groupBy("digest").agg(F.first("text").alias("text"))
-                        .join(central.select("digest"), "digest", "left_semi"), "texts")
-    members = materialize(members.drop("n").join(central, "digest").withColumn("size_class", F.lit(0))
-                          .withColumn("component", F.col("digest")).withColumn("common", F.col("weight")), "buckets")
-    bucket = ["band", "value", "size_class"]
-    ranked = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("central"), "digest"))
-    compared = links = by_rare = None
-    n_centres = 1
-    while True:
-        centres = members.withColumn("_rank", ranked).filter(F.col("_rank") <= n_centres).select(
-            *bucket, F.col("digest").alias("centre"), F.col("component").alias("_component"),
-            F.col("weight").alias("_weight"), F.col("common").alias("_common"))
-        may_overlap = (F.least("common", "_common") >= _OVERLAP * (F.col("weight") + F.col("_weight")) - 1e-6)
-        pairs = (members.join(centres, [*(members[c] == centres[c] for c in bucket),
-                                        F.col("component") != F.col("_component"), may_overlap])
-                 .select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")))
-        pairs = (pairs if by_rare is None else pairs.unionByName(by_rare)).distinct()
+    first = entries(nodes.select("digest", "bands"), FIRST_BANDS)
+    central = (first.join(first.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), bucket)
+               .groupBy("digest").agg(F.sum("n").alias("central")))
+    nodes = materialize(nodes.join(central, "digest", "left").withColumn("component", F.col("digest")), "nodes")
+    compared = classes = None
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal compared, classes
+        pairs = pairs.select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")).distinct()
         pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = _similar(pairs, texts)
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            classes = connected_components(links, "a", "b")
-        rest = (members.join(centres.select(*bucket, F.col("centre").alias("digest")), [*bucket, "digest"], "left_anti")
-                .drop("component").join(classes.withColumnRenamed("node", "digest"), "digest", "left")
-                .withColumn("component", F.coalesce("component", "digest")))
-        if n_centres == 1:
-            # Bags whose sizes differ by more than a factor of 0.8 cannot be similar, so
-            # buckets part into size classes; a text stands in its own and the next one.
-            size_class = F.floor(F.log("weight") / -log(SIMILARITY)).cast("int")
-            rest = rest.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
-        members = _open_buckets(rest, bucket)
-        if members.isEmpty():
-            return classes
-        by_rare, mostly_common = rare_overlaps(members, texts, RARE_TEXTS * n_centres)
-        by_rare = materialize(by_rare.join(compared, ["a", "b"], "left_anti"), "pairs")
-        members = _open_buckets(members.drop("common").join(mostly_common, "digest"), bucket)
-        if members.isEmpty() and by_rare.isEmpty():
-            return classes
-        n_centres *= MORE_CENTRES
-
-
-def _open_buckets(members: DataFrame, bucket: list[str]) -> DataFrame:
-    """The rows of those buckets whose texts are not all connected."""
-    still_open = (members.groupBy(*bucket).agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                  .filter(F.col("_low") != F.col("_high")).select(*bucket))
-    return materialize(members.join(still_open, bucket), "buckets")
+        if classes is None:
+            classes = connected_components(found, "a", "b")
+        elif not found.isEmpty():
+            known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            classes = connected_components(known.unionByName(found), "a", "b")
+
+    for bands in (FIRST_BANDS, BANDS):
+        members = entries(nodes, bands)
+        centres = _open_buckets(members, bucket, F.max(F.struct("central", "digest", "component", "weight")).alias("_centre"))
+        compare(members.join(centres, bucket)
+                .filter((F.col("component") != F.col("_centre.component")) & _may_be_similar("weight", "_centre.weight"))
+                .select("digest", F.col("_centre.digest").alias("centre")))
+        nodes = materialize(_connected(nodes, classes), "nodes")
+    members = entries(nodes.drop("central"), BANDS)
+    nodes = materialize(members.join(_open_buckets(members, bucket), bucket)
+                        .select("digest", "weight", "component").distinct(), "nodes")
+    if nodes.isEmpty():
+        return classes
+    members = leading_shingles(nodes, texts).join(nodes, "digest")
+    members = materialize(members.join(_open_buckets(members, ["shingle"]), "shingle").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("shingle").orderBy("digest"))), "members")
+    done, n_centres = 0, 1
+    while not members.isEmpty():
+        centres = members.filter(F.col("rank").between(done + 1, done + n_centres)).select(
+            "shingle", F.col("digest").alias("centre"), F.col("component").alias("_component"), F.col("weight").alias("_weight"))
+        compare(members.join(centres, "shingle").filter(
+            (F.col("component") != F.col("_component")) & _may_be_similar("weight", "_weight")))
+        done, n_centres = done + n_centres, n_centres * MORE_CENTRES
+        members = _connected(members.filter(F.col("rank") > done), classes)
+        members = materialize(members.join(_open_buckets(members, ["shingle"]), "shingle"), "members")
+    return classes
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:

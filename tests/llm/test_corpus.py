@@ -85,6 +85,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.duplicate_classes(rows.filter("false")).count() == 0
 
 
+def test_texts_with_words_of_their_own_are_not_compared(spark):
+    # Made-up edits of one text that share most shingles, but each has over a fifth of its own.
+    base, rows = prose(60, 200).split(), []
+    for i in range(40):
+        words = list(base)
+        for k in range(i % 20, 200, 20):
+            words[k] = f"own{i}"
+        rows.append((bytes([i]), " ".join(words), 196, bytes([i])))
+    nodes = spark.createDataFrame(rows, "digest binary, text string, weight long, component binary")
+    assert near_duplicates.leading_shingles(nodes.drop("text"), nodes.select("digest", "text")).count() == 0
+
+
 def test_repeats_equal_brute_force(docs):
     keyed = docs.selectExpr("monotonically_increasing_id() as key", "doc_id", "text")
     texts = {i: (t or "").encode() for i, t in TEXTS.items()}
